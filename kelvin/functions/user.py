@@ -133,63 +133,95 @@ def keyed_reduce(df: DataFrame, key: str, order: str, reduce_fn: Callable[[dict,
         if acc is not None:
             yield pd.DataFrame([{**acc, "_b": cur[1]}])
 
-    def fold_keys(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf.sort_values("_b").drop(columns="_b").to_dict("records")
-        acc = rows[0]
-        for row in rows[1:]:
+    parts = d.mapInPandas(fold_parts, part_schema)
+    return sorted_group_stream(parts, [key], ["_b"], lambda pdf: _fold_frame(pdf, reduce_fn), schema)
+
+
+def _fold_frame(pdf: pd.DataFrame, reduce_fn) -> pd.DataFrame:
+    """Fold the partial records of each key (already in range order)."""
+    out = []
+    cols = [c for c in pdf.columns if c != "_b"]
+    for _, rows in pdf.groupby(cols[0], sort=False, dropna=False):
+        recs = rows[cols].to_dict("records")
+        acc = recs[0]
+        for row in recs[1:]:
             acc = reduce_fn(acc, row)
-        return pd.DataFrame([acc])
+        out.append(acc)
+    return pd.DataFrame(out, columns=cols)
 
-    parts = d.mapInPandas(fold_parts, part_schema)
-    return parts.groupBy(key).applyInPandas(fold_keys, schema)
+
+def sorted_group_stream(df: DataFrame, keys: list[str], order: list[str],
+                        combine: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``combine`` to whole groups of ``keys`` while streaming sorted partitions.
+
+    Rows are hash-partitioned by ``keys`` and sorted within each partition, so
+    a group's rows are contiguous.  Each Arrow batch is combined except its
+    last group, whose rows are carried into the next batch; memory holds one
+    batch plus one open group, never a whole partition.  ``combine`` works on
+    many groups at once (vectorised), avoiding a Python call per group.
+    """
+    sorted_df = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            last = batch[keys].iloc[-1]
+            is_last = pd.Series(True, index=batch.index)
+            for k in keys:
+                col = batch[k]
+                is_last &= (col == last[k]) | (col.isna() & pd.isna(last[k]))
+            carry = batch[is_last]
+            done = batch[~is_last]
+            if not done.empty:
+                yield combine(done)
+        if carry is not None and not carry.empty:
+            yield combine(carry)
+
+    return sorted_df.mapInPandas(run, schema)
 
 
 @dataclass
 class UserAggregate:
-    """A user aggregate: ``zero()``, ``add(acc, values)`` over a pandas batch of one group,
-    ``merge(a, b)`` and ``result(acc) -> dict``.  Accumulators are tuples matching
-    ``acc_schema`` (a DDL string of their fields)."""
-
-    zero: Callable[[], tuple]
-    add: Callable[[tuple, pd.DataFrame], tuple]
-    merge: Callable[[tuple, tuple], tuple]
-    result: Callable[[tuple], dict]
+    """A user aggregate written over many groups at once (pandas, vectorised).
+
+    * ``partial(rows, keys)``: rows of any number of groups -> one accumulator
+      row per group (keys + accumulator columns);
+    * ``merge(accs, keys)``: accumulator rows -> one merged row per group;
+    * ``finish(accs)``: merged accumulators -> result columns (keys kept).
+
+    ``acc_schema`` is the DDL of the accumulator columns.
+    """
+
+    partial: Callable[[pd.DataFrame, list[str]], pd.DataFrame]
+    merge: Callable[[pd.DataFrame, list[str]], pd.DataFrame]
+    finish: Callable[[pd.DataFrame], pd.DataFrame]
     acc_schema: str
 
 
 def aggregate_groups(df: DataFrame, keys: list[str], agg: UserAggregate, result_schema: str,
-                     window_fn: Callable[[dict, dict], dict] | None = None) -> DataFrame:
+                     window_fn: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
     """Apply a user aggregate per group with map-side combine.
 
-    Each task folds its rows into one accumulator per group it sees (a
-    partial aggregate); partials are shuffled by group and merged, so a group
-    is never gathered whole.  ``window_fn(key_values, result)`` may add fields
-    to each result (e.g. the window bounds).
+    Each task folds every Arrow batch into accumulators per group (a partial
+    aggregate); partials are shuffled by group and merged while streaming
+    key-sorted partitions, so a group is never gathered whole.
+    ``window_fn(results)`` may add columns, e.g. the window bounds.
     """
-    acc_fields = [f.strip().split(" ")[0] for f in agg.acc_schema.split(",")]
     key_types = dict(df.dtypes)
     key_schema = ", ".join(f"{k} {key_types[k]}" for k in keys)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict = {}
         for batch in batches:
-            for group, rows in batch.groupby(keys, sort=False, dropna=False):
-                g = group if isinstance(group, tuple) else (group,)
-                accs[g] = agg.add(accs.get(g, agg.zero()), rows)
-        if accs:
-            yield pd.DataFrame([list(g) + list(a) for g, a in accs.items()], columns=keys + acc_fields)
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.zero()
-        for row in pdf[acc_fields].itertuples(index=False):
-            acc = agg.merge(acc, tuple(row))
-        key_values = {k: pdf[k].iloc[0] for k in keys}
-        res = agg.result(acc)
-        if window_fn is not None:
-            res = window_fn(key_values, res)
-        return pd.DataFrame([{**key_values, **res}])
-
-    parts = df.mapInPandas(partial, f"{key_schema}, {agg.acc_schema}")
-    return parts.groupBy(*keys).applyInPandas(final, result_schema)
+            if not batch.empty:
+                yield agg.partial(batch, keys)
 
+    def final(accs: pd.DataFrame) -> pd.DataFrame:
+        res = agg.finish(agg.merge(accs, keys))
+        return window_fn(res) if window_fn is not None else res
 
+    parts = df.mapInPandas(partial, f"{key_schema}, {agg.acc_schema}")
+    return sorted_group_stream(parts, keys, [], final, result_schema)

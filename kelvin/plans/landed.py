@@ -14,6 +14,7 @@ from kelvin.functions.text import java_double_text
 from kelvin.operators import transforms
 from kelvin.session import ensure_conf
 from kelvin.sources import parsing, tables
+from kelvin.plans.duckdb_text import jvm_double_text, parsed_lines
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,3 +177,66 @@ def word_lines_frame(spark: SparkSession, folder: str) -> DataFrame:
     return tables.word_lines(spark, folder, "line_id", "value")
 
 
+# Reference SQL (DuckDB, over the raw tables registered under their names).
+
+
+_FILE_LINES = parsed_lines("sensor_files", "file, line_no")
+_TOPIC_LINES = parsed_lines("sensor_topic", 'partition, "offset", key')
+_FILE_TABLE = parsed_lines("sensor_files", "file, line_no", exact_fields=True)
+_TOPIC_TABLE = parsed_lines("sensor_topic", 'partition, "offset"', exact_fields=True)
+_RECORD = ("'SensorReading(' || id || ',' || CAST(ts AS VARCHAR) || ',' || "
+           + jvm_double_text("temperature") + " || ')'")
+
+INGEST_READINGS_SQL = f"SELECT file, line_no, valid, id, ts, temperature, reason FROM ({_FILE_LINES})"
+
+VALID_FILE_READINGS_SQL = f"SELECT file, line_no, id, ts, temperature FROM ({_FILE_LINES}) WHERE valid"
+
+FILE_RECORD_TEXT_SQL = f"SELECT file, line_no, {_RECORD} AS value FROM ({_FILE_LINES}) WHERE valid"
+
+SENSOR_1_CSV_TABLE_SQL = f"SELECT id, temperature FROM ({_FILE_TABLE}) WHERE valid AND id = 'sensor_1'"
+
+LATEST_PER_FILE_ID_SQL = f"""
+SELECT id, {jvm_double_text('temperature')} AS value
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file DESC, line_no DESC) AS k
+      FROM ({_FILE_LINES}) WHERE valid)
+WHERE k = 1
+"""
+
+FILE_DOCUMENTS_SQL = f"""
+SELECT file, line_no, id, {jvm_double_text('temperature')} AS temperature, CAST(ts AS VARCHAR) AS ts
+FROM ({_FILE_LINES}) WHERE valid
+"""
+
+FILE_COUNTS_SQL = f"SELECT id, count(*) AS cnt FROM ({_FILE_TABLE}) WHERE valid GROUP BY id"
+
+TOPIC_VALUES_SQL = 'SELECT partition, "offset", value FROM sensor_topic'
+
+TOPIC_DEDUPED_READINGS_SQL = f"""
+SELECT partition, "offset", id, ts, temperature
+FROM (SELECT *, row_number() OVER (PARTITION BY partition, key, value ORDER BY "offset") AS k FROM ({_TOPIC_LINES}))
+WHERE k = 1 AND valid
+"""
+
+TOPIC_RECORD_TEXT_SQL = f'SELECT partition, "offset", {_RECORD} AS value FROM ({_TOPIC_LINES}) WHERE valid'
+
+TOPIC_SENSOR_1_CSV_SQL = f"""
+SELECT partition, "offset", id, temperature AS temp, id || ',' || {jvm_double_text('temperature')} AS value
+FROM ({_TOPIC_TABLE}) WHERE valid AND id = 'sensor_1'
+"""
+
+TOPIC_COUNTS_SQL = f"SELECT id, count(*) AS cnt FROM ({_TOPIC_TABLE}) WHERE valid GROUP BY id"
+
+ALL_SOURCES_SQL = f"""
+SELECT 'file' AS source, id, ts, temperature FROM ({_FILE_LINES}) WHERE valid
+UNION ALL SELECT 'topic', id, ts, temperature FROM ({_TOPIC_LINES}) WHERE valid
+UNION ALL SELECT 'stream', id, ts, temperature FROM sensor_readings
+"""
+
+MERGED_LATEST_SQL = """
+WITH l AS (SELECT id, arg_max(temperature, seq) AS new_temp
+           FROM (SELECT DISTINCT seq, id, temperature FROM sensor_readings)
+           WHERE id IS NOT NULL AND temperature IS NOT NULL AND length(id) <= 20 GROUP BY id)
+SELECT coalesce(t.id, l.id) AS id, coalesce(l.new_temp, t.temp) AS temp,
+       CASE WHEN l.id IS NULL THEN 'unchanged' WHEN t.id IS NULL THEN 'inserted' ELSE 'updated' END AS change
+FROM temp_latest t FULL OUTER JOIN l ON t.id = l.id
+"""

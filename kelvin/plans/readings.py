@@ -32,7 +32,7 @@ def hourly_sensor_summary(spark: SparkSession, folder: str) -> DataFrame:
     A reading is late when it arrived more than 60 s after its event time.
     """
     d = arrivals(spark, folder).where(F.col("id").isNotNull())
-    late = (F.unix_seconds("arrival_ts") - F.col("ts")) > F.lit(60)
+    late = (F.unix_micros("arrival_ts") - F.col("ts") * F.lit(1_000_000)) > F.lit(60_000_000)
     return (d.groupBy("id", (F.floor(F.col("ts") / 3600) * 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(F.when(F.col("temperature").isNull(), 1)).alias("n_null"),
@@ -392,3 +392,233 @@ def append_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     d = tables.readings(spark, folder, "seq", "id", "ts", "temperature")
     return d.where(F.col("temperature") > 30).select("seq", "id", "ts", "temperature")
+
+
+# Reference SQL (DuckDB, over the raw tables registered under their names).
+# Each constant restates one job's rules in plain SQL; tests compare.
+
+_ARR = "SELECT DISTINCT seq, id, ts, temperature, arrival_ts FROM sensor_readings"
+_COMPLETE = f"SELECT * FROM ({_ARR}) WHERE id IS NOT NULL AND temperature IS NOT NULL"
+_EXACT_AVG = "CAST(sum(CAST(temperature AS DECIMAL(28,3))) AS DOUBLE) / count(temperature)"
+
+
+def _bucket(col: str, size: int) -> str:
+    return f"CAST(floor({col} / {float(size)}) * {size} AS BIGINT)"
+
+
+DEDUPED_READINGS_SQL = _ARR
+
+HOURLY_SENSOR_SUMMARY_SQL = f"""
+SELECT id, {_bucket('ts', 3600)} AS hour, count(*) AS n,
+       count(*) FILTER (WHERE temperature IS NULL) AS n_null,
+       min(temperature) AS min_temp, max(temperature) AS max_temp, {_EXACT_AVG} AS avg_temp,
+       count(*) FILTER (WHERE epoch_us(arrival_ts) - ts * 1000000 > 60000000) AS n_late
+FROM ({_ARR}) WHERE id IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def _classified(size: int, delay: int, lateness: int) -> str:
+    return f"""
+SELECT *, CASE WHEN wm IS NULL OR wm < e THEN 'on_time' WHEN wm < e + {lateness} THEN 'correction'
+               ELSE 'late' END AS kind
+FROM (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay} AS wm,
+             max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - {delay} AS wm_after,
+             {_bucket('ts', size)} + {size} AS e
+      FROM ({_COMPLETE}))"""
+
+
+LATE_ARRIVAL_AUDIT_SQL = f"""
+SELECT {_bucket('ts', 3600)} AS hour,
+       count(*) FILTER (WHERE kind = 'on_time') AS on_time,
+       count(*) FILTER (WHERE kind = 'correction') AS corrections,
+       count(*) FILTER (WHERE kind = 'late') AS late
+FROM ({_classified(10, 3, 15)}) GROUP BY 1
+"""
+
+SILENT_SENSOR_SQL = """
+SELECT id, ts AS silent_from, nxt AS resumed_at
+FROM (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS nxt
+      FROM (SELECT DISTINCT id, ts FROM sensor_readings WHERE id IS NOT NULL))
+WHERE nxt IS NULL OR nxt - ts > 60
+"""
+
+SENSOR_1_READINGS_SQL = "SELECT id, ts, temperature FROM sensor_readings WHERE id = 'sensor_1'"
+
+TUMBLING_WINDOW_STATS_SQL = f"""
+SELECT id, count(*) AS cnt, {_EXACT_AVG} AS avg_temp, to_timestamp({_bucket('ts', 10)} + 10) AS window_end
+FROM ({_ARR}) WHERE id IS NOT NULL GROUP BY id, {_bucket('ts', 10)}
+"""
+
+ROWS_MOVING_SQL = f"""
+SELECT seq, id, ts, count(*) OVER w AS cnt,
+       CAST(sum(CAST(temperature AS DECIMAL(28,3))) OVER w AS DOUBLE) / count(temperature) OVER w AS avg_temp
+FROM ({_ARR})
+WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+
+def _window_job(size: int, delay: int, lateness: int) -> str:
+    return f"""
+WITH c AS ({_classified(size, delay, lateness)}),
+reach AS (SELECT wm_after, min(seq) AS first_seq FROM c GROUP BY wm_after),
+ontime AS (SELECT id, e AS window_end, count(*) AS n, min(temperature) AS min_temp, arg_max(ts, seq) AS last_ts
+           FROM c WHERE kind = 'on_time' GROUP BY 1, 2),
+acc AS (SELECT *, count(*) OVER w AS n_run, min(temperature) OVER w AS min_run
+        FROM c WHERE kind <> 'late'
+        WINDOW w AS (PARTITION BY id, e ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT o.id, o.window_end, r.first_seq AS at_seq, 'on_time' AS kind, o.n, o.min_temp, o.last_ts
+FROM ontime o ASOF LEFT JOIN reach r ON o.window_end <= r.wm_after
+UNION ALL
+SELECT id, e, seq, 'correction', n_run, min_run, ts FROM acc WHERE kind = 'correction'
+"""
+
+
+WINDOW_MIN_LATE_DATA_SQL = _window_job(10, 3, 15)
+WINDOW_MIN_LATE_DATA_15S_SQL = _window_job(15, 3, 60)
+
+LATE_OUTPUT_SQL = f"SELECT seq, id, ts, temperature FROM ({_classified(10, 3, 15)}) WHERE kind = 'late'"
+
+ALLOWED_LATENESS_SQL = f"""
+SELECT seq AS at_seq, id, e AS window_end, n_run AS n, min_run AS min_temp, ts AS last_ts
+FROM (SELECT *, count(*) OVER w AS n_run, min(temperature) OVER w AS min_run
+      FROM ({_classified(10, 3, 15)}) WHERE kind <> 'late'
+      WINDOW w AS (PARTITION BY id, e ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE kind = 'correction'
+"""
+
+WATERMARK_BOUNDED_SQL = f"""
+SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm
+FROM ({_ARR})
+"""
+
+WATERMARK_ASCENDING_SQL = f"""
+SELECT seq, ts, wm, coalesce(ts < wm, false) AS behind
+FROM (SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+      FROM ({_ARR}))
+"""
+
+ROWTIME_SQL = "SELECT seq, id, temperature, ts, to_timestamp(ts) AS rowtime FROM sensor_readings"
+
+PROCTIME_SQL = "SELECT seq, id, temperature, arrival_ts AS pt FROM sensor_readings"
+
+WINDOW_TUMBLING_SQL = f"""
+SELECT id, {_bucket('ts', 10)} + 10 AS window_end, count(*) AS n, min(temperature) AS min_temp,
+       arg_max(ts, seq) AS last_ts
+FROM ({_COMPLETE}) GROUP BY 1, 2
+"""
+
+WINDOW_SLIDING_SQL = f"""
+SELECT id, window_end, count(*) AS n, min(temperature) AS min_temp, arg_max(ts, seq) AS last_ts
+FROM (SELECT *, unnest([{_bucket('ts', 5)} + 5, {_bucket('ts', 5)} + 10]) AS window_end FROM ({_COMPLETE}))
+GROUP BY 1, 2
+"""
+
+WINDOW_SESSION_SQL = f"""
+SELECT id, min(ts) AS session_start, max(ts) + 10 AS session_end, count(*) AS n, min(temperature) AS min_temp
+FROM (SELECT *, sum(nw) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) <= 10 THEN 0 ELSE 1 END AS nw
+            FROM ({_COMPLETE})))
+GROUP BY id, sid
+"""
+
+
+def _proc_windows(slide_s: int, size_s: int) -> str:
+    starts = ", ".join(
+        f"(CAST(floor(epoch_us(arrival_ts) / {slide_s}e6) AS BIGINT) - {k}) * {slide_s * 1_000_000}"
+        for k in range(size_s // slide_s))
+    return f"""
+SELECT id, to_timestamp(start_us / 1e6) AS window_start, to_timestamp((start_us + {size_s * 1_000_000}) / 1e6) AS window_end,
+       count(*) AS n, min(temperature) AS min_temp
+FROM (SELECT *, unnest([{starts}]) AS start_us FROM ({_COMPLETE}))
+GROUP BY id, start_us
+"""
+
+
+WINDOW_PROC_SLIDING_SQL = _proc_windows(5, 10)
+WINDOW_PROC_TUMBLING_SQL = _proc_windows(10, 10)
+
+WINDOW_ALL_SQL = f"""
+SELECT {_bucket('ts', 10)} + 10 AS window_end, count(*) AS n, min(temperature) AS min_temp
+FROM ({_ARR}) WHERE temperature IS NOT NULL GROUP BY 1
+"""
+
+WINDOW_COUNT_TUMBLING_SQL = f"""
+SELECT id, g AS group_no, min(seq) AS first_seq, max(seq) AS last_seq, min(temperature) AS min_temp
+FROM (SELECT *, (row_number() OVER (PARTITION BY id ORDER BY seq) - 1) // 2 AS g FROM ({_COMPLETE}))
+GROUP BY id, g HAVING count(*) = 2
+"""
+
+WINDOW_COUNT_SLIDING_SQL = f"""
+SELECT id, seq AS last_seq, n, min_temp
+FROM (SELECT *, row_number() OVER w AS rn, count(*) OVER w4 AS n, min(temperature) OVER w4 AS min_temp
+      FROM ({_COMPLETE})
+      WINDOW w AS (PARTITION BY id ORDER BY seq),
+             w4 AS (PARTITION BY id ORDER BY seq ROWS BETWEEN 3 PRECEDING AND CURRENT ROW))
+WHERE rn % 2 = 0
+"""
+
+_RUN = "(PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+ROLLING_SUM_SQL = f"""
+SELECT seq, id, first_value(ts) OVER w AS first_ts,
+       CAST(sum(CAST(temperature AS DECIMAL(28,3))) OVER w AS DOUBLE) AS sum_temp
+FROM ({_COMPLETE}) WINDOW w AS {_RUN}
+"""
+ROLLING_MIN_SQL = f"SELECT seq, id, first_value(ts) OVER w AS first_ts, min(temperature) OVER w AS min_temp FROM ({_COMPLETE}) WINDOW w AS {_RUN}"
+ROLLING_MAX_SQL = f"SELECT seq, id, first_value(ts) OVER w AS first_ts, max(temperature) OVER w AS max_temp FROM ({_COMPLETE}) WINDOW w AS {_RUN}"
+ROLLING_MIN_BY_SQL = f"""
+SELECT seq, id, m.s AS min_seq, m.t AS min_ts, m.v AS min_temp
+FROM (SELECT seq, id, min({{'v': temperature, 's': seq, 't': ts}}) OVER w AS m FROM ({_COMPLETE}) WINDOW w AS {_RUN})
+"""
+ROLLING_MAX_BY_SQL = f"""
+SELECT seq, id, m.s AS max_seq, m.t AS max_ts, m.v AS max_temp
+FROM (SELECT seq, id, max({{'v': temperature, 'ns': -seq, 's': seq, 't': ts}}) OVER w AS m FROM ({_COMPLETE}) WINDOW w AS {_RUN})
+"""
+ROLLING_REDUCE_SQL = f"SELECT seq, ts, id, min(temperature) OVER w AS min_temp FROM ({_COMPLETE}) WINDOW w AS {_RUN}"
+
+RETRACT_CHANGELOG_SQL = f"""
+WITH c AS (SELECT seq, id, count(*) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS c FROM ({_ARR}))
+SELECT seq, id, true AS is_add, c AS cnt FROM c
+UNION ALL SELECT seq, id, false, c - 1 FROM c WHERE c > 1
+"""
+
+GROUP_COUNT_SQL = "SELECT id, count(DISTINCT seq) AS count FROM sensor_readings GROUP BY id"
+
+JUMP_ALERT_SQL = f"""
+SELECT id, seq, previous, temperature AS current
+FROM (SELECT *, lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS previous FROM ({_COMPLETE}))
+WHERE abs(temperature - previous) > 10
+"""
+
+HIGH_LOW_SQL = f"""
+SELECT seq, id, ts, temperature, CASE WHEN temperature >= 30 THEN 'high' ELSE 'low' END AS route
+FROM ({_ARR}) WHERE temperature IS NOT NULL
+"""
+
+KEYED_PROFILE_SQL = f"""
+SELECT id, arg_max(temperature, seq) AS last_temp,
+       list_reverse(list(temperature ORDER BY seq DESC)[1:3]) AS last_three,
+       min(temperature) AS min_temp, count(*) AS n
+FROM ({_COMPLETE}) GROUP BY id
+"""
+
+FOLLOWUP_SQL = "SELECT DISTINCT id, ts + 60 AS due FROM sensor_readings WHERE id IS NOT NULL"
+
+LABEL_SQL = f"SELECT seq, id || ' temperature' AS label FROM ({_ARR})"
+
+PREFIX_SQL = "SELECT seq, id, ts, temperature, arrival_ts FROM sensor_readings WHERE starts_with(id, 'sensor_1')"
+
+BIND_SCHEMA_SQL = "SELECT id AS sensor, temperature AS temp, ts AS event_s, seq FROM sensor_readings"
+
+SPLIT_SELECT_SQL = f"""
+SELECT seq, id, temperature, [CASE WHEN temperature > 30 THEN 'high' ELSE 'low' END] AS tags
+FROM ({_ARR}) WHERE temperature IS NOT NULL
+"""
+
+CONNECT_CO_MAP_SQL = f"""
+SELECT seq, id, CASE WHEN temperature > 30 THEN temperature END AS temperature,
+       CASE WHEN temperature > 30 THEN 'warning' ELSE 'healthy' END AS status
+FROM ({_ARR}) WHERE temperature IS NOT NULL
+"""
+
+APPEND_STREAM_SQL = "SELECT seq, id, ts, temperature FROM sensor_readings WHERE temperature > 30"

@@ -12,6 +12,7 @@ from kelvin.operators import text
 from kelvin.plans.common import arrivals, complete_arrivals, seq_width
 from kelvin.session import ensure_conf
 from kelvin.sources import tables
+from kelvin.plans.duckdb_text import jvm_split, utf16_length
 
 
 def udf_key_hash(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,34 +90,35 @@ def udf_keyed_reduce(spark: SparkSession, folder: str) -> DataFrame:
     return folded.select("id", F.col("ts").alias("last_ts"), F.col("temperature").alias("min_temp"))
 
 
-def _stats_add(acc: tuple, rows: pd.DataFrame) -> tuple:
-    n, total_milli, top = acc
-    t = rows["temperature"]
-    m = float(t.max())
-    milli = int((t * 1000).round().astype("int64").sum())
-    return (n + len(t), total_milli + milli, m if top is None else max(top, m))
+def _stats_partial(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    milli = (rows["temperature"] * 1000).round().astype("int64")
+    g = rows.assign(_milli=milli).groupby(keys, sort=False, dropna=False)
+    return g.agg(n=("temperature", "size"), total_milli=("_milli", "sum"),
+                 top=("temperature", "max")).reset_index()
 
 
-def _stats_merge(a: tuple, b: tuple) -> tuple:
-    tops = [x for x in (a[2], b[2]) if x is not None and not pd.isna(x)]
-    return (a[0] + b[0], a[1] + b[1], max(tops) if tops else None)
+def _stats_merge(accs: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    g = accs.groupby(keys, sort=False, dropna=False)
+    return g.agg(n=("n", "sum"), total_milli=("total_milli", "sum"), top=("top", "max")).reset_index()
+
+
+def _stats_finish(accs: pd.DataFrame) -> pd.DataFrame:
+    avg = (accs["total_milli"].astype("float64") / 1000.0) / accs["n"]
+    return accs.assign(avg_temp=avg, max_temp=accs["top"]).drop(columns=["total_milli", "top"])
 
 
 COUNT_AVG_MAX = user.UserAggregate(
-    zero=lambda: (0, 0, None),
-    add=_stats_add,
-    merge=_stats_merge,
-    result=lambda acc: {"n": acc[0], "avg_temp": (acc[1] / 1000.0) / acc[0], "max_temp": acc[2]},
+    partial=_stats_partial, merge=_stats_merge, finish=_stats_finish,
     acc_schema="n long, total_milli long, top double",
 )
+"""User aggregate: count, exact sum (in thousandths of a degree) and maximum; result n, avg_temp, max_temp."""
 
 
 def with_bounds(size: int):
-    """User window function: add ``window_start`` and ``window_end`` to a result."""
+    """User window function: add ``window_end`` from each result's ``window_start``."""
 
-    def fn(keys: dict, result: dict) -> dict:
-        start = int(keys["window_start"])
-        return {**result, "window_end": start + size}
+    def fn(results: pd.DataFrame) -> pd.DataFrame:
+        return results.assign(window_end=results["window_start"] + size)
 
     return fn
 
@@ -130,3 +132,33 @@ def udf_window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
         "id string, window_start long, n long, avg_temp double, max_temp double, window_end long",
         window_fn=with_bounds(10))
     return out.select("id", "window_start", "window_end", "n", "avg_temp", "max_temp")
+
+
+# Reference SQL (DuckDB, over the raw tables registered under their names).
+
+
+_COMPLETE = ("SELECT * FROM (SELECT DISTINCT seq, id, ts, temperature FROM sensor_readings) "
+             "WHERE id IS NOT NULL AND temperature IS NOT NULL")
+
+LINE_PIECES_SQL = f"""
+SELECT line_id, CAST(pos AS INTEGER) AS pos, word, {utf16_length('word')} AS length
+FROM (SELECT line_id, unnest(t) AS word, generate_subscripts(t, 1) - 1 AS pos
+      FROM (SELECT line_id, {jvm_split('value', ' ')} AS t FROM word_lines))
+"""
+
+ID_PIECES_SQL = f"""
+SELECT seq, id, CAST(pos AS INTEGER) AS pos, word, {utf16_length('word')} AS length
+FROM (SELECT seq, id, unnest(t) AS word, generate_subscripts(t, 1) - 1 AS pos
+      FROM (SELECT seq, id, {jvm_split('id', '_')} AS t
+            FROM (SELECT DISTINCT seq, id FROM sensor_readings) WHERE id IS NOT NULL))
+"""
+
+RICH_MAP_LABEL_SQL = "SELECT seq, id || ' temperature' AS label FROM sensor_readings"
+
+KEYED_REDUCE_SQL = f"SELECT id, arg_max(ts, seq) AS last_ts, min(temperature) AS min_temp FROM ({_COMPLETE}) GROUP BY id"
+
+WINDOW_STATS_SQL = f"""
+SELECT id, w AS window_start, w + 10 AS window_end, count(*) AS n,
+       CAST(sum(CAST(temperature AS DECIMAL(28,3))) AS DOUBLE) / count(*) AS avg_temp, max(temperature) AS max_temp
+FROM (SELECT *, CAST(floor(ts / 10.0) * 10 AS BIGINT) AS w FROM ({_COMPLETE})) GROUP BY id, w
+"""

@@ -8,6 +8,7 @@ from kelvin.operators import text
 from kelvin.operators.scan import bucket_width
 from kelvin.session import ensure_conf
 from kelvin.sources import tables
+from kelvin.plans.duckdb_text import jvm_split
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +35,18 @@ def stream_word_count_running(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent non-empty words with their counts."""
     return text.top_words(_lines(spark, folder), k=20)
+
+
+# Reference SQL (DuckDB, over the raw tables registered under their names).
+
+
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest({jvm_split('value', ' ')}) AS word FROM word_lines) GROUP BY word
+"""
+
+RUNNING_WORD_COUNTS_SQL = f"""
+SELECT line_id, CAST(pos AS INTEGER) AS pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS count
+FROM (SELECT line_id, unnest(t) AS word, generate_subscripts(t, 1) - 1 AS pos
+      FROM (SELECT line_id, list_filter({jvm_split('value', ' ')}, lambda x: x <> '') AS t FROM word_lines))
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kelvin.operators.scan import Agg, keyed_scan
 from kelvin.operators.watermark import with_watermark_column
+from kelvin.session import materialize
 from kelvin.operators.windows import window_end
 
 ON_TIME = "on_time"
@@ -103,11 +104,12 @@ def window_job(df: DataFrame, size: int = 10, delay: int = 3, lateness: int = 15
                width: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The late-data window job: (results, late output).
 
-    Results hold one ``on_time`` row per window (``at_seq`` null when the
+    The classified rows feed three branches, so they are materialised once
+    (see ``kelvin.session.materialize``).  Results hold one ``on_time`` row per window (``at_seq`` null when the
     watermark never closes it, i.e. it is flushed at the end) and one
     ``correction`` row per merged late reading.
     """
-    classified = classify(df, size, delay, lateness, order, time, width)
+    classified = materialize(classify(df, size, delay, lateness, order, time, width))
     fixed = corrections(classified, key, order, time, value, width or 0)
     on_time = on_time_results(classified, size, key, order, time, value)
     cols = [key, "window_end", "at_seq", "kind", "n", "min_temp", "last_ts"]

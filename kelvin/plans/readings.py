@@ -13,7 +13,7 @@ from kelvin.operators import alerts, approx, lateness, profile, rolling, transfo
 from kelvin.operators.rolling import EXACT
 from kelvin.operators.watermark import with_watermark_column
 from kelvin.plans.common import arrivals, complete_arrivals, seq_width
-from kelvin.session import ensure_conf
+from kelvin.session import ensure_conf, materialize
 from kelvin.sources import tables
 
 
@@ -147,6 +147,8 @@ def window_allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     d = complete_arrivals(spark, folder, "seq", "id", "ts", "temperature")
     width = seq_width(spark, folder)
     c = lateness.classify(d, size=10, delay=3, lateness=15, width=width)
+    if width:
+        c = materialize(c)
     return lateness.corrections(c, width=width)
 
 

@@ -8,7 +8,8 @@ the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,3 +50,22 @@ def build_session(app: str = "kelvin", master: str | None = None, **conf: str) -
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
     return ensure_conf(spark)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a plan that reads it in several branches.
+
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
+    written there and lineage is cut, so a lost executor never forces the
+    upstream shuffles to run again.  Without one, the rows are persisted to
+    executor memory and disk instead (lost blocks are recomputed).
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

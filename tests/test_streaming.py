@@ -186,3 +186,24 @@ def test_incremental_ingest_and_text_sink(spark, scratch_dir):
     lines = Counter(r.value for r in spark.read.text(text_out).collect())
     want = Counter(r.value for r in landed.file_readings_to_text_sink(spark, data_dir("sf0.001")).collect())
     assert lines == want
+
+
+def test_late_data_windows_incremental(spark, staged_readings, scratch_dir):
+    from kelvin.operators import lateness
+    from kelvin.streaming.lateness import LateDataWindows, run_late_data_windows
+
+    source = os.path.join(scratch_dir, "source")
+    _release(staged_readings, source)
+    root = os.path.join(scratch_dir, "late")
+    handler = LateDataWindows(f"{root}/state", f"{root}/results", f"{root}/late")
+    stream = jobs.parquet_stream(spark, source, READING_SCHEMA, max_files_per_trigger=1)
+    q = run_late_data_windows(stream, handler, f"{root}/ckpt")
+    _drain(q)
+    last = q.lastProgress["batchId"]
+    assert last >= 3
+    got = spark.read.parquet(f"{root}/results").drop("batch").unionByName(handler.flush(spark, last))
+    d = complete_arrivals(spark, data_dir("sf0.001"), "seq", "id", "ts", "temperature")
+    want, want_late = lateness.window_job(d, width=0)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    late = spark.read.parquet(f"{root}/late").drop("batch")
+    assert Counter(tuple(r) for r in late.collect()) == Counter(tuple(r) for r in want_late.collect())

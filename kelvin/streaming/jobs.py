@@ -18,13 +18,14 @@ from kelvin.plans.landed import record_text
 from kelvin.session import checkpoint_root, ensure_conf
 from kelvin.sources import parsing
 from kelvin.streaming.processors import (FollowupProcessor, JumpAlertProcessor, KeyedProfileProcessor,
-                                         RisingAlertProcessor, RunningCountProcessor)
+                                         RisingAlertProcessor, RunningCountProcessor, SilenceProcessor)
 
 JUMP_SCHEMA = "id string, seq long, previous double, current double"
 RUNNING_SCHEMA = "line_id long, pos int, word string, count long"
 RISING_SCHEMA = "id string, armed_at timestamp, fired_at timestamp"
 PROFILE_SCHEMA = "id string, last_temp double, last_three array<double>, min_temp double, n long, last_seq long"
 FOLLOWUP_SCHEMA = "id string, due long"
+SILENCE_SCHEMA = "id string, silent_from long"
 
 
 def checkpoint_for(spark: SparkSession, name: str, location: str | None = None) -> str:
@@ -133,6 +134,33 @@ def followup_stream(readings: DataFrame, delay_s: int = 60, watermark_delay: str
         FollowupProcessor(delay_s * 1000), FOLLOWUP_SCHEMA, "Append", "EventTime")
 
 
+def silence_stream(readings: DataFrame, limit_s: int = 60, watermark_delay: str = "0 seconds") -> DataFrame:
+    """Silence alerts raised when the event-time watermark passes ``silent_from + limit_s``.
+
+    A key that reads again later resumes; readings that arrive behind the
+    watermark are dropped by the event-time operator, so an out-of-order gap
+    may be reported that the whole-table job would close.
+    """
+    rows = (readings.where(F.col("id").isNotNull())
+            .select("id", "ts", F.timestamp_seconds("ts").alias("event_time"))
+            .withWatermark("event_time", watermark_delay))
+    return rows.groupBy("id").transformWithStateInPandas(
+        SilenceProcessor(limit_s * 1000), SILENCE_SCHEMA, "Append", "EventTime")
+
+
+def topic_ingest_stream(records: DataFrame, retry_horizon: str = "1 hour") -> DataFrame:
+    """Parse topic records into readings, dropping producer retries seen within ``retry_horizon``.
+
+    A retry repeats the key and value of an earlier record of the same
+    partition; the state that recognises it is kept for ``retry_horizon`` of
+    the broker clock.  Output keeps ``valid`` and ``reason`` so one
+    ``foreachBatch`` can append readings and quarantine the rest.
+    """
+    deduped = (records.withWatermark("timestamp", retry_horizon)
+               .dropDuplicatesWithinWatermark(["partition", "key", "value"]))
+    return parsing.parse_lines(deduped, keep=("partition", "offset"), keep_value=True)
+
+
 def group_count_stream(readings: DataFrame) -> DataFrame:
     """Continuously updated count per sensor (write with output mode ``update``)."""
     return readings.groupBy("id").agg(F.count(F.lit(1)).alias("count"))

@@ -211,3 +211,43 @@ class FollowupProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class SilenceProcessor(StatefulProcessor):
+    """Alert when a key has no reading for more than ``limit_ms`` of event time after one.
+
+    State: the latest event time seen for the key and its pending timer.  Each
+    reading moves the timer to ``latest + limit + 1 ms`` (a gap of exactly the
+    limit is not silence); when the watermark passes it, the key went silent
+    after ``latest`` and an alert ``(id, silent_from)`` is emitted.
+    """
+
+    def __init__(self, limit_ms: int = 60_000):
+        self.limit_ms = limit_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.latest = handle.getValueState("latest", "ts long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        newest = None
+        for frame in rows:
+            if not frame.empty:
+                m = int(frame["ts"].max())
+                newest = m if newest is None else max(newest, m)
+        if newest is None:
+            return iter(())
+        old = self.latest.get()[0] if self.latest.exists() else None
+        if old is None or newest > old:
+            if old is not None:
+                self.handle.deleteTimer(old * 1000 + self.limit_ms + 1)
+            self.latest.update((newest,))
+            self.handle.registerTimer(newest * 1000 + self.limit_ms + 1)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        silent_from = (expiredTimerInfo.getExpiryTimeInMs() - self.limit_ms - 1) // 1000
+        yield pd.DataFrame({"id": [key[0]], "silent_from": [silent_from]})
+
+    def close(self) -> None:
+        pass

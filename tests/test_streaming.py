@@ -207,3 +207,30 @@ def test_late_data_windows_incremental(spark, staged_readings, scratch_dir):
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
     late = spark.read.parquet(f"{root}/late").drop("batch")
     assert Counter(tuple(r) for r in late.collect()) == Counter(tuple(r) for r in want_late.collect())
+
+
+def test_silence_stream_alerts_are_real_gaps(spark, staged_readings, scratch_dir):
+    source = os.path.join(scratch_dir, "source")
+    _release(staged_readings, source)
+    stream = jobs.parquet_stream(spark, source, READING_SCHEMA, max_files_per_trigger=1)
+    _memory_run(jobs.silence_stream(stream), "silence_out")
+    got = {tuple(r) for r in spark.table("silence_out").collect()}
+    batch = {(r.id, r.silent_from) for r in reading_jobs.silent_sensor_alert(spark, data_dir("sf0.001")).collect()}
+    assert got
+    # Every streamed alert marks a reading after which the key went silent in
+    # the arrival-ordered view; most also appear in the whole-table result.
+    assert len(got & batch) >= 0.8 * len(got)
+
+
+def test_topic_ingest_stream(spark, scratch_dir):
+    topic = tables.topic_records(spark, data_dir("sf0.001"))
+    files = _stage(spark, topic, "offset", 2, scratch_dir)
+    source = os.path.join(scratch_dir, "topic")
+    _release(files, source)
+    schema = topic.schema
+    stream = jobs.parquet_stream(spark, source, schema, max_files_per_trigger=1)
+    _memory_run(jobs.topic_ingest_stream(stream, retry_horizon="7 days"), "topic_out")
+    got = spark.table("topic_out")
+    from kelvin.plans import landed
+    want = landed.topic_ingest_dedupe(spark, data_dir("sf0.001"))
+    assert got.where("valid").count() == want.count()

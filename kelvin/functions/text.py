@@ -46,8 +46,19 @@ def java_double_text(col: Column | str) -> Column:
 def jvm_string_hash(col: Column | str) -> Column:
     """``String.hashCode`` of the JVM as a signed 32-bit integer (null for null).
 
-    The fold ``h = 31 * h + unit`` runs over UTF-16 code units and is kept
-    modulo 2^32 in BIGINT, so no step can overflow.
+    Calls the JVM's own hash through ``java_method`` (a built-in SQL
+    function), so the UTF-16 code-unit rule and the 32-bit wrap-around are
+    the JVM's by construction.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    h = F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), c).cast("bigint")
+    return F.when(c.isNull(), F.lit(None)).otherwise(wrap_int32(h))
+
+
+def jvm_string_hash_folded(col: Column | str) -> Column:
+    """The same hash as a fold over UTF-16 code units, for engines without ``java_method``.
+
+    ``h = 31 * h + unit`` is kept modulo 2^32 in BIGINT, so no step can overflow.
     """
     c = F.col(col) if isinstance(col, str) else col
     units = F.transform(

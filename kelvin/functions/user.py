@@ -28,18 +28,28 @@ from kelvin.functions.text import TWO_31, TWO_32
 KEY_HASH_SQL = (
     "CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT RETURN "
     "CASE WHEN s IS NULL THEN NULL ELSE CAST(pmod("
-    "(pmod(aggregate(transform(regexp_extract_all(hex(encode(s, 'UTF-16BE')), '.{{4}}', 0), "
-    "u -> CAST(conv(u, 16, 10) AS BIGINT)), CAST(0 AS BIGINT), (h, u) -> pmod(h * 31 + u, {two32})) "
-    "+ {two31}, {two32}) - {two31}) * {factor} - {offset} + {two31}, {two32}) - {two31} AS INT) END"
+    "CAST(java_method('java.util.Objects', 'hashCode', s) AS BIGINT) * {factor} - {offset} + {two31}, {two32})"
+    " - {two31} AS INT) END"
+)
+
+SPLIT_PIECES_SQL = (
+    "CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING, sep STRING) "
+    "RETURNS TABLE (pos INT, word STRING, length INT) RETURN "
+    "SELECT pos, word, CAST(octet_length(encode(word, 'UTF-16BE')) / 2 AS INT) AS length FROM ("
+    "SELECT posexplode(CASE "
+    "WHEN s = '' THEN array('') "
+    "WHEN regexp_replace(s, concat('(?:\\\\Q', sep, '\\\\E)+$'), '') = '' THEN CAST(array() AS ARRAY<STRING>) "
+    "ELSE split(regexp_replace(s, concat('(?:\\\\Q', sep, '\\\\E)+$'), ''), concat('\\\\Q', sep, '\\\\E'), -1) "
+    "END) AS (pos, word))"
 )
 
 
 def register_key_hash(spark: SparkSession, name: str = "key_hash", factor: int = 23, offset: int = 10000) -> str:
     """Register ``name(s)``: the 32-bit JVM string hash times ``factor`` minus ``offset``.
 
-    The body is a SQL expression, so the function runs inside generated code
-    in SQL queries; ``kelvin.functions.text.key_hash`` is the same rule for the
-    DataFrame DSL.
+    The body is a SQL expression calling the JVM's own string hash through
+    ``java_method``; ``kelvin.functions.text.key_hash`` is the same rule for
+    the DataFrame DSL.
     """
     spark.sql(KEY_HASH_SQL.format(name=name, factor=factor, offset=offset, two31=TWO_31, two32=TWO_32))
     return name
@@ -64,9 +74,16 @@ class SplitPieces:
             yield i, piece, len(piece.encode("utf-16-le")) // 2
 
 
-def register_split_pieces(spark: SparkSession, name: str = "split_pieces") -> str:
-    """Register the split table function for SQL (``LATERAL split_pieces(col, sep)``)."""
-    spark.udtf.register(name, SplitPieces)
+def register_split_pieces(spark: SparkSession, name: str = "split_pieces", python: bool = False) -> str:
+    """Register the split table function for SQL (``LATERAL split_pieces(col, sep)``).
+
+    By default the function body is SQL, so it runs natively; ``python=True``
+    registers the Python table function ``SplitPieces`` instead.
+    """
+    if python:
+        spark.udtf.register(name, SplitPieces)
+    else:
+        spark.sql(SPLIT_PIECES_SQL.format(name=name))
     return name
 
 

@@ -30,3 +30,8 @@ def complete_arrivals(spark: SparkSession, folder: str, *columns: str) -> DataFr
 def seq_width(spark: SparkSession, folder: str) -> int:
     """Bucket width of the arrival order, sized from the raw ``seq`` column."""
     return bucket_width(tables.readings(spark, folder, "seq"), "seq")
+
+
+def ts_width(spark: SparkSession, folder: str) -> int:
+    """Bucket width of event time, sized from the raw ``ts`` column."""
+    return bucket_width(tables.readings(spark, folder, "ts"), "ts")

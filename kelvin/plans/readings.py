@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kelvin.operators import alerts, approx, lateness, profile, rolling, transforms, windows
 from kelvin.operators.rolling import EXACT
 from kelvin.operators.watermark import with_watermark_column
-from kelvin.plans.common import arrivals, complete_arrivals, seq_width
+from kelvin.plans.common import arrivals, complete_arrivals, seq_width, ts_width
 from kelvin.session import ensure_conf, materialize
 from kelvin.sources import tables
 
@@ -74,7 +74,7 @@ def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
 def silent_sensor_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Each time a sensor went silent for more than 60 s of event time."""
     d = arrivals(spark, folder, "id", "ts").where(F.col("id").isNotNull())
-    return alerts.silence_alerts(d, limit=60)
+    return alerts.silence_alerts(d, limit=60, width=ts_width(spark, folder))
 
 
 def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +192,8 @@ def window_sliding(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_session(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, event-time sessions closed by a gap of more than 10 s."""
-    return windows.sessions(complete_arrivals(spark, folder, "seq", "id", "ts", "temperature"), gap=10)
+    d = complete_arrivals(spark, folder, "seq", "id", "ts", "temperature")
+    return windows.sessions(d, gap=10, width=ts_width(spark, folder))
 
 
 def window_proc_sliding(spark: SparkSession, folder: str) -> DataFrame:

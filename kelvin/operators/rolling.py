@@ -22,65 +22,72 @@ def exact_sum_input(value: str) -> Column:
 
 
 def rolling_sum(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                time: str = "ts", width: int = 0) -> DataFrame:
+                time: str = "ts", width: int = 0,
+    dedupe: bool = False) -> DataFrame:
     """Running sum; the time field comes from the key's first row."""
     out = keyed_scan(df, [key], [order], {
         "first_ts": Agg("first", F.col(time)),
         "_sum": Agg("sum", exact_sum_input(value)),
-    }, width)
+    }, width, dedupe)
     return out.select(order, key, "first_ts", F.col("_sum").cast("double").alias("sum_temp"))
 
 
 def rolling_min(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                time: str = "ts", width: int = 0) -> DataFrame:
+                time: str = "ts", width: int = 0,
+    dedupe: bool = False) -> DataFrame:
     """Running minimum; the time field comes from the key's first row."""
     out = keyed_scan(df, [key], [order], {
-        "first_ts": Agg("first", F.col(time)), "min_temp": Agg("min", F.col(value))}, width)
+        "first_ts": Agg("first", F.col(time)), "min_temp": Agg("min", F.col(value))}, width, dedupe)
     return out.select(order, key, "first_ts", "min_temp")
 
 
 def rolling_max(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                time: str = "ts", width: int = 0) -> DataFrame:
+                time: str = "ts", width: int = 0,
+    dedupe: bool = False) -> DataFrame:
     """Running maximum; the time field comes from the key's first row."""
     out = keyed_scan(df, [key], [order], {
-        "first_ts": Agg("first", F.col(time)), "max_temp": Agg("max", F.col(value))}, width)
+        "first_ts": Agg("first", F.col(time)), "max_temp": Agg("max", F.col(value))}, width, dedupe)
     return out.select(order, key, "first_ts", "max_temp")
 
 
 def rolling_min_by(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                   time: str = "ts", width: int = 0) -> DataFrame:
+                   time: str = "ts", width: int = 0,
+    dedupe: bool = False) -> DataFrame:
     """The whole row with the lowest value so far; the earlier row wins ties."""
     best = F.struct(F.col(value).alias("v"), F.col(order).alias("s"), F.col(time).alias("t"))
-    out = keyed_scan(df, [key], [order], {"_m": Agg("min", best)}, width)
+    out = keyed_scan(df, [key], [order], {"_m": Agg("min", best)}, width, dedupe)
     return out.select(order, key, F.col("_m.s").alias("min_seq"), F.col("_m.t").alias("min_ts"),
                       F.col("_m.v").alias("min_temp"))
 
 
 def rolling_max_by(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                   time: str = "ts", width: int = 0) -> DataFrame:
+                   time: str = "ts", width: int = 0,
+    dedupe: bool = False) -> DataFrame:
     """The whole row with the highest value so far; the earlier row wins ties."""
     best = F.struct(F.col(value).alias("v"), (-F.col(order)).alias("neg_s"),
                     F.col(order).alias("s"), F.col(time).alias("t"))
-    out = keyed_scan(df, [key], [order], {"_m": Agg("max", best)}, width)
+    out = keyed_scan(df, [key], [order], {"_m": Agg("max", best)}, width, dedupe)
     return out.select(order, key, F.col("_m.s").alias("max_seq"), F.col("_m.t").alias("max_ts"),
                       F.col("_m.v").alias("max_temp"))
 
 
 def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                   time: str = "ts", width: int = 0) -> DataFrame:
+                   time: str = "ts", width: int = 0,
+    dedupe: bool = False) -> DataFrame:
     """Fold to (current row's time, lowest value so far)."""
-    out = keyed_scan(df, [key], [order], {"min_temp": Agg("min", F.col(value))}, width)
+    out = keyed_scan(df, [key], [order], {"min_temp": Agg("min", F.col(value))}, width, dedupe)
     return out.select(order, time, key, "min_temp")
 
 
-def retract_changelog(df: DataFrame, key: str = "id", order: str = "seq", width: int = 0) -> DataFrame:
+def retract_changelog(df: DataFrame, key: str = "id", order: str = "seq", width: int = 0,
+    dedupe: bool = False) -> DataFrame:
     """A running count per key as a retract changelog.
 
     A key's first row adds ``(true, 1)``; every later row withdraws the old
     count ``(false, c - 1)`` and then adds the new one ``(true, c)``.  The
     ``step`` column orders the pair within a row: the withdrawal comes first.
     """
-    counted = keyed_scan(df, [key], [order], {"_c": Agg("count", F.lit(1))}, width)
+    counted = keyed_scan(df, [key], [order], {"_c": Agg("count", F.lit(1))}, width, dedupe)
     c = F.col("_c")
     changes = F.when(c == F.lit(1), F.array(F.struct(F.lit(True).alias("is_add"), c.alias("cnt"), F.lit(0).alias("step")))) \
         .otherwise(F.array(

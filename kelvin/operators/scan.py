@@ -121,36 +121,48 @@ def _combine(kind: str, carry: Column, local: Column, first_in_bucket: Column) -
 
 
 def keyed_scan(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str, Agg],
-               width: int = 0) -> DataFrame:
+               width: int = 0, dedupe: bool = False) -> DataFrame:
     """Add one running-aggregate column per entry of ``aggs`` to every row.
 
     Rows are ordered by ``order`` within each key; the first order column must
-    be numeric and is the one cut into buckets of ``width``.  Null key values
+    be numeric and is the one cut into ranges of ``width``.  Null key values
     form a group of their own.  ``width=0`` scans each key in one window.
+    ``dedupe=True`` also drops repeated rows (copies equal in every column).
+
+    The rows are shuffled once, by (key, range), and copies are removed
+    inside that partitioning.  The per-range summaries come from an aggregate
+    over the input that combines map-side (after removing copies on a narrow
+    projection when asked), so only small partial rows move for them.
     """
     names = list(aggs)
-    if not width:
-        w_ord = Window.partitionBy(*keys).orderBy(*order)
-        w_run = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        locals_ = [_local(aggs[n].kind, aggs[n].value, w_run, w_ord).alias(n) for n in names]
-        return df.select("*", *locals_)
-
-    # Non-null surrogate keys (value with a default, plus a null flag), so
-    # that the aggregate, the join and the windows below all hash the same
-    # plain columns and share one exchange of the detail rows.
-    surrogate = []
-    d = df
     types = dict(df.dtypes)
+    d = df
+    surrogate = []
     for i, k in enumerate(keys):
         default = F.lit("") if types[k] == "string" else F.lit(0).cast(types[k])
         d = d.withColumn(f"_kv{i}", F.coalesce(F.col(k), default)).withColumn(f"_kn{i}", F.col(k).isNull())
         surrogate += [f"_kv{i}", f"_kn{i}"]
-    d = d.withColumn("_b", F.floor(F.col(order[0]) / F.lit(width)))
-    part_keys = surrogate + ["_b"]
-
+    part_keys = list(surrogate)
+    if width:
+        d = d.withColumn("_b", F.floor(F.col(order[0]) / F.lit(width)))
+        part_keys.append("_b")
     for i, n in enumerate(names):
         d = d.withColumn(f"_v{i}", aggs[n].value)
-    summaries = d.groupBy(*part_keys).agg(
+    values = [f"_v{i}" for i in range(len(names))]
+
+    rows = d.repartition(*part_keys)
+    if dedupe:
+        rows = rows.distinct()
+    w_ord = Window.partitionBy(*part_keys).orderBy(*order)
+    w_run = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if not width:
+        out = [_local(aggs[n].kind, F.col(f"_v{i}"), w_run, w_ord).alias(n) for i, n in enumerate(names)]
+        return rows.select(*[F.col(c) for c in df.columns], *out)
+
+    summary_input = d.select(*part_keys, *order, *values)
+    if dedupe:
+        summary_input = summary_input.distinct()
+    summaries = summary_input.groupBy(*part_keys).agg(
         *[_bucket_summary(aggs[n].kind, F.col(f"_v{i}"), F.struct(*order)).alias(f"_s{i}")
           for i, n in enumerate(names)]
     )
@@ -160,14 +172,14 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str,
         *part_keys,
         *[_carry(aggs[n].kind, F.col(f"_s{i}"), w_prev).alias(f"_c{i}") for i, n in enumerate(names)],
     )
-    joined = d.join(carry, part_keys, "left")
-
-    w_ord = Window.partitionBy(*part_keys).orderBy(*order)
-    w_run = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first_in_bucket = F.row_number().over(w_ord) == F.lit(1)
+    scanned = rows.select(
+        "*",
+        (F.row_number().over(w_ord) == F.lit(1)).alias("_first"),
+        *[_local(aggs[n].kind, F.col(f"_v{i}"), w_run, w_ord).alias(f"_l{i}") for i, n in enumerate(names)],
+    )
+    joined = scanned.join(carry, part_keys, "left")
     out = [
-        _combine(aggs[n].kind, F.col(f"_c{i}"),
-                 _local(aggs[n].kind, F.col(f"_v{i}"), w_run, w_ord), first_in_bucket).alias(n)
+        _combine(aggs[n].kind, F.col(f"_c{i}"), F.col(f"_l{i}"), F.col("_first")).alias(n)
         for i, n in enumerate(names)
     ]
     return joined.select(*[F.col(c) for c in df.columns], *out)

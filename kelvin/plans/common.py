@@ -35,3 +35,13 @@ def seq_width(spark: SparkSession, folder: str) -> int:
 def ts_width(spark: SparkSession, folder: str) -> int:
     """Bucket width of event time, sized from the raw ``ts`` column."""
     return bucket_width(tables.readings(spark, folder, "ts"), "ts")
+
+
+def complete_readings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Readings with an id and a temperature, repeated deliveries not yet removed.
+
+    For operators that remove copies inside their own shuffle (``dedupe=True``).
+    """
+    ensure_conf(spark)
+    cols = columns or READING_COLUMNS
+    return tables.readings(spark, folder, *cols).where(F.col("id").isNotNull() & F.col("temperature").isNotNull())

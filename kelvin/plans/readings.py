@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kelvin.operators import alerts, approx, lateness, profile, rolling, transforms, windows
 from kelvin.operators.rolling import EXACT
 from kelvin.operators.watermark import with_watermark_column
-from kelvin.plans.common import arrivals, complete_arrivals, seq_width, ts_width
+from kelvin.plans.common import arrivals, complete_arrivals, complete_readings, seq_width, ts_width
 from kelvin.session import ensure_conf, materialize
 from kelvin.sources import tables
 
@@ -73,7 +73,8 @@ def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def silent_sensor_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Each time a sensor went silent for more than 60 s of event time."""
-    d = arrivals(spark, folder, "id", "ts").where(F.col("id").isNotNull())
+    ensure_conf(spark)
+    d = tables.readings(spark, folder, "id", "ts").where(F.col("id").isNotNull())
     return alerts.silence_alerts(d, limit=60, width=ts_width(spark, folder))
 
 
@@ -216,19 +217,19 @@ def window_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_count_tumbling(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, the minimum of each full pair of consecutive readings."""
-    d = complete_arrivals(spark, folder, "seq", "id", "temperature")
-    return windows.count_tumbling(d, size=2, width=seq_width(spark, folder))
+    d = complete_readings(spark, folder, "seq", "id", "temperature")
+    return windows.count_tumbling(d, size=2, width=seq_width(spark, folder), dedupe=True)
 
 
 def window_count_sliding(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, every 2 readings, the minimum over the last 4 readings or fewer."""
-    d = complete_arrivals(spark, folder, "seq", "id", "temperature")
-    return windows.count_sliding(d, size=4, slide=2, width=seq_width(spark, folder))
+    d = complete_readings(spark, folder, "seq", "id", "temperature")
+    return windows.count_sliding(d, size=4, slide=2, width=seq_width(spark, folder), dedupe=True)
 
 
 def _rolling(op, spark, folder):
-    d = complete_arrivals(spark, folder, "seq", "id", "ts", "temperature")
-    return op(d, width=seq_width(spark, folder))
+    d = complete_readings(spark, folder, "seq", "id", "ts", "temperature")
+    return op(d, width=seq_width(spark, folder), dedupe=True)
 
 
 def rolling_sum(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,8 +264,10 @@ def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_retract_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per sensor (null id is a group) as withdraw/add changes."""
-    d = arrivals(spark, folder, "seq", "id")
-    return rolling.retract_changelog(d, width=seq_width(spark, folder)).select("seq", "id", "is_add", "cnt")
+    ensure_conf(spark)
+    d = tables.readings(spark, folder, "seq", "id")
+    return rolling.retract_changelog(d, width=seq_width(spark, folder), dedupe=True).select(
+        "seq", "id", "is_add", "cnt")
 
 
 def group_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,8 +277,8 @@ def group_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def jump_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts when consecutive readings of a sensor differ by more than 10 degrees."""
-    d = complete_arrivals(spark, folder, "seq", "id", "temperature")
-    return alerts.jump_alerts(d, threshold=10.0, width=seq_width(spark, folder))
+    d = complete_readings(spark, folder, "seq", "id", "temperature")
+    return alerts.jump_alerts(d, threshold=10.0, width=seq_width(spark, folder), dedupe=True)
 
 
 def rising_alert_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,12 @@ def test_lateness_split(complete):
 def test_running_word_count_split(spark):
     lines = tables.word_lines(spark, data_dir("odd"), "line_id", "value")
     assert _rows(text.running_word_count(lines, width=37)) == _rows(text.running_word_count(lines, width=0))
+
+
+def test_dedupe_inside_split_scan(spark, complete):
+    from kelvin.plans.common import complete_readings
+    raw = complete_readings(spark, data_dir("odd"), "seq", "id", "ts", "temperature")
+    assert raw.count() > complete.count()
+    for op in (rolling.rolling_sum, rolling.rolling_min_by, alerts.jump_alerts, windows.count_sliding):
+        assert _rows(op(raw, width=977, dedupe=True)) == _rows(op(complete, width=0)), op.__name__
+        assert _rows(op(raw, width=0, dedupe=True)) == _rows(op(complete, width=0)), op.__name__

@@ -115,10 +115,54 @@ FROM readings
 WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
 
+# The same query with each sensor's rows cut into event-time ranges.  A
+# range borrows the two rows just before it (its halo) from the last two
+# rows of the earlier ranges, so every frame is complete while no sensor's
+# rows are sorted by one task.
+SQL_OVER_ROWS_MOVING_SPLIT = """
+WITH ranged AS (
+  SELECT seq, id, ts, temperature, floor(ts / {width}) AS b FROM readings
+),
+tails AS (
+  SELECT id, b, seq, ts, temperature,
+         row_number() OVER (PARTITION BY id ORDER BY b, ts, seq) AS rk
+  FROM (SELECT *, row_number() OVER (PARTITION BY id, b ORDER BY ts DESC, seq DESC) AS k FROM ranged)
+  WHERE k <= 2
+),
+ranges AS (
+  SELECT id, b, lag(last_rk) OVER (PARTITION BY id ORDER BY b) AS before_rk
+  FROM (SELECT id, b, max(rk) AS last_rk FROM tails GROUP BY id, b)
+),
+halo AS (
+  SELECT t.seq, t.id, t.ts, t.temperature, g.b, true AS borrowed
+  FROM ranges g JOIN tails t
+    ON t.id <=> g.id AND g.before_rk IS NOT NULL AND t.rk IN (g.before_rk - 1, g.before_rk)
+),
+framed AS (
+  SELECT seq, id, ts, temperature, b, false AS borrowed FROM ranged
+  UNION ALL SELECT * FROM halo
+)
+SELECT seq, id, ts, cnt, avg_temp FROM (
+  SELECT seq, id, ts, borrowed,
+         COUNT(*) OVER w AS cnt,
+         CAST(SUM(CAST(temperature AS DECIMAL(28,3))) OVER w AS DOUBLE) / COUNT(temperature) OVER w AS avg_temp
+  FROM framed
+  WINDOW w AS (PARTITION BY id, b ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+) WHERE NOT borrowed
+"""
+
+
+def sql_over_rows_moving(spark: SparkSession, folder: str, width: int | None = None) -> DataFrame:
+    """SQL text with a named window: count and mean of each reading and its two predecessors.
 
-def sql_over_rows_moving(spark: SparkSession, folder: str) -> DataFrame:
-    """SQL text with a named window: count and mean of each reading and its two predecessors."""
+    Large inputs run the range-split form of the query (see
+    ``SQL_OVER_ROWS_MOVING_SPLIT``); ``width`` is the event-time range in seconds.
+    """
     arrivals(spark, folder, "seq", "id", "ts", "temperature").createOrReplaceTempView("readings")
+    if width is None:
+        width = ts_width(spark, folder)
+    if width:
+        return spark.sql(SQL_OVER_ROWS_MOVING_SPLIT.format(width=int(width)))
     return spark.sql(SQL_OVER_ROWS_MOVING)
 
 

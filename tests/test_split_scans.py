@@ -77,3 +77,11 @@ def test_dedupe_inside_split_scan(spark, complete):
     for op in (rolling.rolling_sum, rolling.rolling_min_by, alerts.jump_alerts, windows.count_sliding):
         assert _rows(op(raw, width=977, dedupe=True)) == _rows(op(complete, width=0)), op.__name__
         assert _rows(op(raw, width=0, dedupe=True)) == _rows(op(complete, width=0)), op.__name__
+
+
+def test_moving_window_sql_split(spark):
+    from kelvin.plans import readings
+    folder = data_dir("odd")
+    whole = _rows(readings.sql_over_rows_moving(spark, folder, width=0))
+    for width in (3600, 600, 37):
+        assert _rows(readings.sql_over_rows_moving(spark, folder, width=width)) == whole, width

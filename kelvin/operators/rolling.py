@@ -76,7 +76,7 @@ def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq", value: st
     dedupe: bool = False) -> DataFrame:
     """Fold to (current row's time, lowest value so far)."""
     out = keyed_scan(df, [key], [order], {"min_temp": Agg("min", F.col(value))}, width, dedupe)
-    return out.select(order, time, key, "min_temp")
+    return out.select(order, key, time, "min_temp")
 
 
 def retract_changelog(df: DataFrame, key: str = "id", order: str = "seq", width: int = 0,

@@ -624,7 +624,7 @@ ROLLING_MAX_BY_SQL = f"""
 SELECT seq, id, m.s AS max_seq, m.t AS max_ts, m.v AS max_temp
 FROM (SELECT seq, id, max({{'v': temperature, 'ns': -seq, 's': seq, 't': ts}}) OVER w AS m FROM ({_COMPLETE}) WINDOW w AS {_RUN})
 """
-ROLLING_REDUCE_SQL = f"SELECT seq, ts, id, min(temperature) OVER w AS min_temp FROM ({_COMPLETE}) WINDOW w AS {_RUN}"
+ROLLING_REDUCE_SQL = f"SELECT seq, id, ts, min(temperature) OVER w AS min_temp FROM ({_COMPLETE}) WINDOW w AS {_RUN}"
 
 RETRACT_CHANGELOG_SQL = f"""
 WITH c AS (SELECT seq, id, count(*) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS c FROM ({_ARR}))

@@ -326,8 +326,15 @@ def jump_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rising_alert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rises not followed by a drop within 10 s of processing time (baseline: previous reading)."""
+    """Rises not followed by a drop within 10 s of processing time (baseline: previous reading).
+
+    Inputs large enough to need arrival ranges run the segmented form, which
+    splits every sensor at its drops so that no sensor is a single task.
+    """
     d = complete_arrivals(spark, folder, "seq", "id", "temperature", "arrival_ts")
+    width = seq_width(spark, folder)
+    if width:
+        return alerts.rising_alerts_segmented(d, interval_s=10, width=width)
     return alerts.rising_alerts(d, interval_s=10, baseline="previous")
 
 

@@ -103,3 +103,22 @@ def test_heavy_hitters_within_bounds(spark):
     for w, c in exact.items():
         if c > twentieth + 0.002 * total:
             assert w in got
+
+
+def test_segmented_rising_alerts_equal_sequential(spark):
+    for folder in ("sf0.001", "odd"):
+        d = complete_arrivals(spark, data_dir(folder), "seq", "id", "temperature", "arrival_ts")
+        want = Counter(tuple(r) for r in alerts.rising_alerts(d, baseline="previous").collect())
+        for width in (0, 97):
+            got = Counter(tuple(r) for r in alerts.rising_alerts_segmented(d, width=width).collect())
+            assert got == want, (folder, width)
+
+
+def test_segmented_rising_edge_cases(spark):
+    # Made-up readings: rises, equal values, drops right at and after a deadline.
+    rows = [("a", 0, 10.0), ("a", 1, 20.0), ("a", 2, 15.0), ("a", 10, 16.0), ("a", 20, 12.0), ("b", 3, -1.0),
+            ("b", 4, 5.0), ("b", 5, 5.0), ("b", 14, 4.0), ("c", 6, 1.0), ("c", 30, 2.0), ("c", 31, 1.5)]
+    df = readings_frame(spark, sorted(rows, key=lambda r: r[1]), clock_step_s=1)
+    want = Counter(tuple(r) for r in alerts.rising_alerts(df, baseline="previous").collect())
+    got = Counter(tuple(r) for r in alerts.rising_alerts_segmented(df, width=0).collect())
+    assert got == want

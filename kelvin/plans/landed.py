@@ -172,11 +172,6 @@ def merge_latest(current: DataFrame, latest: DataFrame) -> DataFrame:
     return merged.select("id", F.coalesce("new_temp", "temp").alias("temp"), change.alias("change"))
 
 
-def word_lines_frame(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_conf(spark)
-    return tables.word_lines(spark, folder, "line_id", "value")
-
-
 # Reference SQL (DuckDB, over the raw tables registered under their names).
 
 

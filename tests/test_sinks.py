@@ -46,14 +46,16 @@ def _replay(folder):
 
 
 def test_csv_and_quarantine(spark, scratch_dir):
+    from kelvin.functions.text import java_double_text
     folder = data_dir("odd")
     out, quarantine = os.path.join(scratch_dir, "csv"), os.path.join(scratch_dir, "q")
     runs.run_file_readings_to_csv(spark, folder, out, quarantine)
     lines = Counter(r.value for r in spark.read.text(out).collect())
-    want = Counter(f"{r.id},{r.ts},{r.temperature!r}" if r.temperature < 1e7 else None
-                   for r in landed.file_readings_to_csv(spark, folder).collect())
-    assert sum(lines.values()) == sum(want.values())
-    assert all(k in lines for k in want if k is not None and "e" not in k)
+    valid = landed.file_readings_to_csv(spark, folder)
+    want = Counter(r.v for r in valid.select(
+        F.concat_ws(",", "id", F.col("ts").cast("string"), java_double_text("temperature")).alias("v")).collect())
+    assert lines == want
+    assert any(line.endswith(".0") for line in lines)
     total = spark.read.parquet(f"{folder}/sensor_files.parquet").count()
     assert spark.read.parquet(quarantine).count() + sum(lines.values()) == total
 
@@ -100,11 +102,11 @@ def test_jdbc_merge_on_embedded_derby(spark, scratch_dir):
     (before.write.option("createTableColumnTypes", "id VARCHAR(20), temp DOUBLE")
      .jdbc(url, "TEMP_LATEST", properties=props))
     report = runs.run_readings_latest_merge_into_db(spark, folder, url, "TEMP_LATEST", props)
-    want = readings_merge = landed.readings_latest_merge_into_db(spark, folder)
+    want = landed.readings_latest_merge_into_db(spark, folder)
     assert Counter(tuple(r) for r in report.collect()) == Counter(tuple(r) for r in want.collect())
     table = spark.read.jdbc(url, "TEMP_LATEST", properties=props)
     assert Counter(tuple(r) for r in table.collect()) == Counter(
-        tuple(r) for r in readings_merge.select("id", "temp").collect())
+        tuple(r) for r in want.select("id", "temp").collect())
     runs.run_readings_latest_merge_into_db(spark, folder, url, "TEMP_LATEST", props)
     again = spark.read.jdbc(url, "TEMP_LATEST", properties=props)
     assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in table.collect())

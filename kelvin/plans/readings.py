@@ -444,8 +444,8 @@ def key_by(spark: SparkSession, folder: str) -> DataFrame:
 def append_stream(spark: SparkSession, folder: str) -> DataFrame:
     """An insert-only result (high readings projected) as an append-only typed stream.
 
-    The batch form returns the rows the stream appends; the streaming form is
-    ``kelvin.streaming.jobs.append_stream``.
+    The batch form returns the rows the stream appends; the streaming forms
+    are ``kelvin.streaming.jobs.append_stream`` and ``run_append_stream``.
     """
     d = tables.readings(spark, folder, "seq", "id", "ts", "temperature")
     return d.where(F.col("temperature") > 30).select("seq", "id", "ts", "temperature")

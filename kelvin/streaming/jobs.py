@@ -18,7 +18,8 @@ from kelvin.plans.landed import record_text
 from kelvin.session import checkpoint_root, ensure_conf
 from kelvin.sources import parsing
 from kelvin.streaming.processors import (FollowupProcessor, JumpAlertProcessor, KeyedProfileProcessor,
-                                         RisingAlertProcessor, RunningCountProcessor, SilenceProcessor)
+                                         RisingAlertProcessor, RollingProcessor, RunningCountProcessor,
+                                         SilenceProcessor)
 
 JUMP_SCHEMA = "id string, seq long, previous double, current double"
 RUNNING_SCHEMA = "line_id long, pos int, word string, count long"
@@ -161,6 +162,47 @@ def topic_ingest_stream(records: DataFrame, retry_horizon: str = "1 hour") -> Da
     return parsing.parse_lines(deduped, keep=("partition", "offset"), keep_value=True)
 
 
+def rolling_stream(readings: DataFrame, kind: str) -> DataFrame:
+    """Running aggregate per sensor in arrival order (``RollingProcessor`` kinds), one row per reading.
+
+    ``changelog`` counts every reading, null ids included; the other kinds
+    skip readings without an id or a temperature.
+    """
+    if kind == "changelog":
+        rows = readings.select("id", "seq", F.lit(0).cast("long").alias("ts"), F.lit(0.0).alias("temperature"))
+    else:
+        rows = (readings.where(F.col("id").isNotNull() & F.col("temperature").isNotNull())
+                .select("id", "seq", "ts", "temperature"))
+    return rows.groupBy("id").transformWithStateInPandas(
+        RollingProcessor(kind), RollingProcessor.SCHEMAS[kind], "Append", "None")
+
+
+def append_stream(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
+    """An insert-only result (readings above ``threshold``) as an append-only stream of typed rows."""
+    return readings.where(F.col("temperature") > F.lit(threshold)).select("seq", "id", "ts", "temperature")
+
+
+def run_append_stream(readings: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Append the insert-only result to parquet files; the file sink commits each batch once."""
+    return (append_stream(readings).writeStream.outputMode("append").format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def run_count_upserts(counts: DataFrame, client_factory, checkpoint: str, index: str = "sensor_count") -> StreamingQuery:
+    """Keep running counts ``(id, cnt)`` upserted as documents keyed by id.
+
+    The aggregate runs in update mode; each micro-batch upserts the changed
+    counts, and replaying a batch rewrites the same documents.
+    """
+    from kelvin.sinks import search
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        search.write_documents(search.documents(batch, F.col("id"), ["id", "cnt"]), index, client_factory)
+
+    return (counts.writeStream.outputMode("update").foreachBatch(upsert)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def group_count_stream(readings: DataFrame) -> DataFrame:
     """Continuously updated count per sensor (write with output mode ``update``)."""
     return readings.groupBy("id").agg(F.count(F.lit(1)).alias("count"))

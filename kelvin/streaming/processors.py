@@ -251,3 +251,70 @@ class SilenceProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class RollingProcessor(StatefulProcessor):
+    """Per-key running aggregate in arrival order, one output row per input row.
+
+    ``kind`` is ``sum``, ``min``, ``max``, ``min_by``, ``max_by``, ``reduce`` or
+    ``changelog``.  State is one small record per key: the first time, the
+    running value and the extreme reading where relevant.  Sums are kept in
+    thousandths of a degree, so they are exact like the batch form.
+    """
+
+    SCHEMAS = {
+        "sum": "seq long, id string, first_ts long, sum_temp double",
+        "min": "seq long, id string, first_ts long, min_temp double",
+        "max": "seq long, id string, first_ts long, max_temp double",
+        "min_by": "seq long, id string, min_seq long, min_ts long, min_temp double",
+        "max_by": "seq long, id string, max_seq long, max_ts long, max_temp double",
+        "reduce": "seq long, id string, ts long, min_temp double",
+        "changelog": "seq long, id string, is_add boolean, cnt long, step int",
+    }
+
+    def __init__(self, kind: str):
+        if kind not in self.SCHEMAS:
+            raise ValueError(f"unknown running aggregate {kind!r}")
+        self.kind = kind
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "acc", "first_ts long, n long, total_milli long, best double, best_seq long, best_ts long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _gather(rows, ["seq"])
+        if batch.empty:
+            return
+        if self.state.exists():
+            first_ts, n, total, best, best_seq, best_ts = self.state.get()
+        else:
+            first_ts, n, total, best, best_seq, best_ts = None, 0, 0, None, None, None
+        out = []
+        k = key[0]
+        for seq, ts, v in zip(batch["seq"].tolist(), batch["ts"].tolist(), batch["temperature"].tolist()):
+            if first_ts is None:
+                first_ts = ts
+            n += 1
+            total += int(round(v * 1000))
+            lower = best is None or v < best
+            higher = best is None or v > best
+            if (self.kind in ("min", "min_by", "reduce") and lower) or (self.kind in ("max", "max_by") and higher):
+                best, best_seq, best_ts = v, seq, ts
+            if self.kind == "sum":
+                out.append((seq, k, first_ts, total / 1000.0))
+            elif self.kind in ("min", "max"):
+                out.append((seq, k, first_ts, best))
+            elif self.kind in ("min_by", "max_by"):
+                out.append((seq, k, best_seq, best_ts, best))
+            elif self.kind == "reduce":
+                out.append((seq, k, ts, best))
+            else:
+                if n > 1:
+                    out.append((seq, k, False, n - 1, 0))
+                out.append((seq, k, True, n, 1 if n > 1 else 0))
+        self.state.update((first_ts, n, total, best, best_seq, best_ts))
+        cols = [c.split(" ")[0] for c in self.SCHEMAS[self.kind].split(", ")]
+        yield pd.DataFrame(out, columns=cols)
+
+    def close(self) -> None:
+        pass

@@ -234,3 +234,60 @@ def test_topic_ingest_stream(spark, scratch_dir):
     from kelvin.plans import landed
     want = landed.topic_ingest_dedupe(spark, data_dir("sf0.001"))
     assert got.where("valid").count() == want.count()
+
+
+def test_rolling_streams_match_batch(spark, staged_readings, scratch_dir):
+    from kelvin.operators import rolling
+
+    source = os.path.join(scratch_dir, "source")
+    _release(staged_readings, source)
+    stream = jobs.dedupe_stream(jobs.parquet_stream(spark, source, READING_SCHEMA, max_files_per_trigger=1))
+    d = complete_arrivals(spark, data_dir("sf0.001"), "seq", "id", "ts", "temperature")
+    batch_ops = {"sum": rolling.rolling_sum, "min": rolling.rolling_min, "max": rolling.rolling_max,
+                 "min_by": rolling.rolling_min_by, "max_by": rolling.rolling_max_by,
+                 "reduce": rolling.rolling_reduce}
+    for kind, op in batch_ops.items():
+        _memory_run(jobs.rolling_stream(stream, kind), f"rolling_{kind}")
+        got = Counter(tuple(r) for r in spark.table(f"rolling_{kind}").collect())
+        assert got == Counter(tuple(r) for r in op(d).collect()), kind
+    _memory_run(jobs.rolling_stream(stream, "changelog"), "rolling_changelog")
+    got = Counter(tuple(r) for r in spark.table("rolling_changelog").collect())
+    want = rolling.retract_changelog(reading_jobs.arrivals(spark, data_dir("sf0.001"), "seq", "id"))
+    assert got == Counter(tuple(r) for r in want.collect())
+
+
+def test_append_and_upsert_streams(spark, staged_readings, scratch_dir):
+    import json
+
+    source = os.path.join(scratch_dir, "source")
+    _release(staged_readings, source)
+    stream = jobs.parquet_stream(spark, source, READING_SCHEMA, max_files_per_trigger=1)
+    out = os.path.join(scratch_dir, "appended")
+    _drain(jobs.run_append_stream(stream, out, os.path.join(scratch_dir, "ck1")))
+    want = reading_jobs.append_stream(spark, data_dir("sf0.001"))
+    assert Counter(tuple(r) for r in spark.read.parquet(out).collect()) == Counter(tuple(r) for r in want.collect())
+
+    docs = os.path.join(scratch_dir, "docs")
+
+    class Client:
+        def __init__(self):
+            os.makedirs(docs, exist_ok=True)
+            self.fh = open(os.path.join(docs, f"{os.getpid()}-{id(self)}.jsonl"), "a", encoding="utf-8")
+
+        def bulk_index(self, index, batch):
+            for doc_id, body in batch:
+                self.fh.write(json.dumps([doc_id, body]) + "\n")
+
+        def close(self):
+            self.fh.close()
+
+    counts = jobs.dedupe_stream(stream).groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
+    _drain(jobs.run_count_upserts(counts.where(F.col("id").isNotNull()), Client, os.path.join(scratch_dir, "ck2")))
+    final = {}
+    for path in sorted(os.listdir(docs), key=lambda p: os.path.getmtime(os.path.join(docs, p))):
+        with open(os.path.join(docs, path), encoding="utf-8") as fh:
+            for line in fh:
+                doc_id, body = json.loads(line)
+                final[doc_id] = max(final.get(doc_id, 0), json.loads(body)["cnt"])
+    want = {r.id: r["count"] for r in reading_jobs.group_count(spark, data_dir("sf0.001")).collect() if r.id}
+    assert final == want

@@ -255,7 +255,7 @@ def window_proc_tumbling(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_all(spark: SparkSession, folder: str) -> DataFrame:
     """Across all sensors: count and minimum per 10 s window."""
-    d = arrivals(spark, folder, "seq", "id", "ts", "temperature").where(F.col("temperature").isNotNull())
+    d = arrivals(spark, folder, "seq", "ts", "temperature").where(F.col("temperature").isNotNull())
     return windows.all_keys(d, size=10)
 
 

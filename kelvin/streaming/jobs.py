@@ -17,6 +17,7 @@ from kelvin.operators.text import non_empty_tokens
 from kelvin.plans.landed import record_text
 from kelvin.session import checkpoint_root, ensure_conf
 from kelvin.sources import parsing
+from kelvin.sources.files import numbered_lines
 from kelvin.streaming.processors import (FollowupProcessor, JumpAlertProcessor, KeyedProfileProcessor,
                                          RisingAlertProcessor, RollingProcessor, RunningCountProcessor,
                                          SilenceProcessor)
@@ -55,11 +56,8 @@ def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger
     checkpoint's file log guarantees every file is taken exactly once.
     """
     ensure_conf(spark)
-    files = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
-             .text(landing, wholetext=True).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("_text")))
-    lines = F.split(F.regexp_replace("_text", "\n$", ""), "\n", -1)
-    return files.select("file", F.posexplode(lines).alias("_pos", "value")).select(
-        "file", (F.col("_pos") + 1).cast("long").alias("line_no"), "value")
+    whole = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(landing, wholetext=True)
+    return numbered_lines(whole)
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:

@@ -30,10 +30,13 @@ LATE = "late"
 
 
 def classify(df: DataFrame, size: int = 10, delay: int = 3, lateness: int = 15, order: str = "seq",
-             time: str = "ts", width: int | None = None) -> DataFrame:
-    """Add ``wm`` (watermark before the row), ``wm_after`` (after it), ``window_end`` and ``kind``."""
+             time: str = "ts", width: int | None = None, dedupe: bool = False) -> DataFrame:
+    """Add ``wm`` (watermark before the row), ``wm_after`` (after it), ``window_end`` and ``kind``.
+
+    ``dedupe=True`` removes repeated rows inside the watermark's partitioning.
+    """
     marked = with_watermark_column(df, order=order, time=time, delay=delay, out="wm",
-                                   width=width, inclusive_out="wm_after")
+                                   width=width, inclusive_out="wm_after", dedupe=dedupe)
     e = window_end(time, size)
     wm = F.col("wm")
     kind = (F.when(wm.isNull() | (wm < e), F.lit(ON_TIME))
@@ -101,7 +104,7 @@ def on_time_results(classified: DataFrame, size: int, key: str = "id", order: st
 
 def window_job(df: DataFrame, size: int = 10, delay: int = 3, lateness: int = 15, key: str = "id",
                order: str = "seq", time: str = "ts", value: str = "temperature",
-               width: int | None = None) -> tuple[DataFrame, DataFrame]:
+               width: int | None = None, dedupe: bool = False) -> tuple[DataFrame, DataFrame]:
     """The late-data window job: (results, late output).
 
     The classified rows feed three branches, so they are materialised once
@@ -109,7 +112,7 @@ def window_job(df: DataFrame, size: int = 10, delay: int = 3, lateness: int = 15
     watermark never closes it, i.e. it is flushed at the end) and one
     ``correction`` row per merged late reading.
     """
-    classified = materialize(classify(df, size, delay, lateness, order, time, width))
+    classified = materialize(classify(df, size, delay, lateness, order, time, width, dedupe))
     fixed = corrections(classified, key, order, time, value, width or 0)
     on_time = on_time_results(classified, size, key, order, time, value)
     cols = [key, "window_end", "at_seq", "kind", "n", "min_temp", "last_ts"]

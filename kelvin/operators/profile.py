@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 
 
 def keyed_profile(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                  last_n: int = 3, width: int = 0) -> DataFrame:
-    """``key, last_temp, last_three, min_temp, n`` per key (``last_three`` oldest first)."""
-    bucket = F.floor(F.col(order) / F.lit(width)) if width else F.lit(0)
-    d = df.select(key, order, value).withColumn("_b", bucket)
+                  last_n: int = 3, width: int = 0, dedupe: bool = False) -> DataFrame:
+    """``key, last_temp, last_three, min_temp, n`` per key (``last_three`` oldest first).
+
+    The rows are shuffled once by (key, arrival range); with ``dedupe=True``
+    repeated rows are removed inside that partitioning.
+    """
+    bucket = F.floor(F.col(order) / F.lit(width)) if width else F.lit(0).cast("bigint")
+    d = df.select(key, order, value).withColumn("_b", bucket).repartition(key, "_b")
+    if dedupe:
+        d = d.distinct()
     rank = F.row_number().over(Window.partitionBy(key, "_b").orderBy(F.desc(order)))
     d = d.withColumn("_cand", F.when(rank <= F.lit(last_n), F.struct(F.col(order).alias("s"), F.col(value).alias("v"))))
     agg = d.groupBy(key).agg(

@@ -19,20 +19,26 @@ from kelvin.operators.scan import bucket_width
 
 def with_watermark_column(df: DataFrame, order: str = "seq", time: str = "ts", delay: int = 3,
                           out: str = "wm", width: int | None = None,
-                          inclusive_out: str | None = None) -> DataFrame:
+                          inclusive_out: str | None = None, dedupe: bool = False) -> DataFrame:
     """Add ``out``: max(``time``) over rows with a smaller ``order``, minus ``delay``.
 
-    Null for the first row.  ``order`` must be unique.  ``inclusive_out``
-    optionally adds the watermark after the row itself was seen.
+    Null for the first row.  ``order`` must be unique once copies are removed;
+    ``dedupe=True`` removes repeated rows (equal in every column) inside the
+    watermark's own partitioning, so no separate shuffle is needed for it.
+    ``inclusive_out`` optionally adds the watermark after the row itself.
     """
     if width is None:
         width = bucket_width(df, order)
     if not width:
+        d = df.repartition(1).distinct() if dedupe else df
         w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        res = df.withColumn(out, F.max(time).over(w) - F.lit(delay))
+        res = d.withColumn(out, F.max(time).over(w) - F.lit(delay))
     else:
-        d = df.withColumn("_b", F.floor(F.col(order) / F.lit(width)))
-        per_bucket = d.groupBy("_b").agg(F.max(time).alias("_bmax"))
+        bucket = F.floor(F.col(order) / F.lit(width))
+        per_bucket = df.groupBy(bucket.alias("_b")).agg(F.max(time).alias("_bmax"))
+        d = df.withColumn("_b", bucket)
+        if dedupe:
+            d = d.repartition("_b").distinct()
         earlier = per_bucket.select(
             "_b",
             F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_cmax"),

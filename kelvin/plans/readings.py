@@ -62,8 +62,8 @@ def approx_temperature_quantiles_daily(spark: SparkSession, folder: str) -> Data
 
 def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per event-time hour, readings on time, merged as corrections, or late."""
-    d = complete_arrivals(spark, folder, "id", "ts", "temperature")
-    c = lateness.classify(d, size=10, delay=3, lateness=15, width=seq_width(spark, folder))
+    d = complete_readings(spark, folder, "seq", "id", "ts", "temperature")
+    c = lateness.classify(d, size=10, delay=3, lateness=15, width=seq_width(spark, folder), dedupe=True)
     k = F.col("kind")
     return (c.groupBy((F.floor(F.col("ts") / 3600) * 3600).alias("hour"))
             .agg(F.count(F.when(k == lateness.ON_TIME, 1)).alias("on_time"),
@@ -168,30 +168,32 @@ def sql_over_rows_moving(spark: SparkSession, folder: str, width: int | None = N
 
 def window_min_late_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """10 s windows, 3 s watermark delay, 15 s lateness: on-time results and corrections."""
-    d = complete_arrivals(spark, folder, "seq", "id", "ts", "temperature")
-    results, _late = lateness.window_job(d, size=10, delay=3, lateness=15, width=seq_width(spark, folder))
+    d = complete_readings(spark, folder, "seq", "id", "ts", "temperature")
+    results, _late = lateness.window_job(d, size=10, delay=3, lateness=15, width=seq_width(spark, folder),
+                                         dedupe=True)
     return results
 
 
 def window_min_late_data_15s(spark: SparkSession, folder: str) -> DataFrame:
     """15 s windows, 3 s watermark delay, one minute of lateness."""
-    d = complete_arrivals(spark, folder, "seq", "id", "ts", "temperature")
-    results, _late = lateness.window_job(d, size=15, delay=3, lateness=60, width=seq_width(spark, folder))
+    d = complete_readings(spark, folder, "seq", "id", "ts", "temperature")
+    results, _late = lateness.window_job(d, size=15, delay=3, lateness=60, width=seq_width(spark, folder),
+                                         dedupe=True)
     return results
 
 
 def window_late_output(spark: SparkSession, folder: str) -> DataFrame:
     """Readings too late even for the allowed lateness, unchanged."""
-    d = complete_arrivals(spark, folder, "seq", "id", "ts", "temperature")
-    c = lateness.classify(d, size=10, delay=3, lateness=15, width=seq_width(spark, folder))
+    d = complete_readings(spark, folder, "seq", "id", "ts", "temperature")
+    c = lateness.classify(d, size=10, delay=3, lateness=15, width=seq_width(spark, folder), dedupe=True)
     return lateness.late_rows(c).select("seq", "id", "ts", "temperature")
 
 
 def window_allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """A corrected window result for each reading merged within the allowed lateness."""
-    d = complete_arrivals(spark, folder, "seq", "id", "ts", "temperature")
+    d = complete_readings(spark, folder, "seq", "id", "ts", "temperature")
     width = seq_width(spark, folder)
-    c = lateness.classify(d, size=10, delay=3, lateness=15, width=width)
+    c = lateness.classify(d, size=10, delay=3, lateness=15, width=width, dedupe=True)
     if width:
         c = materialize(c)
     return lateness.corrections(c, width=width)
@@ -199,14 +201,16 @@ def window_allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermark_bounded(spark: SparkSession, folder: str) -> DataFrame:
     """The watermark in force at each arrival: largest earlier event time minus 3 s."""
-    d = arrivals(spark, folder, "seq", "ts")
-    return with_watermark_column(d, delay=3, width=seq_width(spark, folder)).select("seq", "ts", "wm")
+    ensure_conf(spark)
+    d = tables.readings(spark, folder, "seq", "ts")
+    return with_watermark_column(d, delay=3, width=seq_width(spark, folder), dedupe=True).select("seq", "ts", "wm")
 
 
 def watermark_ascending(spark: SparkSession, folder: str) -> DataFrame:
     """Watermark for input assumed in event-time order (no delay), flagging rows behind it."""
-    d = arrivals(spark, folder, "seq", "ts")
-    marked = with_watermark_column(d, delay=0, width=seq_width(spark, folder))
+    ensure_conf(spark)
+    d = tables.readings(spark, folder, "seq", "ts")
+    marked = with_watermark_column(d, delay=0, width=seq_width(spark, folder), dedupe=True)
     return marked.select("seq", "ts", "wm", F.coalesce(F.col("ts") < F.col("wm"), F.lit(False)).alias("behind"))
 
 
@@ -352,8 +356,8 @@ def high_low_side_output_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: last temperature, last three temperatures, minimum and count."""
-    d = complete_arrivals(spark, folder, "seq", "id", "temperature")
-    return profile.keyed_profile(d, last_n=3, width=seq_width(spark, folder))
+    d = complete_readings(spark, folder, "seq", "id", "temperature")
+    return profile.keyed_profile(d, last_n=3, width=seq_width(spark, folder), dedupe=True)
 
 
 def event_time_followup(spark: SparkSession, folder: str) -> DataFrame:

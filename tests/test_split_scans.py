@@ -85,3 +85,16 @@ def test_moving_window_sql_split(spark):
     whole = _rows(readings.sql_over_rows_moving(spark, folder, width=0))
     for width in (3600, 600, 37):
         assert _rows(readings.sql_over_rows_moving(spark, folder, width=width)) == whole, width
+
+
+def test_watermark_dedupe_inside_partitioning(spark):
+    from kelvin.plans.common import complete_readings
+    raw = tables.readings(spark, data_dir("odd"), "seq", "ts")
+    clean = arrivals(spark, data_dir("odd"), "seq", "ts")
+    want = _rows(with_watermark_column(clean, width=0))
+    assert _rows(with_watermark_column(raw, width=0, dedupe=True)) == want
+    assert _rows(with_watermark_column(raw, width=1999, dedupe=True)) == want
+    rows = complete_readings(spark, data_dir("odd"), "seq", "id", "ts", "temperature")
+    a, la = lateness.window_job(rows, width=2111, dedupe=True)
+    b, lb = lateness.window_job(complete_arrivals(spark, data_dir("odd"), "seq", "id", "ts", "temperature"), width=0)
+    assert _rows(a) == _rows(b) and _rows(la) == _rows(lb)

@@ -71,6 +71,25 @@ def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
                  F.count(F.when(k == lateness.LATE, 1)).alias("late")))
 
 
+def late_share_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, how its readings fared under the 10 s window rules (3 s delay, 15 s lateness).
+
+    Counts of on-time readings, corrections and late readings, and the share
+    that was not on time: a sensor with a lagging clock stands out with a high
+    share.  Repeated deliveries count once; rows without an id or a
+    temperature are left out, as in the window jobs.
+    """
+    d = complete_readings(spark, folder, "seq", "id", "ts", "temperature")
+    c = lateness.classify(d, size=10, delay=3, lateness=15, width=seq_width(spark, folder), dedupe=True)
+    k = F.col("kind")
+    counts = c.groupBy("id").agg(
+        F.count(F.when(k == lateness.ON_TIME, 1)).alias("on_time"),
+        F.count(F.when(k == lateness.CORRECTION, 1)).alias("corrections"),
+        F.count(F.when(k == lateness.LATE, 1)).alias("late"))
+    total = F.col("on_time") + F.col("corrections") + F.col("late")
+    return counts.withColumn("not_on_time_share", (F.col("corrections") + F.col("late")) / total)
+
+
 def silent_sensor_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Each time a sensor went silent for more than 60 s of event time."""
     ensure_conf(spark)
@@ -496,6 +515,14 @@ SELECT {_bucket('ts', 3600)} AS hour,
 FROM ({_classified(10, 3, 15)}) GROUP BY 1
 """
 
+LATE_SHARE_BY_SENSOR_SQL = f"""
+SELECT id, on_time, corrections, late, (corrections + late) / (on_time + corrections + late) AS not_on_time_share
+FROM (SELECT id, count(*) FILTER (WHERE kind = 'on_time') AS on_time,
+             count(*) FILTER (WHERE kind = 'correction') AS corrections,
+             count(*) FILTER (WHERE kind = 'late') AS late
+      FROM ({_classified(10, 3, 15)}) GROUP BY id)
+"""
+
 SILENT_SENSOR_SQL = """
 SELECT id, ts AS silent_from, nxt AS resumed_at
 FROM (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS nxt

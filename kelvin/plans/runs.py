@@ -17,25 +17,27 @@ from kelvin.sinks import files, keyvalue, relational, search, topics
 from kelvin.sources import parsing, tables
 
 
-def run_ingest_readings(spark: SparkSession, folder: str, out: str, quarantine: str, strict: bool = False) -> None:
+def run_ingest_readings(spark: SparkSession, folder: str, out: str, quarantine: str, strict: bool = False,
+                        mode: str = "errorifexists") -> None:
     """Parse every landed line; valid readings to ``out``, rejected lines to ``quarantine``.
 
     In strict mode the run fails on the first rejected line instead.
     """
     parsed = landed.ingest_readings(spark, folder)
     if strict:
-        parsing.strict(parsed).where("valid").drop("valid", "reason").write.mode("overwrite").parquet(out)
+        parsing.strict(parsed).where("valid").drop("valid", "reason").write.mode(mode).parquet(out)
         return
     lines = tables.file_lines(spark, folder, "file", "line_no", "value")
-    parsing.valid_readings(lines, keep=("file", "line_no")).write.mode("overwrite").parquet(out)
-    files.write_quarantine(parsing.rejected_lines(lines, keep=("file", "line_no")), quarantine)
+    parsing.valid_readings(lines, keep=("file", "line_no")).write.mode(mode).parquet(out)
+    files.write_quarantine(parsing.rejected_lines(lines, keep=("file", "line_no")), quarantine, mode)
 
 
-def run_file_readings_to_csv(spark: SparkSession, folder: str, out: str, quarantine: str) -> None:
+def run_file_readings_to_csv(spark: SparkSession, folder: str, out: str, quarantine: str,
+                             mode: str = "errorifexists") -> None:
     """Valid readings as headerless CSV ``id,ts,temperature``; rejected lines quarantined."""
-    files.write_readings_csv(landed.file_readings_to_csv(spark, folder), out)
+    files.write_readings_csv(landed.file_readings_to_csv(spark, folder), out, mode)
     lines = tables.file_lines(spark, folder, "file", "line_no", "value")
-    files.write_quarantine(parsing.rejected_lines(lines, keep=("file", "line_no")), quarantine)
+    files.write_quarantine(parsing.rejected_lines(lines, keep=("file", "line_no")), quarantine, mode)
 
 
 def run_csv_table_select_to_csv(spark: SparkSession, folder: str, out: str) -> None:
@@ -76,16 +78,17 @@ def run_readings_latest_merge_into_db(spark: SparkSession, folder: str, url: str
     return relational.merge_into_table(spark, latest, url, table, properties)
 
 
-def run_high_low_side_output(spark: SparkSession, folder: str, main_out: str, side_out: str) -> None:
+def run_high_low_side_output(spark: SparkSession, folder: str, main_out: str, side_out: str,
+                             mode: str = "errorifexists") -> None:
     """High readings (full rows) to the main output, low ones as (id, ts, temperature) to a side output.
 
     The routed rows are computed once (persisted) and written twice.
     """
     routed = readings.high_low_side_output_job(spark, folder).persist(StorageLevel.DISK_ONLY)
     try:
-        routed.where(F.col("route") == "high").drop("route").write.mode("overwrite").parquet(main_out)
+        routed.where(F.col("route") == "high").drop("route").write.mode(mode).parquet(main_out)
         (routed.where(F.col("route") == "low").select("id", "ts", "temperature")
-         .write.mode("overwrite").parquet(side_out))
+         .write.mode(mode).parquet(side_out))
     finally:
         routed.unpersist()
 

@@ -1,4 +1,8 @@
-"""File sinks: headerless CSV lines, record text, quarantine tables."""
+"""File sinks: headerless CSV lines, record text, quarantine tables.
+
+Writers create new folders by default (``errorifexists``) and never replace
+existing output unless the caller asks for another save mode.
+"""
 
 from __future__ import annotations
 
@@ -17,12 +21,12 @@ def csv_line(*cols: Column | str) -> Column:
     return F.concat_ws(",", *parts)
 
 
-def write_lines(df: DataFrame, value: Column, out: str, mode: str = "overwrite") -> None:
-    """Write one text line per row (``value``) into part files under ``out``."""
+def write_lines(df: DataFrame, value: Column, out: str, mode: str = "errorifexists") -> None:
+    """Write one text line per row (``value``) into part files under ``out`` (a new folder by default)."""
     df.select(value.alias("value")).write.mode(mode).text(out)
 
 
-def write_readings_csv(readings: DataFrame, out: str, mode: str = "overwrite") -> None:
+def write_readings_csv(readings: DataFrame, out: str, mode: str = "errorifexists") -> None:
     """Readings as headerless CSV ``id,ts,temperature``; ``32`` is written ``32.0``."""
     line = csv_line(F.col("id"), F.col("ts").cast("string"), java_double_text("temperature"))
     write_lines(readings, line, out, mode)
@@ -36,6 +40,6 @@ def insert_into_csv_table(result: DataFrame, out: str, columns: list[str], mode:
     write_lines(bound, csv_line(*fields), out, mode)
 
 
-def write_quarantine(rejected: DataFrame, out: str, mode: str = "overwrite") -> None:
+def write_quarantine(rejected: DataFrame, out: str, mode: str = "errorifexists") -> None:
     """Rejected lines with their position, text and reason, as a parquet table."""
     rejected.write.mode(mode).parquet(out)

@@ -223,31 +223,38 @@ def run_text_sink(spark: SparkSession, landing: str, out: str, checkpoint: str |
             .trigger(availableNow=True).start())
 
 
-def run_incremental_ingest(spark: SparkSession, landing: str, readings_out: str, quarantine_out: str,
-                           checkpoint: str | None = None, max_files_per_trigger: int = 100) -> StreamingQuery:
-    """Ingest newly landed files into a readings table and a quarantine table.
-
-    Both tables are written from one ``foreachBatch``; each micro-batch goes
-    to a folder named after its id and replaces it, so a replayed batch
-    overwrites what it wrote before instead of adding rows.
+def run_incremental_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str | None = None,
+                           max_files_per_trigger: int = 100) -> StreamingQuery:
+    """Ingest newly landed files into a readings table and a quarantine, exactly once.
+
+    One parquet file sink, partitioned by ``outcome``: ``outcome=reading``
+    holds (file, line_no, id, ts, temperature) and ``outcome=rejected`` holds
+    (file, line_no, value, reason).  The sink's log commits each micro-batch
+    once, so a restart neither loses nor repeats lines and nothing written
+    before is ever replaced.
     """
     lines = landed_lines_stream(spark, landing, max_files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsing.parse_lines(batch, keep=("file", "line_no", "value")).persist()
-        try:
-            (parsed.where("valid").select("file", "line_no", "id", "ts", "temperature")
-             .write.mode("overwrite").parquet(f"{readings_out}/batch={batch_id}"))
-            (parsed.where("NOT valid").select("file", "line_no", "value", "reason")
-             .write.mode("overwrite").parquet(f"{quarantine_out}/batch={batch_id}"))
-        finally:
-            parsed.unpersist()
-
-    return (lines.writeStream.foreachBatch(write)
+    parsed = parsing.parse_lines(lines, keep=("file", "line_no"), keep_value=True)
+    rows = parsed.select(
+        "file", "line_no", "id", "ts", "temperature",
+        F.when(F.col("valid"), F.lit(None).cast("string")).otherwise(F.col("value")).alias("value"), "reason",
+        F.when(F.col("valid"), F.lit("reading")).otherwise(F.lit("rejected")).alias("outcome"))
+    return (rows.writeStream.format("parquet").partitionBy("outcome").option("path", out)
             .option("checkpointLocation", checkpoint_for(spark, "incremental_ingest", checkpoint))
             .trigger(availableNow=True).start())
 
 
+def ingested_readings(spark: SparkSession, out: str) -> DataFrame:
+    """The readings table written by ``run_incremental_ingest``."""
+    return (spark.read.parquet(out).where(F.col("outcome") == "reading")
+            .select("file", "line_no", "id", "ts", "temperature"))
+
+
+def ingested_rejections(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantine written by ``run_incremental_ingest``."""
+    return spark.read.parquet(out).where(F.col("outcome") == "rejected").select("file", "line_no", "value", "reason")
+
+
 def run_resumable_jump_alerts(spark: SparkSession, source: str, out: str, checkpoint: str | None = None,
                               max_files_per_trigger: int = 1, schema=None) -> StreamingQuery:
     """Jump alerts over reading files arriving in ``source``, resumable after any stop.

@@ -13,9 +13,11 @@ silently, so this job applies the per-arrival rules of
 4. the aggregates of windows that can still fire or take corrections are
    kept in an open-windows state table.
 
-Every output and state table is written under the micro-batch id and
-replaces what that id wrote before, so a replayed batch gives the same
-files.  Batch ``n`` reads the state of batch ``n - 1``.
+Every output and state table is written under the micro-batch id.  The
+outputs are deterministic, so a replayed batch keeps what an earlier attempt
+already committed and writes only what is missing; nothing is ever deleted.
+A half-written folder (no ``_SUCCESS`` marker) stops the job for a person
+to inspect.  Batch ``n`` reads the state of batch ``n - 1``.
 """
 
 from __future__ import annotations
@@ -34,6 +36,37 @@ STATE_SCHEMA = ("id string, window_end long, n long, min_temp double, n_on long,
 RESULT_COLUMNS = ["id", "window_end", "at_seq", "kind", "n", "min_temp", "last_ts"]
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a completed write (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def _started(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path).limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder, keeping an earlier committed write of the same batch.
+
+    Raises when the folder exists without a completion marker, rather than
+    deleting anything.
+    """
+    spark = df.sparkSession
+    if _committed(spark, path):
+        return
+    if _started(spark, path):
+        raise RuntimeError(f"{path} holds an unfinished write; inspect it before replaying this batch")
+    df.write.mode("errorifexists").parquet(path)
+
+
 def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema else spark.read
@@ -79,8 +112,8 @@ class LateDataWindows:
             classified.unpersist()
 
     def _write_batch(self, spark, classified, windows, seed, batch_id):
-        (classified.where(F.col("kind") == LATE).select("seq", "id", "ts", "temperature")
-         .write.mode("overwrite").parquet(f"{self.late}/batch={batch_id}"))
+        write_once(classified.where(F.col("kind") == LATE).select("seq", "id", "ts", "temperature"),
+                   f"{self.late}/batch={batch_id}")
 
         accepted = classified.where(F.col("kind") != LATE)
         before = windows.select("id", "window_end", F.col("n").alias("_n0"), F.col("min_temp").alias("_m0"),
@@ -115,8 +148,8 @@ class LateDataWindows:
         on_time = (unfired.join(fired_at, "window_end")
                    .select("id", "window_end", "at_seq", F.lit(ON_TIME).alias("kind"), F.col("n_on").alias("n"),
                            F.col("min_on").alias("min_temp"), "last_ts"))
-        (on_time.select(*RESULT_COLUMNS).unionByName(corrections.select(*RESULT_COLUMNS))
-         .write.mode("overwrite").parquet(f"{self.results}/batch={batch_id}"))
+        write_once(on_time.select(*RESULT_COLUMNS).unionByName(corrections.select(*RESULT_COLUMNS)),
+                   f"{self.results}/batch={batch_id}")
 
         batch_max = classified.agg(F.max("ts").alias("m")).first()["m"]
         new_seed = max(x for x in (seed, batch_max) if x is not None) if (seed or batch_max) is not None else None
@@ -126,9 +159,8 @@ class LateDataWindows:
             (F.col("fired") | F.coalesce("_now", F.lit(False))).alias("fired"))
         if final_wm is not None:
             state = state.where(~(F.col("fired") & (F.col("window_end") + F.lit(self.lateness) <= F.lit(final_wm))))
-        state.write.mode("overwrite").parquet(f"{self.state}/windows/batch={batch_id}")
-        spark.createDataFrame([(new_seed,)], "max_ts long").write.mode("overwrite").parquet(
-            f"{self.state}/max_ts/batch={batch_id}")
+        write_once(state, f"{self.state}/windows/batch={batch_id}")
+        write_once(spark.createDataFrame([(new_seed,)], "max_ts long"), f"{self.state}/max_ts/batch={batch_id}")
 
     def flush(self, spark: SparkSession, last_batch_id: int) -> DataFrame:
         """At the end of a bounded input: on-time results of windows that never fired (``at_seq`` null)."""

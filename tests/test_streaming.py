@@ -162,16 +162,17 @@ def test_incremental_ingest_and_text_sink(spark, scratch_dir):
     files = sorted(_land_files(spark, data_dir("sf0.001"), staged))
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
-    out, quarantine, ckpt = (os.path.join(scratch_dir, n) for n in ("readings", "quarantine", "ckpt"))
+    out, ckpt = (os.path.join(scratch_dir, n) for n in ("ingested", "ckpt"))
     half = len(files) // 2
     for i, f in enumerate(files[:half]):
         os.link(f, os.path.join(landing, os.path.basename(f)))
-    _drain(jobs.run_incremental_ingest(spark, landing, out, quarantine, ckpt, max_files_per_trigger=2))
+    _drain(jobs.run_incremental_ingest(spark, landing, out, ckpt, max_files_per_trigger=2))
     for f in files[half:]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
-    _drain(jobs.run_incremental_ingest(spark, landing, out, quarantine, ckpt, max_files_per_trigger=2))
-    got = spark.read.parquet(out).select(F.element_at(F.split("file", "/"), -1).alias("f"), "line_no", "id", "ts",
-                                         "temperature")
+    _drain(jobs.run_incremental_ingest(spark, landing, out, ckpt, max_files_per_trigger=2))
+    _drain(jobs.run_incremental_ingest(spark, landing, out, ckpt, max_files_per_trigger=2))
+    got = jobs.ingested_readings(spark, out).select(
+        F.element_at(F.split("file", "/"), -1).alias("f"), "line_no", "id", "ts", "temperature")
     want = (reading_jobs.tables.file_lines(spark, data_dir("sf0.001")).select("file").distinct().count())
     assert got.select("f").distinct().count() == want
     from kelvin.plans import landed
@@ -179,7 +180,7 @@ def test_incremental_ingest_and_text_sink(spark, scratch_dir):
         F.regexp_replace("file", "/", "_").alias("f"), "line_no", "id", "ts", "temperature")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in batch.collect())
     total = tables.file_lines(spark, data_dir("sf0.001")).count()
-    assert spark.read.parquet(out).count() + spark.read.parquet(quarantine).count() == total
+    assert jobs.ingested_readings(spark, out).count() + jobs.ingested_rejections(spark, out).count() == total
 
     text_out = os.path.join(scratch_dir, "text")
     _drain(jobs.run_text_sink(spark, landing, text_out, os.path.join(scratch_dir, "ckpt_text")))
@@ -291,3 +292,17 @@ def test_append_and_upsert_streams(spark, staged_readings, scratch_dir):
                 final[doc_id] = max(final.get(doc_id, 0), json.loads(body)["cnt"])
     want = {r.id: r["count"] for r in reading_jobs.group_count(spark, data_dir("sf0.001")).collect() if r.id}
     assert final == want
+
+
+def test_write_once_keeps_committed_and_refuses_partial(spark, scratch_dir):
+    from kelvin.streaming.lateness import write_once
+    target = os.path.join(scratch_dir, "once")
+    write_once(spark.range(3), target)
+    write_once(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
+    partial = os.path.join(scratch_dir, "partial")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-0.txt"), "w") as fh:
+        fh.write("x\n")
+    with pytest.raises(RuntimeError):
+        write_once(spark.range(1), partial)

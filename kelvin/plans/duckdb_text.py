@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the reference SQL of the jobs.
+"""Shared DuckDB SQL fragments for the check SQL of the jobs.
 
-The reference SQL restates each job's rules in plain SQL for DuckDB over the
+The check SQL restates each job's rules in plain SQL for DuckDB over the
 raw tables, as an independent check of the Spark plans.
 """
 

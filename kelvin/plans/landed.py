@@ -172,7 +172,7 @@ def merge_latest(current: DataFrame, latest: DataFrame) -> DataFrame:
     return merged.select("id", F.coalesce("new_temp", "temp").alias("temp"), change.alias("change"))
 
 
-# Reference SQL (DuckDB, over the raw tables registered under their names).
+# Check SQL (DuckDB, over the raw tables registered under their names).
 
 
 _FILE_LINES = parsed_lines("sensor_files", "file, line_no")

@@ -474,7 +474,7 @@ def append_stream(spark: SparkSession, folder: str) -> DataFrame:
     return d.where(F.col("temperature") > 30).select("seq", "id", "ts", "temperature")
 
 
-# Reference SQL (DuckDB, over the raw tables registered under their names).
+# Check SQL (DuckDB, over the raw tables registered under their names).
 # Each constant restates one job's rules in plain SQL; tests compare.
 
 _ARR = "SELECT DISTINCT seq, id, ts, temperature, arrival_ts FROM sensor_readings"

@@ -134,7 +134,7 @@ def udf_window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("id", "window_start", "window_end", "n", "avg_temp", "max_temp")
 
 
-# Reference SQL (DuckDB, over the raw tables registered under their names).
+# Check SQL (DuckDB, over the raw tables registered under their names).
 
 
 _COMPLETE = ("SELECT * FROM (SELECT DISTINCT seq, id, ts, temperature FROM sensor_readings) "

@@ -37,7 +37,7 @@ def approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
     return text.top_words(_lines(spark, folder), k=20)
 
 
-# Reference SQL (DuckDB, over the raw tables registered under their names).
+# Check SQL (DuckDB, over the raw tables registered under their names).
 
 
 WORD_COUNTS_SQL = f"""

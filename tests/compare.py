@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with DuckDB reference SQL over the same tables."""
+"""Multiset comparison of a Spark result with DuckDB DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def diff(spark_df, folder: str, sql: str) -> tuple[int, int, list, list]:
-    """Return (spark rows, reference rows, only-in-spark sample, only-in-reference sample)."""
+    """Return (spark rows, DuckDB rows, only-in-spark sample, only-in-DuckDB sample)."""
     cols, got = spark_rows(spark_df)
     want = normalise(duckdb_frame(folder, sql), cols)
     from collections import Counter

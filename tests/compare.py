@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with DuckDB DuckDB SQL over the same tables."""
+"""Multiset comparison of a Spark result with DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -201,6 +201,34 @@ def run_count_upserts(counts: DataFrame, client_factory, checkpoint: str, index:
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def event_windows_stream(readings: DataFrame, size_s: int = 10, slide_s: int | None = None,
+                         delay: str = "3 seconds") -> DataFrame:
+    """Per-sensor event-time windows on a stream: count, minimum and last-arrived time.
+
+    Windows are emitted once (append mode) when the watermark, ``delay``
+    behind the largest event time seen, passes their end; rows behind the
+    watermark are dropped by Spark (the late-data job keeps them instead).
+    """
+    rows = (readings.where(F.col("id").isNotNull() & F.col("temperature").isNotNull())
+            .withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay))
+    slide = f"{slide_s} seconds" if slide_s else None
+    win = F.window("event_time", f"{size_s} seconds", slide) if slide else F.window("event_time", f"{size_s} seconds")
+    return (rows.groupBy("id", win.alias("w"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("temperature").alias("min_temp"),
+                 F.max_by("ts", "seq").alias("last_ts"))
+            .select("id", F.unix_seconds(F.col("w.end")).alias("window_end"), "n", "min_temp", "last_ts"))
+
+
+def session_stream(readings: DataFrame, gap_s: int = 10, delay: str = "3 seconds") -> DataFrame:
+    """Per-sensor event-time sessions on a stream, emitted when the watermark passes their end."""
+    rows = (readings.where(F.col("id").isNotNull() & F.col("temperature").isNotNull())
+            .withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay))
+    return (rows.groupBy("id", F.session_window("event_time", f"{gap_s} seconds").alias("s"))
+            .agg(F.min("ts").alias("session_start"), (F.max("ts") + F.lit(gap_s)).alias("session_end"),
+                 F.count(F.lit(1)).alias("n"), F.min("temperature").alias("min_temp"))
+            .select("id", "session_start", "session_end", "n", "min_temp"))
+
+
 def group_count_stream(readings: DataFrame) -> DataFrame:
     """Continuously updated count per sensor (write with output mode ``update``)."""
     return readings.groupBy("id").agg(F.count(F.lit(1)).alias("count"))

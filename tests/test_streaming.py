@@ -306,3 +306,27 @@ def test_write_once_keeps_committed_and_refuses_partial(spark, scratch_dir):
         fh.write("x\n")
     with pytest.raises(RuntimeError):
         write_once(spark.range(1), partial)
+
+
+def test_event_windows_stream_emits_final_windows(spark, scratch_dir):
+    from kelvin.operators import windows
+
+    # Made-up in-order readings, so no row is behind the watermark.
+    rows = [("a", t, float(t % 7)) for t in range(200, 260, 3)] + [("b", t, float(t % 5)) for t in range(201, 260, 4)]
+    rows.sort(key=lambda r: r[1])
+    from tests.fixtures import readings_frame
+    df = readings_frame(spark, rows)
+    src = os.path.join(scratch_dir, "ordered")
+    files = _stage(spark, df, "seq", 3, scratch_dir)
+    _release(files, src)
+    stream = jobs.parquet_stream(spark, src, READING_SCHEMA, max_files_per_trigger=1)
+    _memory_run(jobs.event_windows_stream(stream, 10, delay="0 seconds"), "tumbling_out")
+    got = Counter(tuple(r) for r in spark.table("tumbling_out").collect())
+    want = Counter(tuple(r) for r in windows.tumbling(df, size=10).select(
+        "id", "window_end", "n", "min_temp", "last_ts").collect())
+    assert got and got <= want
+    _memory_run(jobs.event_windows_stream(stream, 10, 5, delay="0 seconds"), "sliding_out")
+    got = Counter(tuple(r) for r in spark.table("sliding_out").collect())
+    want = Counter(tuple(r) for r in windows.sliding(df, size=10, slide=5).select(
+        "id", "window_end", "n", "min_temp", "last_ts").collect())
+    assert got and got <= want

@@ -24,8 +24,7 @@ from kelvin.operators.scan import Agg, bucket_width, keyed_scan
 
 
 def jump_alerts(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                threshold: float = 10.0, width: int = 0,
-    dedupe: bool = False) -> DataFrame:
+                threshold: float = 10.0, width: int = 0, dedupe: bool = False) -> DataFrame:
     """Rows whose value differs from the key's previous value by more than ``threshold``."""
     scanned = keyed_scan(df, [key], [order], {"previous": Agg("prev", F.col(value))}, width, dedupe)
     return (scanned.where(F.col("previous").isNotNull()

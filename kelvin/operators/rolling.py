@@ -22,8 +22,7 @@ def exact_sum_input(value: str) -> Column:
 
 
 def rolling_sum(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                time: str = "ts", width: int = 0,
-    dedupe: bool = False) -> DataFrame:
+                time: str = "ts", width: int = 0, dedupe: bool = False) -> DataFrame:
     """Running sum; the time field comes from the key's first row."""
     out = keyed_scan(df, [key], [order], {
         "first_ts": Agg("first", F.col(time)),
@@ -33,8 +32,7 @@ def rolling_sum(df: DataFrame, key: str = "id", order: str = "seq", value: str =
 
 
 def rolling_min(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                time: str = "ts", width: int = 0,
-    dedupe: bool = False) -> DataFrame:
+                time: str = "ts", width: int = 0, dedupe: bool = False) -> DataFrame:
     """Running minimum; the time field comes from the key's first row."""
     out = keyed_scan(df, [key], [order], {
         "first_ts": Agg("first", F.col(time)), "min_temp": Agg("min", F.col(value))}, width, dedupe)
@@ -42,8 +40,7 @@ def rolling_min(df: DataFrame, key: str = "id", order: str = "seq", value: str =
 
 
 def rolling_max(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                time: str = "ts", width: int = 0,
-    dedupe: bool = False) -> DataFrame:
+                time: str = "ts", width: int = 0, dedupe: bool = False) -> DataFrame:
     """Running maximum; the time field comes from the key's first row."""
     out = keyed_scan(df, [key], [order], {
         "first_ts": Agg("first", F.col(time)), "max_temp": Agg("max", F.col(value))}, width, dedupe)
@@ -51,8 +48,7 @@ def rolling_max(df: DataFrame, key: str = "id", order: str = "seq", value: str =
 
 
 def rolling_min_by(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                   time: str = "ts", width: int = 0,
-    dedupe: bool = False) -> DataFrame:
+                   time: str = "ts", width: int = 0, dedupe: bool = False) -> DataFrame:
     """The whole row with the lowest value so far; the earlier row wins ties."""
     best = F.struct(F.col(value).alias("v"), F.col(order).alias("s"), F.col(time).alias("t"))
     out = keyed_scan(df, [key], [order], {"_m": Agg("min", best)}, width, dedupe)
@@ -61,8 +57,7 @@ def rolling_min_by(df: DataFrame, key: str = "id", order: str = "seq", value: st
 
 
 def rolling_max_by(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                   time: str = "ts", width: int = 0,
-    dedupe: bool = False) -> DataFrame:
+                   time: str = "ts", width: int = 0, dedupe: bool = False) -> DataFrame:
     """The whole row with the highest value so far; the earlier row wins ties."""
     best = F.struct(F.col(value).alias("v"), (-F.col(order)).alias("neg_s"),
                     F.col(order).alias("s"), F.col(time).alias("t"))
@@ -72,15 +67,14 @@ def rolling_max_by(df: DataFrame, key: str = "id", order: str = "seq", value: st
 
 
 def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                   time: str = "ts", width: int = 0,
-    dedupe: bool = False) -> DataFrame:
+                   time: str = "ts", width: int = 0, dedupe: bool = False) -> DataFrame:
     """Fold to (current row's time, lowest value so far)."""
     out = keyed_scan(df, [key], [order], {"min_temp": Agg("min", F.col(value))}, width, dedupe)
     return out.select(order, key, time, "min_temp")
 
 
 def retract_changelog(df: DataFrame, key: str = "id", order: str = "seq", width: int = 0,
-    dedupe: bool = False) -> DataFrame:
+                      dedupe: bool = False) -> DataFrame:
     """A running count per key as a retract changelog.
 
     A key's first row adds ``(true, 1)``; every later row withdraws the old
@@ -89,8 +83,9 @@ def retract_changelog(df: DataFrame, key: str = "id", order: str = "seq", width:
     """
     counted = keyed_scan(df, [key], [order], {"_c": Agg("count", F.lit(1))}, width, dedupe)
     c = F.col("_c")
-    changes = F.when(c == F.lit(1), F.array(F.struct(F.lit(True).alias("is_add"), c.alias("cnt"), F.lit(0).alias("step")))) \
-        .otherwise(F.array(
-            F.struct(F.lit(False).alias("is_add"), (c - 1).alias("cnt"), F.lit(0).alias("step")),
-            F.struct(F.lit(True).alias("is_add"), c.alias("cnt"), F.lit(1).alias("step"))))
+    def change(is_add: bool, cnt, step: int):
+        return F.struct(F.lit(is_add).alias("is_add"), cnt.alias("cnt"), F.lit(step).alias("step"))
+
+    changes = (F.when(c == F.lit(1), F.array(change(True, c, 0)))
+               .otherwise(F.array(change(False, c - 1, 0), change(True, c, 1))))
     return counted.select(order, key, F.inline(changes))

@@ -119,8 +119,7 @@ def sessions(df: DataFrame, key: str = "id", time: str = "ts", value: str = "tem
 
 
 def count_tumbling(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                   size: int = 2, width: int = 0,
-    dedupe: bool = False) -> DataFrame:
+                   size: int = 2, width: int = 0, dedupe: bool = False) -> DataFrame:
     """Each full group of ``size`` consecutive rows per key; a partial last group gives nothing."""
     numbered = keyed_scan(df, [key], [order], {"_rn": Agg("count", F.lit(1))}, width, dedupe)
     return (numbered.groupBy(key, F.floor((F.col("_rn") - 1) / F.lit(size)).alias("group_no"))
@@ -130,8 +129,7 @@ def count_tumbling(df: DataFrame, key: str = "id", order: str = "seq", value: st
 
 
 def count_sliding(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
-                  size: int = 4, slide: int = 2, width: int = 0,
-    dedupe: bool = False) -> DataFrame:
+                  size: int = 4, slide: int = 2, width: int = 0, dedupe: bool = False) -> DataFrame:
     """Every ``slide`` rows per key, aggregate the last ``size`` rows (fewer at the start).
 
     A row numbered r belongs to the windows ending at the multiples of

@@ -615,7 +615,8 @@ def _proc_windows(slide_s: int, size_s: int) -> str:
         f"(CAST(floor(epoch_us(arrival_ts) / {slide_s}e6) AS BIGINT) - {k}) * {slide_s * 1_000_000}"
         for k in range(size_s // slide_s))
     return f"""
-SELECT id, to_timestamp(start_us / 1e6) AS window_start, to_timestamp((start_us + {size_s * 1_000_000}) / 1e6) AS window_end,
+SELECT id, to_timestamp(start_us / 1e6) AS window_start,
+       to_timestamp((start_us + {size_s * 1_000_000}) / 1e6) AS window_end,
        count(*) AS n, min(temperature) AS min_temp
 FROM (SELECT *, unnest([{starts}]) AS start_us FROM ({_COMPLETE}))
 GROUP BY id, start_us
@@ -652,15 +653,22 @@ SELECT seq, id, first_value(ts) OVER w AS first_ts,
        CAST(sum(CAST(temperature AS DECIMAL(28,3))) OVER w AS DOUBLE) AS sum_temp
 FROM ({_COMPLETE}) WINDOW w AS {_RUN}
 """
-ROLLING_MIN_SQL = f"SELECT seq, id, first_value(ts) OVER w AS first_ts, min(temperature) OVER w AS min_temp FROM ({_COMPLETE}) WINDOW w AS {_RUN}"
-ROLLING_MAX_SQL = f"SELECT seq, id, first_value(ts) OVER w AS first_ts, max(temperature) OVER w AS max_temp FROM ({_COMPLETE}) WINDOW w AS {_RUN}"
+ROLLING_MIN_SQL = f"""
+SELECT seq, id, first_value(ts) OVER w AS first_ts, min(temperature) OVER w AS min_temp
+FROM ({_COMPLETE}) WINDOW w AS {_RUN}
+"""
+ROLLING_MAX_SQL = f"""
+SELECT seq, id, first_value(ts) OVER w AS first_ts, max(temperature) OVER w AS max_temp
+FROM ({_COMPLETE}) WINDOW w AS {_RUN}
+"""
 ROLLING_MIN_BY_SQL = f"""
 SELECT seq, id, m.s AS min_seq, m.t AS min_ts, m.v AS min_temp
 FROM (SELECT seq, id, min({{'v': temperature, 's': seq, 't': ts}}) OVER w AS m FROM ({_COMPLETE}) WINDOW w AS {_RUN})
 """
 ROLLING_MAX_BY_SQL = f"""
 SELECT seq, id, m.s AS max_seq, m.t AS max_ts, m.v AS max_temp
-FROM (SELECT seq, id, max({{'v': temperature, 'ns': -seq, 's': seq, 't': ts}}) OVER w AS m FROM ({_COMPLETE}) WINDOW w AS {_RUN})
+FROM (SELECT seq, id, max({{'v': temperature, 'ns': -seq, 's': seq, 't': ts}}) OVER w AS m
+      FROM ({_COMPLETE}) WINDOW w AS {_RUN})
 """
 ROLLING_REDUCE_SQL = f"SELECT seq, id, ts, min(temperature) OVER w AS min_temp FROM ({_COMPLETE}) WINDOW w AS {_RUN}"
 

@@ -155,7 +155,9 @@ FROM (SELECT seq, id, unnest(t) AS word, generate_subscripts(t, 1) - 1 AS pos
 
 RICH_MAP_LABEL_SQL = "SELECT seq, id || ' temperature' AS label FROM sensor_readings"
 
-KEYED_REDUCE_SQL = f"SELECT id, arg_max(ts, seq) AS last_ts, min(temperature) AS min_temp FROM ({_COMPLETE}) GROUP BY id"
+KEYED_REDUCE_SQL = f"""
+SELECT id, arg_max(ts, seq) AS last_ts, min(temperature) AS min_temp FROM ({_COMPLETE}) GROUP BY id
+"""
 
 WINDOW_STATS_SQL = f"""
 SELECT id, w AS window_start, w + 10 AS window_end, count(*) AS n,

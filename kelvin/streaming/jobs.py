@@ -186,7 +186,8 @@ def run_append_stream(readings: DataFrame, out: str, checkpoint: str) -> Streami
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def run_count_upserts(counts: DataFrame, client_factory, checkpoint: str, index: str = "sensor_count") -> StreamingQuery:
+def run_count_upserts(counts: DataFrame, client_factory, checkpoint: str,
+                      index: str = "sensor_count") -> StreamingQuery:
     """Keep running counts ``(id, cnt)`` upserted as documents keyed by id.
 
     The aggregate runs in update mode; each micro-batch upserts the changed

@@ -135,9 +135,8 @@ def keyed_reduce(df: DataFrame, key: str, order: str, reduce_fn: Callable[[dict,
         cur = None
         out: list[dict] = []
         for batch in batches:
-            for row in batch.to_dict("records"):
-                part = (row[key], row["_b"])
-                values = {c: row[c] for c in cols}
+            parts = zip(batch[key].tolist(), batch["_b"].tolist())
+            for part, values in zip(parts, batch[cols].to_dict("records")):
                 if part != cur:
                     if acc is not None:
                         out.append({**acc, "_b": cur[1]})

@@ -30,7 +30,8 @@ def with_watermark_column(df: DataFrame, order: str = "seq", time: str = "ts", d
     if width is None:
         width = bucket_width(df, order)
     if not width:
-        d = df.repartition(1).distinct() if dedupe else df
+        # One range means a small input: remove copies in parallel first.
+        d = df.distinct() if dedupe else df
         w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         res = d.withColumn(out, F.max(time).over(w) - F.lit(delay))
     else:

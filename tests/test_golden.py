@@ -132,3 +132,13 @@ def test_batch_word_count(spark):
                                    ("spark spark hadoop",)], "value string")
     got = {r.word: r["count"] for r in text.word_count(lines).collect()}
     assert got == {"hello": 3, "spark": 3, "hadoop": 2, "scala": 1}
+
+
+def test_running_word_count(spark):
+    lines = spark.createDataFrame([(1, "hello word hello flink"), (2, "hello spark hello hello"),
+                                   (3, "word word hello")], "line_id long, value string")
+    got = sorted((r.line_id, r.pos, r.word, r["count"]) for r in text.running_word_count(lines).collect())
+    assert len(got) == 11
+    assert [c for _, _, w, c in got if w == "hello"] == [1, 2, 3, 4, 5, 6]
+    assert [c for _, _, w, c in got if w == "word"] == [1, 2, 3]
+    assert {(w, c) for _, _, w, c in got if w in ("flink", "spark")} == {("flink", 1), ("spark", 1)}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kelvin.functions.text import java_double_text
 from kelvin.operators import transforms
+from kelvin.operators.upsert import merge_latest
 from kelvin.session import ensure_conf
 from kelvin.sources import parsing, tables
 from kelvin.plans.duckdb_text import jvm_double_text, parsed_lines
@@ -164,14 +165,6 @@ def readings_latest_merge_into_db(spark: SparkSession, folder: str) -> DataFrame
     return merge_latest(tables.temp_latest(spark, folder), latest)
 
 
-def merge_latest(current: DataFrame, latest: DataFrame) -> DataFrame:
-    """Upsert ``latest(id, new_temp)`` into ``current(id, temp)``: id, temp, change."""
-    merged = current.withColumn("_old", F.lit(True)).join(latest, "id", "full_outer")
-    change = (F.when(F.col("new_temp").isNull(), F.lit("unchanged"))
-              .when(F.col("_old").isNull(), F.lit("inserted")).otherwise(F.lit("updated")))
-    return merged.select("id", F.coalesce("new_temp", "temp").alias("temp"), change.alias("change"))
-
-
 # Check SQL (DuckDB, over the raw tables registered under their names).
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kelvin.plans.landed import merge_latest
+from kelvin.operators.upsert import merge_latest
+from kelvin.session import reliable_checkpoint
 
 
 def read_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
@@ -28,7 +29,7 @@ def merge_into_table(spark: SparkSession, latest: DataFrame, url: str, table: st
     """
     props = properties or {}
     current = read_table(spark, url, table, props).select("id", "temp")
-    merged = merge_latest(current, latest).checkpoint(eager=True)
+    merged = reliable_checkpoint(merge_latest(current, latest))
     (merged.select("id", "temp").write.mode("overwrite").option("truncate", "true")
      .jdbc(url, table, properties=props))
     return merged

@@ -330,3 +330,21 @@ def test_event_windows_stream_emits_final_windows(spark, scratch_dir):
     want = Counter(tuple(r) for r in windows.sliding(df, size=10, slide=5).select(
         "id", "window_end", "n", "min_temp", "last_ts").collect())
     assert got and got <= want
+
+
+def test_session_stream_matches_batch_sessions(spark, scratch_dir):
+    from kelvin.operators import windows
+    from tests.fixtures import readings_frame
+
+    # Made-up readings: two sensors with gaps well over 10 s, then a far-later
+    # reading that moves the watermark past every earlier session.
+    rows = [("a", 200, 5.0), ("b", 201, 7.0), ("a", 203, 4.0), ("a", 206, 6.0), ("b", 209, 2.0),
+            ("a", 230, 3.0), ("a", 233, 8.0), ("b", 240, 1.0), ("z", 400, 0.0)]
+    df = readings_frame(spark, rows)
+    src = os.path.join(scratch_dir, "sessions")
+    _release(_stage(spark, df, "seq", 3, scratch_dir), src)
+    stream = jobs.parquet_stream(spark, src, READING_SCHEMA, max_files_per_trigger=1)
+    _memory_run(jobs.session_stream(stream, 10, delay="0 seconds"), "session_out")
+    got = {tuple(r) for r in spark.table("session_out").where("id <> 'z'").collect()}
+    want = {tuple(r) for r in windows.sessions(df, gap=10, width=0).where("id <> 'z'").collect()}
+    assert got == want and len(want) == 4

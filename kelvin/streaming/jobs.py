@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kelvin.functions.text import java_double_text
 from kelvin.operators.text import non_empty_tokens
 from kelvin.plans.landed import record_text
 from kelvin.session import checkpoint_root, ensure_conf
@@ -230,6 +231,45 @@ def session_stream(readings: DataFrame, gap_s: int = 10, delay: str = "3 seconds
             .select("id", "session_start", "session_end", "n", "min_temp"))
 
 
+def record_text_stream(records: DataFrame) -> DataFrame:
+    """Topic records as ``SensorReading(id,ts,temperature)`` text, with invalid records kept apart.
+
+    Output: partition, offset, valid, value (the record text for valid
+    records, the original value otherwise) and reason.  Publishing takes the
+    valid rows; the rest go to a report.
+    """
+    parsed = parsing.parse_lines(records, keep=("partition", "offset"), keep_value=True)
+    return parsed.select("partition", "offset", "valid",
+                         F.when(F.col("valid"), record_text()).otherwise(F.col("value")).alias("value"), "reason")
+
+
+def sensor_csv_stream(records: DataFrame, sensor: str = "sensor_1") -> DataFrame:
+    """Topic values read as a three-field CSV table; one sensor's ``id,temp`` as CSV messages."""
+    table = parsing.valid_readings(records, keep=("partition", "offset"), exact_fields=True)
+    kept = table.where(F.col("id") == F.lit(sensor))
+    return kept.select("partition", "offset", "id", F.col("temperature").alias("temp"),
+                       F.concat(F.col("id"), F.lit(","), java_double_text("temperature")).alias("value"))
+
+
+def run_topic_to_topic(spark: SparkSession, servers: str, in_topic: str, out_topic: str, report: str,
+                       checkpoint: str | None = None, starting: str = "earliest"):
+    """Read sensor messages, publish their record text to ``out_topic`` and report invalid records.
+
+    Two queries share the parsed stream: one publishes valid records, one
+    appends invalid ones to the ``report`` folder.  Each keeps its offsets in
+    its own checkpoint, so a restart resumes after the last committed
+    micro-batch.  Needs the Kafka connector on the classpath.
+    """
+    from kelvin.sinks import topics
+
+    parsed = record_text_stream(topic_stream(spark, servers, in_topic, starting))
+    root = checkpoint_for(spark, f"topic_to_topic_{out_topic}", checkpoint)
+    published = topics.publish_stream(parsed.where("valid").select("value"), servers, out_topic, f"{root}/publish")
+    reported = (parsed.where("NOT valid").writeStream.format("parquet").option("path", report)
+                .option("checkpointLocation", f"{root}/report").start())
+    return published, reported
+
+
 def group_count_stream(readings: DataFrame) -> DataFrame:
     """Continuously updated count per sensor (write with output mode ``update``)."""
     return readings.groupBy("id").agg(F.count(F.lit(1)).alias("count"))

@@ -348,3 +348,22 @@ def test_session_stream_matches_batch_sessions(spark, scratch_dir):
     got = {tuple(r) for r in spark.table("session_out").where("id <> 'z'").collect()}
     want = {tuple(r) for r in windows.sessions(df, gap=10, width=0).where("id <> 'z'").collect()}
     assert got == want and len(want) == 4
+
+
+def test_topic_streams_match_batch(spark, scratch_dir):
+    from kelvin.plans import landed
+
+    topic = tables.topic_records(spark, data_dir("odd"))
+    src = os.path.join(scratch_dir, "topic")
+    _release(_stage(spark, topic, "offset", 3, scratch_dir), src)
+    stream = jobs.parquet_stream(spark, src, topic.schema, max_files_per_trigger=1)
+    _memory_run(jobs.record_text_stream(stream), "record_out")
+    out = spark.table("record_out")
+    got = Counter(tuple(r) for r in out.where("valid").select("partition", "offset", "value").collect())
+    want = Counter(tuple(r) for r in landed.topic_readings_to_record_topic(spark, data_dir("odd")).collect())
+    assert got == want
+    assert out.where("NOT valid").count() + sum(got.values()) == topic.count()
+    _memory_run(jobs.sensor_csv_stream(stream), "csv_out")
+    got = Counter(tuple(r) for r in spark.table("csv_out").collect())
+    want = Counter(tuple(r) for r in landed.topic_csv_filter_to_csv_topic(spark, data_dir("odd")).collect())
+    assert got == want

@@ -90,6 +90,23 @@ def late_share_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("not_on_time_share", (F.col("corrections") + F.col("late")) / total)
 
 
+def hourly_late_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and event-time hour, readings on time, corrected or late, and the share not on time.
+
+    The hourly view of ``late_share_by_sensor``: a sensor whose clock drifts
+    shows a share that grows hour by hour.
+    """
+    d = complete_readings(spark, folder, "seq", "id", "ts", "temperature")
+    c = lateness.classify(d, size=10, delay=3, lateness=15, width=seq_width(spark, folder), dedupe=True)
+    k = F.col("kind")
+    counts = c.groupBy("id", (F.floor(F.col("ts") / 3600) * 3600).alias("hour")).agg(
+        F.count(F.when(k == lateness.ON_TIME, 1)).alias("on_time"),
+        F.count(F.when(k == lateness.CORRECTION, 1)).alias("corrections"),
+        F.count(F.when(k == lateness.LATE, 1)).alias("late"))
+    total = F.col("on_time") + F.col("corrections") + F.col("late")
+    return counts.withColumn("not_on_time_share", (F.col("corrections") + F.col("late")) / total)
+
+
 def silent_sensor_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Each time a sensor went silent for more than 60 s of event time."""
     ensure_conf(spark)
@@ -523,6 +540,14 @@ FROM (SELECT id, count(*) FILTER (WHERE kind = 'on_time') AS on_time,
       FROM ({_classified(10, 3, 15)}) GROUP BY id)
 """
 
+HOURLY_LATE_SHARE_SQL = f"""
+SELECT id, hour, on_time, corrections, late, (corrections + late) / (on_time + corrections + late) AS not_on_time_share
+FROM (SELECT id, {_bucket('ts', 3600)} AS hour, count(*) FILTER (WHERE kind = 'on_time') AS on_time,
+             count(*) FILTER (WHERE kind = 'correction') AS corrections,
+             count(*) FILTER (WHERE kind = 'late') AS late
+      FROM ({_classified(10, 3, 15)}) GROUP BY 1, 2)
+"""
+
 SILENT_SENSOR_SQL = """
 SELECT id, ts AS silent_from, nxt AS resumed_at
 FROM (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS nxt

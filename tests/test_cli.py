@@ -19,3 +19,8 @@ def test_run_writes_parquet(spark, scratch_dir):
     out = os.path.join(scratch_dir, "wt")
     assert main(["run", "window_tumbling", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_every_job_says_what_it_does():
+    missing = [name for name, fn in jobs().items() if not (fn.__doc__ or "").strip()]
+    assert not missing

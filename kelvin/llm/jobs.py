@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.llm.decontamination import find_benchmark_passages
+from kelvin.llm.near_duplicates import near_duplicates
 from kelvin.llm.packing import pack_documents
 from kelvin.llm import quality, toxicity
 from kelvin.llm.secret_scan import KINDS, find_secrets, span_text
@@ -108,3 +109,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(examples), ["doc_id"])
     return _judged(scored, _remainder("document.doc_id", 5) == 0)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to, and which one of it is kept."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    return near_duplicates(docs, ["doc_id"]).select("document.doc_id", "class_id", "kept")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.llm.decontamination import find_benchmark_passages
+from kelvin.llm.embeddings import link_embeddings
 from kelvin.llm.near_duplicates import near_duplicates
 from kelvin.llm.packing import pack_documents
 from kelvin.llm import quality, toxicity
@@ -115,3 +116,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to, and which one of it is kept."""
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     return near_duplicates(docs, ["doc_id"]).select("document.doc_id", "class_id", "kept")
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of near-duplicate vectors within each label."""
+    return link_embeddings(read_table(spark, folder, "embeddings", "vec_id", "embedding", "label"))

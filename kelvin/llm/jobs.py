@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kelvin.llm.decontamination import find_benchmark_passages
 from kelvin.llm.embeddings import link_embeddings
+from kelvin.llm.hosts import Rule, judge_pages
 from kelvin.llm.near_duplicates import near_duplicates
 from kelvin.llm.packing import pack_documents
 from kelvin.llm import quality, toxicity
@@ -121,3 +122,31 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of near-duplicate vectors within each label."""
     return link_embeddings(read_table(spark, folder, "embeddings", "vec_id", "embedding", "label"))
+
+
+#: Sites that are always taken or never.
+SITE_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+              Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
+#: Characters of a document that its page carries as title.
+TITLE_CHARACTERS = 60
+
+
+def _title_key(text: Column) -> Column:
+    """What a page's title and the document behind it have in common: its first words without marks and blanks."""
+    return F.regexp_replace(F.substring(text, 1, TITLE_CHARACTERS), r"[^\p{L}\p{N}]+", "")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict for every page, by site rules and by the reputation of its host.
+
+    The outcome of a page is the quality label of the document with its title;
+    if several labelled documents begin alike, it is their mean.
+    """
+    labels = read_table(spark, folder, "labels", "doc_id", "quality").dropna()
+    docs = read_table(spark, folder, "documents", "doc_id", "text").join(labels, "doc_id")
+    outcomes = docs.groupBy(_title_key(F.col("text")).alias("title")).agg(F.avg("quality").alias("good"))
+    title = F.regexp_extract("html", r"(?s)<title>(.*?)</title>", 1)
+    for escape, mark in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
+        title = F.replace(title, F.lit(escape), F.lit(mark))
+    pages = read_table(spark, folder, "pages", "page_id", "url", "html").select("page_id", "url", _title_key(title).alias("title"))
+    return judge_pages(pages.join(outcomes.where("title <> ''"), "title", "left"), SITE_RULES)

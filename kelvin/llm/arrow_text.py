@@ -176,3 +176,40 @@ def map_texts(docs: DataFrame, columns: list[str], added: str,
                 yield pa.RecordBatch.from_arrays([part.column(0), *found], ["document", *(f.name for f in fields)])
 
     return source.mapInArrow(run, schema)
+
+
+def expand_texts(docs: DataFrame, columns: list[str], schema: str,
+                 work: Callable[[], Callable[[np.ndarray, np.ndarray, pa.RecordBatch], tuple[np.ndarray, list]]]) -> DataFrame:
+    """Rows made from whole texts: any number for each document.
+
+    As ``map_texts``, but the function of a block returns the row number of each
+    new row's document and one array per column of ``schema``.  The result has
+    the document's ``columns`` and then those of ``schema``.
+    """
+    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"),
+                         F.col("text").cast("string").alias("text"))
+    added = T._parse_datatype_string(schema)
+    result = T.StructType([*source.schema["document"].dataType.fields, *added.fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = work()
+        for batch in batches:
+            for part, data, offsets in blocks(batch, lambda b: b.column(1)):
+                row, found = step(data, offsets, part)
+                own = [c.take(pa.array(row)) for c in part.column(0).flatten()]
+                found = [x if isinstance(x, pa.Array) else pa.array(x) for x in found]
+                yield pa.RecordBatch.from_arrays([*own, *found], result.names)
+
+    return source.mapInArrow(run, result)
+
+
+def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The bytes of data[start:end] for each pair of borders, one after the other."""
+    size = end - start
+    return data[np.repeat(start - np.cumsum(size) + size, size) + np.arange(int(size.sum()))]
+
+
+def strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A string column whose values take ``sizes`` bytes of ``data`` each."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())

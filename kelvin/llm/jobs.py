@@ -12,6 +12,7 @@ from kelvin.llm.embeddings import link_embeddings
 from kelvin.llm.hosts import Rule, judge_pages
 from kelvin.llm.near_duplicates import near_duplicates
 from kelvin.llm.packing import pack_documents
+from kelvin.llm.repeated_passages import remove_repeated_passages
 from kelvin.llm import quality, toxicity
 from kelvin.llm.secret_scan import KINDS, find_secrets, span_text
 from kelvin.sources.tables import read_table
@@ -21,15 +22,18 @@ def _digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def default_tokenizer() -> str:
+    """``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """All documents as pieces of training sequences of 1,024 ids.
 
-    ``tokenizer`` is the path of a file of byte-level BPE ranks; the default is
-    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    ``tokenizer`` is the path of a file of byte-level BPE ranks.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = read_table(spark, folder, "documents", "doc_id", "text")
-    return pack_documents(docs, tokenizer, ["doc_id"]).select(
+    return pack_documents(docs, tokenizer or default_tokenizer(), ["doc_id"]).select(
         "document.doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
@@ -150,3 +154,10 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
         title = F.replace(title, F.lit(escape), F.lit(mark))
     pages = read_table(spark, folder, "pages", "page_id", "url", "html").select("page_id", "url", _title_key(title).alias("title"))
     return judge_pages(pages.join(outcomes.where("title <> ''"), "title", "left"), SITE_RULES)
+
+
+def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that are left when passages of earlier documents are removed."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    return remove_repeated_passages(docs, ["doc_id"]).select(
+        "document.doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))

@@ -186,17 +186,19 @@ def expand_texts(docs: DataFrame, columns: list[str], schema: str,
     new row's document and one array per column of ``schema``.  The result has
     the document's ``columns`` and then those of ``schema``.
     """
-    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"),
+    names = [F.col(f"`{c}`") for c in columns]
+    source = docs.select((F.struct(*names) if names else F.struct(F.lit(None).alias("none"))).alias("document"),
                          F.col("text").cast("string").alias("text"))
     added = T._parse_datatype_string(schema)
-    result = T.StructType([*source.schema["document"].dataType.fields, *added.fields])
+    carried = source.schema["document"].dataType.fields if columns else []
+    result = T.StructType([*carried, *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = work()
         for batch in batches:
             for part, data, offsets in blocks(batch, lambda b: b.column(1)):
                 row, found = step(data, offsets, part)
-                own = [c.take(pa.array(row)) for c in part.column(0).flatten()]
+                own = [c.take(pa.array(row)) for c in part.column(0).flatten()[: len(carried)]]
                 found = [x if isinstance(x, pa.Array) else pa.array(x) for x in found]
                 yield pa.RecordBatch.from_arrays([*own, *found], result.names)
 

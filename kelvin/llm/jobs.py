@@ -13,7 +13,7 @@ from kelvin.llm.hosts import Rule, judge_pages
 from kelvin.llm.near_duplicates import near_duplicates
 from kelvin.llm.packing import pack_documents
 from kelvin.llm.repeated_passages import remove_repeated_passages
-from kelvin.llm import quality, toxicity
+from kelvin.llm import likelihood, quality, toxicity
 from kelvin.llm.secret_scan import KINDS, find_secrets, span_text
 from kelvin.sources.tables import read_table
 
@@ -161,3 +161,16 @@ def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     return remove_repeated_passages(docs, ["doc_id"]).select(
         "document.doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """How likely every document is, by word counts and by a small language model.
+
+    Both learn from nine tenths of the documents, by a hash of their id.
+    """
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    training = docs.where(_remainder("doc_id", 10) != 0)
+    sample = quality.sampled(training, F.col("doc_id"), likelihood.SAMPLE_TEXTS)
+    scored = likelihood.score_texts(docs, training, sample, tokenizer or default_tokenizer(), ["doc_id"])
+    return scored.select("document.doc_id", (_remainder("document.doc_id", 10) == 0).alias("held_out"),
+                         "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -223,7 +223,7 @@ def _with_passages(state: DataFrame, held, carried: list[str]) -> DataFrame:
                 spans = [[(x["start"], x["end"]) for x in s] for s in _field(rows, "spans")]
                 items = _field(rows, "items")
             hit, begin = np.unique(doc, return_index=True)
-            for d, a, b in zip(hit.tolist(), begin, [*begin[1:], len(doc)], strict=True):
+            for d, a, b in zip(hit.tolist(), begin, np.append(begin, len(doc))[1:], strict=True):
                 start = at[a:b] - words.first[d]
                 spans[d] = _merged(spans[d], start, start + phrases.lengths[phrase[a:b]])
                 owners = {int(o) for p in np.unique(phrase[a:b])

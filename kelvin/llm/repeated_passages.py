@@ -142,22 +142,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             run = np.stack(minimisers(hasher, words))
             doc, value, at, count = run[:, _is_set(shared.value, run[1])]
             begin, end = words.start[at], words.end[at + count + WINDOW - 2]
-            return doc, [value, _is_set(crowded.value, value), at - words.first[doc],
+            return doc, [value, _is_set(crowded.value, value), at - words.first[doc], count,
                          strings(slices(data, begin, end), end - begin)]
 
         return step
 
-    runs = cut(expand_texts(known, ["doc_id", "text_key"], "minimiser bigint, crowded boolean, start bigint, packed string", pack))
+    runs = cut(expand_texts(
+        known, ["doc_id", "text_key"], "minimiser bigint, crowded boolean, start bigint, windows bigint, packed string", pack))
     few = runs.where("not crowded")
     batches = max(1, few.count() // 1_000)
     found = (few.withColumn("batch", F.pmod(F.xxhash64("minimiser"), F.lit(batches)))
              .groupBy("batch").applyInArrow(_bucket_repeats, REPEATS))
 
-    single = runs.where("crowded").mapInArrow(_single_windows, "doc_id bigint, text_key bigint, window bigint, begin bigint")
+    # Many documents with one passage mostly send the same run.  All but the first of them lose it whole.
+    many = runs.where("crowded")
+    many = many.join(many.groupBy("packed").agg(F.min("doc_id").alias("first_doc")), "packed")
+    copies = many.where("doc_id > first_doc").select(
+        "doc_id", "text_key", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
+    single = (many.where("doc_id = first_doc").select("doc_id", "text_key", "start", "packed")
+              .mapInArrow(_single_windows, "doc_id bigint, text_key bigint, window bigint, begin bigint"))
     first = single.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    crowded_found = single.join(first, "window").where("doc_id > low").select(
+    overlapping = single.join(first, "window").where("doc_id > low").select(
         "doc_id", "text_key", "begin", (F.col("begin") + WINDOW).alias("end"))
-    return found.union(crowded_found)
+    return found.union(copies).union(overlapping)
 
 
 def remove_repeated_passages(docs: DataFrame, columns: list[str]) -> DataFrame:

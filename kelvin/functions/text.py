@@ -25,7 +25,7 @@ def jvm_split(col: Column | str, separator: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     sep = re.escape(separator)
-    stripped = F.regexp_replace(c, f"(?:{sep})+$", "")
+    stripped = F.regexp_replace(c, rf"(?:{sep})+\z", "")
     return F.when(c.isNull(), F.lit(None)).when(
         (c != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>")
     ).otherwise(F.split(stripped, sep, -1))

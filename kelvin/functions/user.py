@@ -38,8 +38,8 @@ SPLIT_PIECES_SQL = (
     "SELECT pos, word, CAST(octet_length(encode(word, 'UTF-16BE')) / 2 AS INT) AS length FROM ("
     "SELECT posexplode(CASE "
     "WHEN s = '' THEN array('') "
-    "WHEN regexp_replace(s, concat('(?:\\\\Q', sep, '\\\\E)+$'), '') = '' THEN CAST(array() AS ARRAY<STRING>) "
-    "ELSE split(regexp_replace(s, concat('(?:\\\\Q', sep, '\\\\E)+$'), ''), concat('\\\\Q', sep, '\\\\E'), -1) "
+    "WHEN regexp_replace(s, concat('(?:\\\\Q', sep, '\\\\E)+\\\\z'), '') = '' THEN CAST(array() AS ARRAY<STRING>) "
+    "ELSE split(regexp_replace(s, concat('(?:\\\\Q', sep, '\\\\E)+\\\\z'), ''), concat('\\\\Q', sep, '\\\\E'), -1) "
     "END) AS (pos, word))"
 )
 

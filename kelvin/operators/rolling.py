@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from kelvin.operators.scan import Agg, keyed_scan
 
-EXACT = "decimal(28,3)"
+EXACT = "decimal(38,12)"
 
 
 def exact_sum_input(value: str) -> Column:
-    """A temperature as an exact decimal (readings carry at most three decimals)."""
+    """A temperature as a decimal with twelve places, so that sums don't depend on their order."""
     return F.col(value).cast(EXACT)
 
 

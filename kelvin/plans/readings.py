@@ -129,7 +129,7 @@ def sql_over_view_dsl(spark: SparkSession, folder: str) -> DataFrame:
 SQL_TUMBLING_WINDOW_STATS = """
 SELECT id,
        COUNT(*) AS cnt,
-       CAST(SUM(CAST(temperature AS DECIMAL(28,3))) AS DOUBLE) / COUNT(temperature) AS avg_temp,
+       CAST(SUM(CAST(temperature AS DECIMAL(38,12))) AS DOUBLE) / COUNT(temperature) AS avg_temp,
        window.end AS window_end
 FROM readings
 WHERE id IS NOT NULL
@@ -146,7 +146,7 @@ def sql_tumbling_window_stats(spark: SparkSession, folder: str) -> DataFrame:
 SQL_OVER_ROWS_MOVING = """
 SELECT seq, id, ts,
        COUNT(*) OVER w AS cnt,
-       CAST(SUM(CAST(temperature AS DECIMAL(28,3))) OVER w AS DOUBLE) / COUNT(temperature) OVER w AS avg_temp
+       CAST(SUM(CAST(temperature AS DECIMAL(38,12))) OVER w AS DOUBLE) / COUNT(temperature) OVER w AS avg_temp
 FROM readings
 WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
@@ -181,7 +181,7 @@ framed AS (
 SELECT seq, id, ts, cnt, avg_temp FROM (
   SELECT seq, id, ts, borrowed,
          COUNT(*) OVER w AS cnt,
-         CAST(SUM(CAST(temperature AS DECIMAL(28,3))) OVER w AS DOUBLE) / COUNT(temperature) OVER w AS avg_temp
+         CAST(SUM(CAST(temperature AS DECIMAL(38,12))) OVER w AS DOUBLE) / COUNT(temperature) OVER w AS avg_temp
   FROM framed
   WINDOW w AS (PARTITION BY id, b ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 ) WHERE NOT borrowed
@@ -496,7 +496,7 @@ def append_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 _ARR = "SELECT DISTINCT seq, id, ts, temperature, arrival_ts FROM sensor_readings"
 _COMPLETE = f"SELECT * FROM ({_ARR}) WHERE id IS NOT NULL AND temperature IS NOT NULL"
-_EXACT_AVG = "CAST(sum(CAST(temperature AS DECIMAL(28,3))) AS DOUBLE) / count(temperature)"
+_EXACT_AVG = "avg(temperature)"
 
 
 def _bucket(col: str, size: int) -> str:
@@ -564,7 +564,7 @@ FROM ({_ARR}) WHERE id IS NOT NULL GROUP BY id, {_bucket('ts', 10)}
 
 ROWS_MOVING_SQL = f"""
 SELECT seq, id, ts, count(*) OVER w AS cnt,
-       CAST(sum(CAST(temperature AS DECIMAL(28,3))) OVER w AS DOUBLE) / count(temperature) OVER w AS avg_temp
+       CAST(sum(CAST(temperature AS DECIMAL(38,12))) OVER w AS DOUBLE) / count(temperature) OVER w AS avg_temp
 FROM ({_ARR})
 WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
@@ -675,7 +675,7 @@ _RUN = "(PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRE
 
 ROLLING_SUM_SQL = f"""
 SELECT seq, id, first_value(ts) OVER w AS first_ts,
-       CAST(sum(CAST(temperature AS DECIMAL(28,3))) OVER w AS DOUBLE) AS sum_temp
+       CAST(sum(CAST(temperature AS DECIMAL(38,12))) OVER w AS DOUBLE) AS sum_temp
 FROM ({_COMPLETE}) WINDOW w AS {_RUN}
 """
 ROLLING_MIN_SQL = f"""

@@ -91,25 +91,23 @@ def udf_keyed_reduce(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stats_partial(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    milli = (rows["temperature"] * 1000).round().astype("int64")
-    g = rows.assign(_milli=milli).groupby(keys, sort=False, dropna=False)
-    return g.agg(n=("temperature", "size"), total_milli=("_milli", "sum"),
+    g = rows.groupby(keys, sort=False, dropna=False)
+    return g.agg(n=("temperature", "size"), total=("temperature", "sum"),
                  top=("temperature", "max")).reset_index()
 
 
 def _stats_merge(accs: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     g = accs.groupby(keys, sort=False, dropna=False)
-    return g.agg(n=("n", "sum"), total_milli=("total_milli", "sum"), top=("top", "max")).reset_index()
+    return g.agg(n=("n", "sum"), total=("total", "sum"), top=("top", "max")).reset_index()
 
 
 def _stats_finish(accs: pd.DataFrame) -> pd.DataFrame:
-    avg = (accs["total_milli"].astype("float64") / 1000.0) / accs["n"]
-    return accs.assign(avg_temp=avg, max_temp=accs["top"]).drop(columns=["total_milli", "top"])
+    return accs.assign(avg_temp=accs["total"] / accs["n"], max_temp=accs["top"]).drop(columns=["total", "top"])
 
 
 COUNT_AVG_MAX = user.UserAggregate(
     partial=_stats_partial, merge=_stats_merge, finish=_stats_finish,
-    acc_schema="n long, total_milli long, top double",
+    acc_schema="n long, total double, top double",
 )
 """User aggregate: count, exact sum (in thousandths of a degree) and maximum; result n, avg_temp, max_temp."""
 
@@ -161,6 +159,6 @@ SELECT id, arg_max(ts, seq) AS last_ts, min(temperature) AS min_temp FROM ({_COM
 
 WINDOW_STATS_SQL = f"""
 SELECT id, w AS window_start, w + 10 AS window_end, count(*) AS n,
-       CAST(sum(CAST(temperature AS DECIMAL(28,3))) AS DOUBLE) / count(*) AS avg_temp, max(temperature) AS max_temp
+       CAST(sum(CAST(temperature AS DECIMAL(38,12))) AS DOUBLE) / count(*) AS avg_temp, max(temperature) AS max_temp
 FROM (SELECT *, CAST(floor(ts / 10.0) * 10 AS BIGINT) AS w FROM ({_COMPLETE})) GROUP BY id, w
 """

@@ -15,7 +15,7 @@ def numbered_lines(whole_files: DataFrame) -> DataFrame:
     before a newline stays in its line.
     """
     files = whole_files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("_text"))
-    lines = F.split(F.regexp_replace("_text", "\n$", ""), "\n", -1)
+    lines = F.split(F.regexp_replace("_text", r"\n\z", ""), "\n", -1)
     return files.select("file", F.posexplode(lines).alias("_pos", "value")).select(
         "file", (F.col("_pos") + 1).cast("long").alias("line_no"), "value")
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from kelvin.functions.text import jvm_split
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-EDGE_BLANKS = r"^[ \t\r]+|[ \t\r]+$"
+# \z is the very end; $ would also match before a final line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+EDGE_BLANKS = r"^[ \t\r]+|[ \t\r]+\z"
 
 
 def parse_lines(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (),

@@ -62,7 +62,7 @@ def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """Records of a message topic as ``(partition, offset, key, value)`` text.
+    """Records of a message topic as ``(partition, offset, timestamp, key, value)``, key and value as text.
 
     ``starting`` is ``"earliest"`` or ``"latest"``; once a query has a
     checkpoint it resumes from its committed offsets instead.  Needs the
@@ -71,7 +71,7 @@ def topic_stream(spark: SparkSession, servers: str, topic: str, starting: str =
     ensure_conf(spark)
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting).load())
-    return raw.select("partition", "offset", F.col("key").cast("string").alias("key"),
+    return raw.select("partition", "offset", "timestamp", F.col("key").cast("string").alias("key"),
                       F.col("value").cast("string").alias("value"))
 
 

@@ -279,7 +279,7 @@ class RollingProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState(
-            "acc", "first_ts long, n long, total_milli long, best double, best_seq long, best_ts long")
+            "acc", "first_ts long, n long, total double, best double, best_seq long, best_ts long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _gather(rows, ["seq"])
@@ -288,20 +288,20 @@ class RollingProcessor(StatefulProcessor):
         if self.state.exists():
             first_ts, n, total, best, best_seq, best_ts = self.state.get()
         else:
-            first_ts, n, total, best, best_seq, best_ts = None, 0, 0, None, None, None
+            first_ts, n, total, best, best_seq, best_ts = None, 0, 0.0, None, None, None
         out = []
         k = key[0]
         for seq, ts, v in zip(batch["seq"].tolist(), batch["ts"].tolist(), batch["temperature"].tolist()):
             if first_ts is None:
                 first_ts = ts
             n += 1
-            total += int(round(v * 1000))
+            total += v
             lower = best is None or v < best
             higher = best is None or v > best
             if (self.kind in ("min", "min_by", "reduce") and lower) or (self.kind in ("max", "max_by") and higher):
                 best, best_seq, best_ts = v, seq, ts
             if self.kind == "sum":
-                out.append((seq, k, first_ts, total / 1000.0))
+                out.append((seq, k, first_ts, total))
             elif self.kind in ("min", "max"):
                 out.append((seq, k, first_ts, best))
             elif self.kind in ("min_by", "max_by"):

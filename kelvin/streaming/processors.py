@@ -10,6 +10,7 @@ in one micro-batch is bounded by the source's rate limit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -279,7 +280,7 @@ class RollingProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState(
-            "acc", "first_ts long, n long, total double, best double, best_seq long, best_ts long")
+            "acc", "first_ts long, n long, total string, best double, best_seq long, best_ts long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _gather(rows, ["seq"])
@@ -288,20 +289,21 @@ class RollingProcessor(StatefulProcessor):
         if self.state.exists():
             first_ts, n, total, best, best_seq, best_ts = self.state.get()
         else:
-            first_ts, n, total, best, best_seq, best_ts = None, 0, 0.0, None, None, None
+            first_ts, n, total, best, best_seq, best_ts = None, 0, "0", None, None, None
+        total = Decimal(total)  # exact, so that the sum doesn't depend on how rows fell into batches
         out = []
         k = key[0]
         for seq, ts, v in zip(batch["seq"].tolist(), batch["ts"].tolist(), batch["temperature"].tolist()):
             if first_ts is None:
                 first_ts = ts
             n += 1
-            total += v
+            total += Decimal(repr(v))
             lower = best is None or v < best
             higher = best is None or v > best
             if (self.kind in ("min", "min_by", "reduce") and lower) or (self.kind in ("max", "max_by") and higher):
                 best, best_seq, best_ts = v, seq, ts
             if self.kind == "sum":
-                out.append((seq, k, first_ts, total))
+                out.append((seq, k, first_ts, float(total)))
             elif self.kind in ("min", "max"):
                 out.append((seq, k, first_ts, best))
             elif self.kind in ("min_by", "max_by"):
@@ -312,7 +314,7 @@ class RollingProcessor(StatefulProcessor):
                 if n > 1:
                     out.append((seq, k, False, n - 1, 0))
                 out.append((seq, k, True, n, 1 if n > 1 else 0))
-        self.state.update((first_ts, n, total, best, best_seq, best_ts))
+        self.state.update((first_ts, n, str(total), best, best_seq, best_ts))
         cols = [c.split(" ")[0] for c in self.SCHEMAS[self.kind].split(", ")]
         yield pd.DataFrame(out, columns=cols)
 

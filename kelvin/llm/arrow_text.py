@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Bytes of text that are worked on at once; one longer document is a block of its own.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_500_000
 
 #: In a byte table: no part of any word.
 SEPARATOR = -1

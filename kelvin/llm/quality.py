@@ -31,6 +31,7 @@ def character_classes() -> np.ndarray:
 
 
 CLASSES = 14
+FEATURES = CLASSES**2 + 7
 
 
 class Features:
@@ -113,8 +114,8 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     """Share of good texts among the unlabelled, from scores of a trusted-or-not classifier.
 
     Where scores are high, bad texts are missing, so there the unlabelled texts
-    are as frequent as the trusted ones times the share.  Two standard errors
-    are taken off, since too high a share would excuse bad texts.
+    are as frequent as the trusted ones times the share.  One standard error is
+    taken off, since too high a share would excuse bad texts.
     """
     shares = []
     for cut in np.quantile(trusted, np.linspace(0.01, 0.9, 45)):
@@ -122,7 +123,7 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
         error = np.sqrt(rest * (1 - rest) / len(unlabelled) + good * (1 - good) / len(trusted))
         shares.append((rest / good, error / good))
     share, error = min(shares)
-    return float(np.clip(share - 2 * error, 0.02, 0.98))
+    return float(np.clip(share - error, 0.02, 0.98))
 
 
 def fit_quality(features: np.ndarray, trusted: np.ndarray) -> tuple[Network, float]:
@@ -169,11 +170,10 @@ def train_quality(examples: DataFrame) -> Network:
 
     rows = map_texts(examples, ["trusted"], "features array<float>", work).toArrow()
     known = np.array(rows.column("document").combine_chunks().field("trusted").to_pylist(), dtype=bool)
-    features = np.array(rows.column("features").to_pylist(), dtype=np.float32).reshape(len(known), -1)
+    features = np.array(rows.column("features").to_pylist(), dtype=np.float32).reshape(len(known), FEATURES)
     if known.sum() < 2 or (~known).sum() < 2:
-        wide = CLASSES**2 + 7
-        return Network(np.zeros(wide), np.ones(wide),
-                       [np.zeros((wide, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.ones(1)])
+        return Network(np.zeros(FEATURES), np.ones(FEATURES),
+                       [np.zeros((FEATURES, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.ones(1)])
     order = np.lexsort((*features[:, :8].T, known))  # the same model whatever order the rows came in
     return fit_quality(features[order], known[order])[0]
 

@@ -28,8 +28,8 @@ WINDOW, GRAM = 50, 10
 #: Bits of the two tables that all tasks hold: 16 MB each at most, however large the input.  Two
 #: minimisers with the same bit only make more text travel than needed.
 TABLE_BITS = 1 << 27
-#: A minimiser of more documents than this is counted window by window.
-BUCKET_DOCUMENTS = 200
+#: A minimiser of more documents than this is counted window by window; so many runs take about 3 MB.
+BUCKET_DOCUMENTS = 5_000
 
 
 def minimisers(hasher: Hasher, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

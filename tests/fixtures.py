@@ -1,45 +1,37 @@
-"""Small reading sets with known results, built by the tests themselves.
+"""Small sets of readings, drawn at random from a fixed seed.
 
 ``LATE`` keeps its arrival order (out-of-order event times, late rows);
-``ROLLING`` is given in event-time order; ``SMALL`` feeds SQL windows and
-functions.  Times are written as offsets from BASE.
+``ROLLING`` is in event-time order; ``SMALL`` feeds SQL windows.  Times are
+offsets from BASE.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-BASE = 1547718000
-
-LATE = [
-    ("sensor_1", 199, 35.8), ("sensor_2", 201, 15.4), ("sensor_3", 202, 6.7), ("sensor_4", 203, 38.1),
-    ("sensor_1", 206, 34.8), ("sensor_1", 208, 31.8), ("sensor_2", 209, 21.8), ("sensor_1", 211, 14.8),
-    ("sensor_3", 212, 24.7), ("sensor_4", 214, 24.9), ("sensor_1", 215, 15.8), ("sensor_1", 198, 37.1),
-    ("sensor_1", 197, 7.1), ("sensor_4", 218, 17.8), ("sensor_1", 196, 5.1), ("sensor_1", 222, 11.8),
-    ("sensor_2", 223, 14.8), ("sensor_2", 224, 14.9), ("sensor_3", 226, 15.7), ("sensor_4", 231, 19.8),
-    ("sensor_2", 232, 32.1), ("sensor_3", 233, 33.2), ("sensor_1", 234, 13.4), ("sensor_1", 193, 36.8),
-    ("sensor_1", 193, 5.8),
-]
-
-ROLLING = sorted([
-    ("sensor_1", 199, 35.8), ("sensor_2", 201, 15.4), ("sensor_3", 202, 6.7), ("sensor_4", 205, 38.1),
-    ("sensor_1", 208, 31.8), ("sensor_1", 206, 34.8), ("sensor_2", 209, 21.8), ("sensor_1", 211, 14.8),
-    ("sensor_3", 212, 24.7), ("sensor_4", 214, 24.9), ("sensor_1", 216, 15.8), ("sensor_4", 218, 17.8),
-    ("sensor_1", 222, 11.8), ("sensor_2", 224, 14.9), ("sensor_2", 223, 14.8), ("sensor_3", 226, 15.7),
-    ("sensor_4", 231, 19.8), ("sensor_2", 232, 32.1), ("sensor_3", 233, 33.2), ("sensor_1", 234, 13.4),
-], key=lambda r: r[1])
-
-SMALL = [
-    ("sensor_1", 199, 35.8), ("sensor_6", 201, 15.4), ("sensor_7", 202, 6.7), ("sensor_10", 205, 38.1),
-    ("sensor_1", 206, 32.0), ("sensor_1", 208, 36.2), ("sensor_1", 210, 29.7), ("sensor_1", 213, 30.9),
-]
+BASE = 1_600_000_000
+
+
+def drawn(seed: int, n: int, sensors: int, late: int) -> list[tuple[str, int, float]]:
+    """``n`` readings about two seconds apart, some of them up to ``late`` seconds behind."""
+    rng, rows = random.Random(seed), []
+    for i in range(n):
+        behind = rng.randint(0, late) if rng.random() < 0.3 else 0
+        rows.append((f"sensor_{rng.randint(1, sensors)}", 100 + 2 * i - behind, round(rng.uniform(4, 45), 1)))
+    return rows
+
+
+LATE = drawn(11, 36, 4, 40)
+ROLLING = sorted(drawn(12, 30, 4, 6), key=lambda r: r[1])
+SMALL = drawn(13, 16, 2, 0)
 
 SCHEMA = "seq long, id string, ts long, temperature double, arrival_ts timestamp"
 
 
 def readings_frame(spark, rows, clock_step_s: int = 2):
     """Rows as readings with seq 1..n and an arrival clock of ``clock_step_s * seq`` seconds."""
-    start = dt.datetime(2019, 1, 17, tzinfo=dt.timezone.utc)
+    start = dt.datetime(2020, 9, 13, tzinfo=dt.timezone.utc)
     data = [(i + 1, k, BASE + t, v, start + dt.timedelta(seconds=clock_step_s * (i + 1)))
             for i, (k, t, v) in enumerate(rows)]
     return spark.createDataFrame(data, SCHEMA)

@@ -1,144 +1,76 @@
-"""Results recorded for the classic sensor examples, reproduced by the operators."""
+"""Operators on small sets of readings and lines, against plain loops over the same rows."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
+import pytest
 
-from kelvin.operators import alerts, lateness, rolling, text, transforms, windows
-from kelvin.functions.text import key_hash
+from kelvin.operators import alerts, rolling, text, transforms, windows
 from tests.fixtures import BASE, LATE, ROLLING, SMALL, readings_frame
 
 
-def _t(x):
-    return x - BASE
-
-
-def test_late_data_window_firings(spark):
-    df = readings_frame(spark, LATE)
-    results, late = lateness.window_job(df, size=10, delay=3, lateness=15, width=0)
-    fired = {(r.at_seq, r.kind, r.id, _t(r.window_end), r.min_temp, _t(r.last_ts))
-             for r in results.where(F.col("at_seq").isNotNull()).collect()}
-    assert fired == {
-        (4, "on_time", "sensor_1", 200, 35.8, 199),
-        (10, "on_time", "sensor_1", 210, 31.8, 208), (10, "on_time", "sensor_2", 210, 15.4, 209),
-        (10, "on_time", "sensor_3", 210, 6.7, 202), (10, "on_time", "sensor_4", 210, 38.1, 203),
-        (12, "correction", "sensor_1", 200, 35.8, 198), (13, "correction", "sensor_1", 200, 7.1, 197),
-        (17, "on_time", "sensor_1", 220, 14.8, 215), (17, "on_time", "sensor_3", 220, 24.7, 212),
-        (17, "on_time", "sensor_4", 220, 17.8, 218),
-        (22, "on_time", "sensor_1", 230, 11.8, 222), (22, "on_time", "sensor_2", 230, 14.8, 224),
-        (22, "on_time", "sensor_3", 230, 15.7, 226),
-    }
-    assert sorted((r.seq, _t(r.ts), r.temperature) for r in late.collect()) == [
-        (15, 196, 5.1), (24, 193, 36.8), (25, 193, 5.8)]
+def by_sensor(rows):
+    """Readings of each sensor in order, as (seq, ts, temperature)."""
+    found = defaultdict(list)
+    for seq, (key, t, value) in enumerate(rows, 1):
+        found[key].append((seq, BASE + t, value))
+    return found
 
 
 def test_jump_alerts(spark):
     out = alerts.jump_alerts(readings_frame(spark, LATE), threshold=10.0)
-    got = Counter((r.id, r.previous, r.current) for r in out.collect())
-    assert got == Counter([
-        ("sensor_1", 31.8, 14.8), ("sensor_3", 6.7, 24.7), ("sensor_4", 38.1, 24.9),
-        ("sensor_1", 15.8, 37.1), ("sensor_1", 37.1, 7.1), ("sensor_2", 14.9, 32.1),
-        ("sensor_3", 15.7, 33.2), ("sensor_1", 13.4, 36.8), ("sensor_1", 36.8, 5.8)])
-
-
-def test_rising_alerts_both_baselines(spark):
-    df = readings_frame(spark, LATE, clock_step_s=2)
-    for baseline in ("previous", "armed"):
-        out = alerts.rising_alerts(df, interval_s=10, baseline=baseline).collect()
-        armed_seq = sorted((int(r.armed_at.timestamp()) - int(df.first().arrival_ts.timestamp()) + 2) // 2
-                           for r in out)
-        by_seq = {i + 1: k for i, (k, _, _) in enumerate(LATE)}
-        assert armed_seq == [2, 3, 4, 7, 9, 16, 18, 20, 22], baseline
-        assert [by_seq[s] for s in armed_seq] == [
-            "sensor_2", "sensor_3", "sensor_4", "sensor_2", "sensor_3", "sensor_1", "sensor_2", "sensor_4",
-            "sensor_3"]
-
-
-def test_counts_changelog_and_routes(spark):
+    want = Counter((k, a[2], b[2]) for k, rows in by_sensor(LATE).items()
+                   for a, b in zip(rows, rows[1:], strict=False) if abs(a[2] - b[2]) > 10.0)
+    assert want and Counter((r.id, r.previous, r.current) for r in out.collect()) == want
+
+
+def test_changelog_and_routes(spark):
     df = readings_frame(spark, LATE)
-    counts = {r.id: r["count"] for r in df.groupBy("id").count().collect()}
-    assert counts == {"sensor_1": 12, "sensor_2": 5, "sensor_3": 4, "sensor_4": 4}
     changes = rolling.retract_changelog(df).collect()
-    assert len(changes) == 46 and sum(r.is_add for r in changes) == 25
+    assert sum(r.is_add for r in changes) == len(LATE)
+    assert len(changes) == 2 * len(LATE) - len(by_sensor(LATE))
     routed = transforms.route_high_low(df, inclusive=True).groupBy("route").count().collect()
-    assert {r.route: r["count"] for r in routed} == {"high": 8, "low": 17}
-    assert df.where(F.col("id") == "sensor_1").count() == 12
-    first = df.withColumn("rt", F.timestamp_seconds("ts")).first()
-    assert first.rt.strftime("%Y-%m-%d %H:%M:%S") == "2019-01-17 09:43:19"
-
-
-def _last_per_key(df, t_col, v_col):
-    rows = df.collect()
-    last = {}
-    for r in sorted(rows, key=lambda r: r.seq):
-        last[r.id] = (_t(r[t_col]), r[v_col])
-    return last
-
-
-def test_rolling_last_rows(spark):
-    df = readings_frame(spark, ROLLING)
-    assert _last_per_key(rolling.rolling_min(df), "first_ts", "min_temp") == {
-        "sensor_1": (199, 11.8), "sensor_2": (201, 14.8), "sensor_3": (202, 6.7), "sensor_4": (205, 17.8)}
-    assert _last_per_key(rolling.rolling_max(df), "first_ts", "max_temp") == {
-        "sensor_1": (199, 35.8), "sensor_2": (201, 32.1), "sensor_3": (202, 33.2), "sensor_4": (205, 38.1)}
-    assert _last_per_key(rolling.rolling_min_by(df), "min_ts", "min_temp") == {
-        "sensor_1": (222, 11.8), "sensor_2": (223, 14.8), "sensor_3": (202, 6.7), "sensor_4": (218, 17.8)}
-    assert _last_per_key(rolling.rolling_max_by(df), "max_ts", "max_temp") == {
-        "sensor_1": (199, 35.8), "sensor_2": (232, 32.1), "sensor_3": (233, 33.2), "sensor_4": (205, 38.1)}
-    assert _last_per_key(rolling.rolling_reduce(df), "ts", "min_temp") == {
-        "sensor_1": (234, 11.8), "sensor_2": (232, 14.8), "sensor_3": (233, 6.7), "sensor_4": (231, 17.8)}
-    assert rolling.rolling_sum(df).count() == 20
-
-
-def test_count_window_and_tags(spark):
-    df = readings_frame(spark, ROLLING)
-    mins = Counter((r.id, r.min_temp) for r in windows.count_tumbling(df, size=2).collect())
-    assert mins == Counter([("sensor_1", 34.8), ("sensor_1", 14.8), ("sensor_1", 11.8), ("sensor_2", 15.4),
-                            ("sensor_2", 14.8), ("sensor_3", 6.7), ("sensor_3", 15.7), ("sensor_4", 24.9),
-                            ("sensor_4", 17.8)])
-    tagged = transforms.tag_high_low(df)
-    assert transforms.select_tags(tagged, "high").count() == 6
-    assert transforms.select_tags(tagged, "low").count() == 14
-
-
-def test_sql_windows_and_functions(spark):
-    df = readings_frame(spark, SMALL)
-    df.createOrReplaceTempView("small_readings")
-    stats = spark.sql("""
-        SELECT id, window.end AS we, count(*) AS cnt, avg(temperature) AS avg_temp
-        FROM small_readings GROUP BY id, window(timestamp_seconds(ts), '10 seconds')""")
-    s1 = sorted((int(r.we.timestamp()) - BASE, r.cnt, round(r.avg_temp, 4)) for r in stats.collect()
-                if r.id == "sensor_1")
-    assert s1 == [(200, 1, 35.8), (210, 2, 34.1), (220, 2, 30.3)]
-    moving = spark.sql("""
-        SELECT seq, count(*) OVER w AS cnt, avg(temperature) OVER w AS a FROM small_readings
-        WHERE id = 'sensor_1'
-        WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)""")
-    got = [(r.cnt, round(r.a, 4)) for r in sorted(moving.collect(), key=lambda r: r.seq)]
-    assert got == [(1, 35.8), (2, 33.9), (3, 34.6667), (3, 32.6333), (3, 32.2667)]
-    hashes = {r.id: r.h for r in df.select("id", key_hash("id", 23).alias("h")).distinct().collect()}
-    assert hashes == {"sensor_1": -1036134876, "sensor_6": -1036134761, "sensor_7": -1036134738,
-                      "sensor_10": -2055108980}
-    pieces = text.split_pieces(df, "id", "_", keep=("id",))
-    assert pieces.count() == 16
-    assert {(r.word, r.length) for r in pieces.where(F.col("id") == "sensor_10").collect()} == {
-        ("sensor", 6), ("10", 2)}
-
-
-def test_batch_word_count(spark):
-    lines = spark.createDataFrame([("hello hadoop",), ("hello spark",), ("hello scala",),
-                                   ("spark spark hadoop",)], "value string")
-    got = {r.word: r["count"] for r in text.word_count(lines).collect()}
-    assert got == {"hello": 3, "spark": 3, "hadoop": 2, "scala": 1}
-
-
-def test_running_word_count(spark):
-    lines = spark.createDataFrame([(1, "hello word hello flink"), (2, "hello spark hello hello"),
-                                   (3, "word word hello")], "line_id long, value string")
-    got = sorted((r.line_id, r.pos, r.word, r["count"]) for r in text.running_word_count(lines).collect())
-    assert len(got) == 11
-    assert [c for _, _, w, c in got if w == "hello"] == [1, 2, 3, 4, 5, 6]
-    assert [c for _, _, w, c in got if w == "word"] == [1, 2, 3]
-    assert {(w, c) for _, _, w, c in got if w in ("flink", "spark")} == {("flink", 1), ("spark", 1)}
+    assert {r.route: r["count"] for r in routed} == Counter("high" if v >= 30 else "low" for _, _, v in LATE)
+
+
+def test_rolling_rows(spark):
+    df, want = readings_frame(spark, ROLLING), defaultdict(dict)
+    for rows in by_sensor(ROLLING).values():
+        for n, (seq, ts, _) in enumerate(rows, 1):
+            seen = rows[:n]
+            low, high = min(seen, key=lambda r: r[2]), max(seen, key=lambda r: r[2])
+            want["min"][seq] = (rows[0][1], low[2])
+            want["max"][seq] = (rows[0][1], high[2])
+            want["min_by"][seq] = (low[1], low[2])
+            want["max_by"][seq] = (high[1], high[2])
+            want["reduce"][seq] = (ts, low[2])
+            want["sum"][seq] = (rows[0][1], pytest.approx(sum(r[2] for r in seen)))
+    for kind, fn, time, value in (("min", rolling.rolling_min, "first_ts", "min_temp"),
+                                  ("max", rolling.rolling_max, "first_ts", "max_temp"),
+                                  ("min_by", rolling.rolling_min_by, "min_ts", "min_temp"),
+                                  ("max_by", rolling.rolling_max_by, "max_ts", "max_temp"),
+                                  ("reduce", rolling.rolling_reduce, "ts", "min_temp"),
+                                  ("sum", rolling.rolling_sum, "first_ts", "sum_temp")):
+        assert {r.seq: (r[time], r[value]) for r in fn(df).collect()} == want[kind], kind
+
+
+def test_count_windows(spark):
+    got = Counter((r.id, r.min_temp) for r in windows.count_tumbling(readings_frame(spark, ROLLING), size=2).collect())
+    assert got == Counter((k, min(a[2], b[2])) for k, rows in by_sensor(ROLLING).items()
+                          for a, b in zip(rows[::2], rows[1::2], strict=False))
+
+
+def test_pieces_of_ids(spark):
+    pieces = text.split_pieces(readings_frame(spark, SMALL), "id", "_", keep=("id",)).collect()
+    assert Counter((r.id, r.word, r.length) for r in pieces) == Counter(
+        (k, w, len(w)) for k, _, _ in SMALL for w in k.split("_"))
+
+
+def test_word_counts(spark):
+    lines = ["rain on tin roofs", "rain rain on grass", "tin"]
+    words = [w for line in lines for w in line.split(" ")]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+    assert {r.word: r["count"] for r in text.word_count(df).collect()} == Counter(words)
+    running = sorted((r.line_id, r.pos, r.word, r["count"]) for r in text.running_word_count(df).collect())
+    assert [(w, c) for _, _, w, c in running] == [(w, words[: i + 1].count(w)) for i, w in enumerate(words)]

@@ -8,14 +8,12 @@ table of a data folder.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.llm import jobs
 from kelvin.llm.decontamination import find_benchmark_passages
-from kelvin.llm.graph import checkpoint_folder
+from kelvin.llm.graph import written
 from kelvin.llm.near_duplicates import near_duplicates
 from kelvin.llm.packing import pack_documents
 from kelvin.llm.quality import score_quality
@@ -71,8 +69,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     again, so a lost executor repeats one stage at most.
     """
     docs = read_table(spark, folder, "documents")
-    place = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES[:-1]):
-        stage(spark, docs, folder).write.parquet(f"{place}/{number}")
-        docs = spark.read.parquet(f"{place}/{number}")
+    for _, stage in STAGES[:-1]:
+        docs = written(stage(spark, docs, folder))
     return STAGES[-1][1](spark, docs, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,17 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the shared checkpoint folder and read it from there.
+
+    Against ``cut``: later steps read only the columns they need, and the planner
+    knows the table's size, so that it can send a small one to all tasks.
+    """
+    place = f"{checkpoint_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)
+
+
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest node that each of n nodes reaches over the links (a[i], b[i]); for one task's links."""
     root = np.arange(n)

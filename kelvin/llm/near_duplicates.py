@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelvin.llm.arrow_text import Hasher, map_texts, text_buffers, white_space_words
-from kelvin.llm.graph import components, cut, local_roots
+from kelvin.llm.graph import components, cut, local_roots, written
 
 SHINGLE_WORDS = 5
 #: 24 bands of 5 values: texts of similarity 0.8 share one with a probability of 0.9999.
@@ -166,9 +166,12 @@ def near_duplicates(docs: DataFrame, columns: list[str]) -> DataFrame:
     comparison however many there are.  Texts without words (null, empty) are
     no duplicates of anything: each is a class of its own.  A class whose ids
     are all null has a null id.
+
+    Classes are found on ids and hashes alone; the documents themselves are
+    written once and joined with the result at the end.
     """
     carried = list(dict.fromkeys([*columns, "doc_id"]))
-    signed = cut(_sign(docs, carried).withColumn("row", F.monotonically_increasing_id()))
+    signed = written(_sign(docs, carried).withColumn("row", F.monotonically_increasing_id()))
     texts = cut(signed.where("n_words > 0").groupBy("h1", "h2")
                 .agg(F.min("document.doc_id").alias("doc"), F.first("bands").alias("bands"))
                 .withColumn("node", F.monotonically_increasing_id()))
@@ -185,8 +188,8 @@ def near_duplicates(docs: DataFrame, columns: list[str]) -> DataFrame:
              .select("node", "group", "own", F.least("own", "with").alias("tile"), F.greatest("own", "with").alias("other")))
     batches = max(1, tiled.count() // (2 * TILE_TEXTS))
     texts_of = docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("string").alias("text"))
-    nodes = texts.select("node", "doc", "h1", "h2").join(tiled, "node").withColumn(
-        "batch", F.pmod(F.xxhash64("group", "tile", "other"), F.lit(batches)))
+    nodes = written(texts.select("node", "doc", "h1", "h2").join(tiled, "node").withColumn(
+        "batch", F.pmod(F.xxhash64("group", "tile", "other"), F.lit(batches))))
     rows = nodes.withColumnRenamed("doc", "of").join(texts_of, F.col("of").eqNullSafe(F.col("doc"))).drop("of", "doc")
     links = rows.groupBy("batch").applyInArrow(_similar_pairs, "a bigint, b bigint")
 
@@ -194,10 +197,11 @@ def near_duplicates(docs: DataFrame, columns: list[str]) -> DataFrame:
         "class", F.coalesce("component", "node"))
     firsts = classes.groupBy("class").agg(F.min("doc").alias("class_id"))
     named = classes.join(firsts, "class").select("h1", "h2", "class", "class_id")
-    found = signed.drop("bands").join(named, ["h1", "h2"], "left")
-    found = found.withColumn("class_id", F.when(F.col("n_words") > 0, F.col("class_id")).otherwise(F.col("document.doc_id")))
+    found = signed.select("row", F.col("document.doc_id").alias("doc_id"), "h1", "h2", "n_words").join(named, ["h1", "h2"], "left")
     first = (found.where("class is not null").groupBy("class")
-             .agg(F.min(F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row"))["row"].alias("first")))
-    return found.join(first, "class", "left").select(
-        F.struct(*[F.col(f"document.`{c}`") for c in columns]).alias("document"), "class_id",
-        (F.col("first").isNull() | (F.col("first") == F.col("row"))).alias("kept"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first")))
+    judged = written(found.join(first, "class", "left").select(
+        "row", F.when(F.col("n_words") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
+        (F.col("first").isNull() | (F.col("first") == F.col("row"))).alias("kept")))
+    return signed.select("row", "document").join(judged, "row").select(
+        F.struct(*[F.col(f"document.`{c}`") for c in columns]).alias("document"), "class_id", "kept")

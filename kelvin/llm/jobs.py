@@ -170,7 +170,6 @@ def document_likelihood(spark: SparkSession, folder: str, tokenizer: str | None
     """
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     training = docs.where(_remainder("doc_id", 10) != 0)
-    sample = quality.sampled(training, F.col("doc_id"), likelihood.SAMPLE_TEXTS)
-    scored = likelihood.score_texts(docs, training, sample, tokenizer or default_tokenizer(), ["doc_id"])
+    scored = likelihood.score_texts(docs, training, tokenizer or default_tokenizer(), ["doc_id"])
     return scored.select("document.doc_id", (_remainder("document.doc_id", 10) == 0).alias("held_out"),
                          "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,20 +1,23 @@
 """How likely texts are: by word counts of the corpus, and by a small language model.
 
 The language model is one causal self-attention layer over subword ids, trained
-here in numpy.  The next id is found by yes-or-no decisions along a Huffman tree
-over the ids, so the cost per id is its code length and not the vocabulary.
+in numpy by all tasks at once on all training texts.  The next id is found by
+yes-or-no decisions along a Huffman tree over the ids, so the cost per id is its
+code length and not the vocabulary.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelvin.llm.arrow_text import Hasher, expand_texts, lower_case, map_texts, white_space_words
+from kelvin.llm.arrow_text import Hasher, blocks, expand_texts, lower_case, map_texts, white_space_words
 from kelvin.llm.graph import cut
 from kelvin.llm.packing import byte_pair_encoder
 
@@ -26,8 +29,15 @@ STRIDE = 32
 WIDTH = 24
 #: Frequent ids with input vectors of their own; the others share the rest of the SLOTS.
 SLOTS = 8_192
-#: Texts that the attention layer is trained on, at most; counts are always of all training texts.
-SAMPLE_TEXTS = 3_000
+#: Arrays of the model that training changes; the others follow from the counts.
+LEARNT = ("embed", "near", "node", "query", "key", "value", "out", "skip")
+#: Rows of ids in one training step, and steps that small corpora are repeated for.
+ROWS_AT_ONCE = 128
+LEAST_STEPS = 800
+#: Parts of the training texts; after each, the weights of all tasks are averaged.
+ROUNDS = 8
+#: Steps that a task makes in a round before the work is spread over more tasks.
+TASK_STEPS = 100
 #: Most words whose counts all tasks hold; the counts of rarer ones are joined.
 COMMON_WORDS = 300_000
 #: Stands for the end of a text among word hashes.
@@ -58,6 +68,14 @@ def huffman(counts: np.ndarray) -> dict[str, np.ndarray]:
             "turns": turns[kept].astype(np.float32), "odds": odds.astype(np.float32)}
 
 
+def row_sums(index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers in ``index`` (below 2**16, which sort fast) and the sum of the rows of ``values`` at each."""
+    order = np.argsort(index.astype(np.uint16), kind="stable")
+    index = index[order]
+    first = np.flatnonzero(np.diff(index, prepend=-1))
+    return index[first], np.add.reduceat(values[order], first) if len(first) else values
+
+
 class Attention:
     """The language model.  ``state`` holds plain arrays only, so that it can go to all tasks."""
 
@@ -66,6 +84,7 @@ class Attention:
         distance = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)
         self.distance = np.clip(distance, 0, 2 * STRIDE - 1)
         self.later = distance < 0
+        self.step, self.moments = 0, {}
 
     @classmethod
     def start(cls, counts: np.ndarray) -> Attention:
@@ -132,29 +151,31 @@ class Attention:
             total -= np.bincount(text[a : a + rows_at_once][row[at]], loss, minlength=len(texts))
         return total / np.log(10)
 
-    def fit(self, texts: list[np.ndarray], steps: int = 800, rows_at_once: int = 128, rate: float = 0.03) -> None:
-        """Minimise the log loss of the next id with Adam."""
+    def fit(self, texts: list[np.ndarray], steps: int = 0, rate: float = 0.03) -> int:
+        """Minimise the log loss of the next id with Adam; returns the number of rows learnt from.
+
+        Every row is used once, in random order, and all again until there were
+        about ``steps`` steps.  Further calls go on with the same moments.
+        """
         seen, target, _ = self.windows(texts)
         rng = np.random.default_rng(3)
-        names = ("embed", "near", "node", "query", "key", "value", "out", "skip")
-        first, second = ({k: np.zeros_like(self.state[k]) for k in names} for _ in range(2))
-        for step in range(1, steps + 1):
-            chosen = rng.integers(0, len(seen), rows_at_once)
-            grads = self._gradients(seen[chosen], target[chosen])
-            pace = rate * min(1.0, 2 - 2 * step / steps)
-            for k, g in grads.items():
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                self.state[k] -= pace * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
-
-    def _gradients(self, seen: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+        order = np.concatenate([rng.permutation(len(seen)) for _ in range(max(1, -(-steps * ROWS_AT_ONCE // len(seen))))])
+        for chosen in np.array_split(order, -(-len(order) // ROWS_AT_ONCE)):
+            self.step += 1
+            for k, (at, g) in self._gradients(seen[chosen], target[chosen]).items():
+                moments = self.moments.setdefault(k, (np.zeros_like(self.state[k]), np.zeros_like(self.state[k])))
+                first, second = moments[0][at] * 0.9 + 0.1 * g, moments[1][at] * 0.99 + 0.01 * g * g
+                moments[0][at], moments[1][at] = first, second
+                self.state[k][at] -= rate * (first / (1 - 0.9**self.step)) / (np.sqrt(second / (1 - 0.99**self.step)) + 1e-6)
+        return len(order)
+
+    def _gradients(self, seen: np.ndarray, target: np.ndarray) -> dict[str, tuple]:
+        """Rows with a gradient, and their gradients, for each array that training changes."""
         s, f = self.state, self.forward(seen)
         row, place = np.nonzero(target >= 0)
         hidden = f["hidden"][row, place]
         at, node, turn, margin = self.decisions(target[row, place], hidden)
         slope = (-turn * 0.5 * (1 - np.tanh(margin / 2)) / max(len(row), 1)).astype(np.float32)
-        d_node = np.zeros_like(s["node"])
-        np.add.at(d_node, node, slope[:, None] * hidden[at])
         d_hidden = np.zeros_like(f["hidden"])
         starts = np.searchsorted(at, np.arange(len(row)))
         if len(row):
@@ -169,16 +190,15 @@ class Attention:
         d_value = f["weight"].transpose(0, 2, 1) @ d_mixed
         d_x = d_key @ s["key"].T + d_value @ s["value"].T
         d_x[:, STRIDE:] += d_query @ s["query"].T + back @ s["skip"].T
-        d_embed = np.zeros_like(s["embed"])
-        np.add.at(d_embed, seen[seen >= 0], d_x[seen >= 0])
         near = np.bincount(self.distance.ravel(), np.where(self.later, 0, d_score.sum(axis=0)).ravel(), minlength=2 * STRIDE)
 
         def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return a.reshape(-1, WIDTH).T @ b.reshape(-1, WIDTH)
 
-        return {"embed": d_embed, "near": near.astype(np.float32), "node": d_node, "query": product(late, d_query),
-                "key": product(f["x"], d_key), "value": product(f["x"], d_value), "out": product(f["mixed"], back),
-                "skip": product(late, back)}
+        dense = {"near": near.astype(np.float32), "query": product(late, d_query), "key": product(f["x"], d_key),
+                 "value": product(f["x"], d_value), "out": product(f["mixed"], back), "skip": product(late, back)}
+        return {"embed": row_sums(seen[seen >= 0], d_x[seen >= 0]), "node": row_sums(node, slope[:, None] * hidden[at]),
+                **{k: (slice(None), g) for k, g in dense.items()}}
 
 
 COUNTS = "kind int, key bigint, n bigint"
@@ -205,12 +225,53 @@ def corpus_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     return expand_texts(docs, [], COUNTS, work).groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, sample: DataFrame, tokenizer: str, columns: list[str]) -> DataFrame:
-    """Likelihood of every whole text of ``docs``, learnt from the texts of ``training``.
+def train_attention(training: DataFrame, counts: np.ndarray, tokenizer: str) -> Attention:
+    """The language model, trained on every text of ``training``; ``counts`` has those of all subword ids.
 
-    ``sample`` (about ``SAMPLE_TEXTS`` rows of ``training``) trains the attention
-    layer; all counts are of the whole of ``training``.  Returns struct
-    ``document`` with ``columns``, ``n_tokens`` (words in lower case and one end),
+    The texts are dealt to ``ROUNDS`` parts by a hash.  In each round the tasks
+    start from the same weights, learn from their own texts of one part, and the
+    mean of their weights, by rows learnt from, starts the next round.  So the
+    number of steps grows with the texts, and no text leaves its task.
+    """
+    context, model = training.sparkSession.sparkContext, Attention.start(counts)
+    rows = max(1, int(counts.sum()) // STRIDE)
+    passes = max(1, math.ceil(LEAST_STEPS * ROWS_AT_ONCE / rows))
+    tasks = max(1, rows * passes // (ROUNDS * ROWS_AT_ONCE * TASK_STEPS))
+    fixed = context.broadcast({k: v for k, v in model.state.items() if k not in LEARNT})
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in training.columns]), F.lit(ROUNDS))
+    texts = training.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), part.alias("part"))
+    for turn in range(ROUNDS):
+        weights = context.broadcast({k: model.state[k] for k in LEARNT})
+        rate = 0.03 * min(1.0, 2 - 2 * (turn + 0.5) / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encode, n = byte_pair_encoder(tokenizer), 0
+            own = Attention(fixed.value | {k: v.copy() for k, v in weights.value.items()})
+            for batch in batches:
+                for rows, _, _ in blocks(batch, lambda b: b.column(0)):
+                    ids = [np.array([*encode(t), END]) for t in rows.column(0).to_pylist()]
+                    steps = passes * sum(-(-len(t) // STRIDE) for t in ids) // ROWS_AT_ONCE
+                    n += own.fit(ids, steps, rate)
+            if n:
+                learnt = np.concatenate([own.state[k].ravel() for k in LEARNT]).astype(np.float64) * n
+                yield pa.RecordBatch.from_arrays([pa.array([learnt.tobytes()]), pa.array([n])], ["learnt", "n"])
+
+        found = texts.where(F.col("part") == turn).select("text").coalesce(tasks).mapInArrow(learn, "learnt binary, n bigint").rdd
+        depth = max(2, math.ceil(math.log(max(found.getNumPartitions(), 2), 8)))
+        total, n = found.map(lambda r: (np.frombuffer(r.learnt), r.n)).treeAggregate(
+            (0.0, 0), lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1]), depth)
+        if n:
+            ends = np.cumsum([model.state[k].size for k in LEARNT])[:-1]
+            for k, mean in zip(LEARNT, np.split(total / n, ends), strict=True):
+                model.state[k] = mean.astype(np.float32).reshape(model.state[k].shape)
+        weights.destroy()
+    return model
+
+
+def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str, columns: list[str]) -> DataFrame:
+    """Likelihood of every whole text of ``docs``, learnt from all texts of ``training``.
+
+    Returns struct ``document`` with ``columns``, ``n_tokens`` (words in lower case and one end),
     ``n_known`` (of those that training has), ``train_tokens``, ``base_score``
     (log10 probability by smoothed word counts) and ``score`` (log10 probability
     of the text by the language model).
@@ -235,12 +296,7 @@ def score_texts(docs: DataFrame, training: DataFrame, sample: DataFrame, tokeniz
     ids = np.zeros(VOCABULARY)
     for row in counts.where("kind = 1").collect():
         ids[row.key] = row.n
-    encode = byte_pair_encoder(tokenizer)
-    model = Attention.start(ids)
-    texts = sorted(r.text for r in sample.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).collect())
-    if texts:
-        model.fit([np.array([*encode(t), END]) for t in texts])
-    state = context.broadcast(model.state)
+    state = context.broadcast(train_attention(training, ids, tokenizer).state)
 
     def work():
         hasher, encode, scorer = Hasher(lower_case(white_space_words())), byte_pair_encoder(tokenizer), Attention(state.value)

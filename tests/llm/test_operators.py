@@ -263,13 +263,27 @@ def test_language_model_gradients_and_probabilities():
     assert model.log10(texts).sum() > before
 
 
+def test_language_model_learns_from_every_text(spark):
+    rng, encode = random.Random(9), byte_pair_encoder(TOKENIZER)
+    texts = ["".join(rng.choices("abcdefghij  ", k=rng.randint(0, 90))) for _ in range(3500)] + [None]
+    ids = [[*encode(t or ""), likelihood.END] for t in texts]
+    counts = np.bincount(np.concatenate(ids), minlength=likelihood.VOCABULARY)
+    model = likelihood.train_attention(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), counts, TOKENIZER)
+    learnt = model.state["node"].any(axis=1)  # decisions that no text asks for stay at zero
+    for found in ids:
+        assert all(learnt[model.state["nodes"][model.state["first"][i] : model.state["first"][i + 1]]].all() for i in found)
+    assert not learnt.all()
+    held = [np.array(x) for x in ids[:50]]
+    assert model.log10(held).sum() > likelihood.Attention.start(counts).log10(held).sum()
+
+
 def test_word_likelihood_matches_counts(spark, docs, monkeypatch):
     monkeypatch.setattr(likelihood, "COMMON_WORDS", 5)
     rows = [(r.doc_id, [*SPACES.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")), None]) for r in docs.collect()]
     counts = Counter(w for i, words in rows if i and i % 2 for w in words)
     total = sum(counts.values())
     training = docs.where("doc_id % 2 = 1")
-    scored = likelihood.score_texts(docs, training, training.limit(5), TOKENIZER, ["doc_id"])
+    scored = likelihood.score_texts(docs, training, TOKENIZER, ["doc_id"])
     want = Counter((i, len(w), sum(x in counts for x in w),
                     round(sum(np.log10((counts[x] + 0.1) / (total + 0.1 * (len(counts) + 1))) for x in w), 5)) for i, w in rows)
     got = scored.select("document.doc_id", "n_tokens", "n_known", "base_score", "train_tokens", "score").collect()
@@ -283,7 +297,7 @@ def test_empty_tables(spark, docs):
     frames = [near_duplicates.near_duplicates(none, ["doc_id"]), repeated_passages.remove_repeated_passages(none, ["doc_id"]),
               find_benchmark_passages(none, none.select(F.col("doc_id").alias("item_id"), "text"), ["doc_id"]),
               link_embeddings(vectors), find_secrets(none), pack_documents(none, TOKENIZER, ["doc_id"]),
-              likelihood.score_texts(none, none, none, TOKENIZER, ["doc_id"]),
+              likelihood.score_texts(none, none, TOKENIZER, ["doc_id"]),
               score_quality(none, train_quality(none.select("text", F.lit(True).alias("trusted"))), ["doc_id"]),
               toxicity.score_toxicity(none, toxicity.train_toxicity(none.select("text", F.lit(1).alias("toxic"))), ["doc_id"]),
               judge_pages(none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.lit(None).alias("good")), [])]

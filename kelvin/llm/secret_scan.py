@@ -17,14 +17,17 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 ASSIGNED_CHARACTERS = 6
 
-#: A candidate for the entropy test: a long run of the characters that keys are written in.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Never part of a key: words between separators, and parts that say that they are examples.
+HARMLESS = r"(?:[A-Z]?[a-z]{2,}|[A-Z]{3,})(?![A-Za-z0-9])|[A-Za-z0-9]*(?i:example|placeholder|xxxx|lorem)"
+PART = rf"(?!{HARMLESS})[A-Za-z0-9]++"
+#: Sums of public files, taken whole.
+CHECKSUM = r"sha(?:256|384|512)-[A-Za-z0-9+/]++={0,2}"
+#: A candidate for the entropy test: parts of a long run of the characters that keys are written in, with padding.
+CANDIDATE = rf"(?<![A-Za-z0-9])(?=[A-Za-z0-9+/_-]{{20}})(?:{CHECKSUM}|{PART}(?:[+/_-]++{PART})*+(?:[+/_-]*+={{0,2}}+(?![A-Za-z0-9]))?)"
 WINDOW = 20
 #: Bits per character that a window of each character class must reach.
 HEX_BITS = 3.0
 MIXED_BITS = 3.9
-#: Candidates that hold one of these are known to be harmless: links, examples and sums of public files.
-ALLOWED = r"(?i)example|placeholder|xxxx|sha256-|sha512-|https?|www|lorem"
 
 SPAN = "struct<start:bigint,end:bigint,kind:int>"
 
@@ -94,9 +97,10 @@ def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
 def _random(candidate: Column) -> Column:
     """Whether a candidate looks like a random key, by the entropy of its character class."""
     hexadecimal = F.regexp_like(candidate, F.lit(r"^(?:[0-9a-f]+|[0-9A-F]+)$"))
+    known = (F.length(candidate) < WINDOW) | F.regexp_like(candidate, F.lit(f"^{CHECKSUM}$"))
     mixed = (F.regexp_like(candidate, F.lit("[0-9]")) & F.regexp_like(candidate, F.lit("[A-Za-z]")))
     bits = F.when(hexadecimal, HEX_BITS).otherwise(MIXED_BITS)
-    return mixed & ~F.regexp_like(candidate, F.lit(ALLOWED)) & (highest_entropy(candidate) >= bits)
+    return mixed & ~known & (highest_entropy(candidate) >= bits)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -106,8 +110,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     sorted by start and kind.  ``assign`` is a value of six or more characters
     given to a password, secret, token or key; ``access`` an access key id;
     ``hex`` a long hexadecimal string; ``entropy`` any other long string with a
-    window whose entropy is too high for words of its character class, unless
-    the allow-list knows it.  Null and empty texts have none.  A column that is
+    window whose entropy is too high for words of its character class, without
+    the words and examples that separators join to it.  Null and empty texts have none.  A column that is
     already called ``secrets`` is replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -25,9 +25,12 @@ CHECKSUM = r"sha(?:256|384|512)-[A-Za-z0-9+/]++={0,2}"
 #: A candidate for the entropy test: parts of a long run of the characters that keys are written in, with padding.
 CANDIDATE = rf"(?<![A-Za-z0-9])(?=[A-Za-z0-9+/_-]{{20}})(?:{CHECKSUM}|{PART}(?:[+/_-]++{PART})*+(?:[+/_-]*+={{0,2}}+(?![A-Za-z0-9]))?)"
 WINDOW = 20
-#: Bits per character that a window of each character class must reach.
+#: Bits per character that a window of each character class must reach.  About 99% of the random
+#: strings of letters and digits do, in both cases, in lower case, and in the upper case of base32.
 HEX_BITS = 3.0
-MIXED_BITS = 3.9
+MIXED_BITS = 3.64
+LOWER_BITS = 3.4
+UPPER_BITS = 3.34
 
 SPAN = "struct<start:bigint,end:bigint,kind:int>"
 
@@ -95,12 +98,24 @@ def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
 
 
 def _random(candidate: Column) -> Column:
-    """Whether a candidate looks like a random key, by the entropy of its character class."""
-    hexadecimal = F.regexp_like(candidate, F.lit(r"^(?:[0-9a-f]+|[0-9A-F]+)$"))
-    known = (F.length(candidate) < WINDOW) | F.regexp_like(candidate, F.lit(f"^{CHECKSUM}$"))
-    mixed = (F.regexp_like(candidate, F.lit("[0-9]")) & F.regexp_like(candidate, F.lit("[A-Za-z]")))
-    bits = F.when(hexadecimal, HEX_BITS).otherwise(MIXED_BITS)
-    return mixed & ~known & (highest_entropy(candidate) >= bits)
+    """Whether a candidate looks like a random key, by the entropy of its character class.
+
+    Only keys in both cases are written with separators inside; in one case,
+    separators join ids and numbers, so each run between them counts alone.
+    """
+    checksum = F.regexp_like(candidate, F.lit(f"^{CHECKSUM}$"))
+
+    def has(text: Column, characters: str) -> Column:
+        return F.regexp_like(text, F.lit(f"[{characters}]"))
+
+    def reaches(text: Column) -> Column:
+        bits = (F.when(F.regexp_like(text, F.lit(r"^(?:[0-9a-f]+|[0-9A-F]+)$")), HEX_BITS)
+                .when(has(text, "a-z") & has(text, "A-Z"), MIXED_BITS).when(has(text, "a-z"), LOWER_BITS).otherwise(UPPER_BITS))
+        return (F.length(text) >= WINDOW) & has(text, "0-9") & has(text, "A-Za-z") & (highest_entropy(text) >= bits)
+
+    joined = has(candidate, "a-z") & has(candidate, "A-Z")
+    runs = F.when(joined, F.array(candidate)).otherwise(F.regexp_extract_all(candidate, F.lit("[A-Za-z0-9]{20,}"), F.lit(0)))
+    return ~checksum & F.exists(runs, reaches)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -19,6 +19,31 @@ LEAST_GOOD = 0.5
 BOUND_ERRORS = 1.645
 LEVELS = ("suffix", "domain", "host")
 
+#: Second labels under which a country's domains are registered.
+SECOND_LABELS = {
+    "uk": "ac co gov ltd me net nhs org plc police sch", "au": "asn com edu gov id net org",
+    "nz": "ac co cri geek gen govt health iwi kiwi maori mil net org parliament school",
+    "jp": "ac ad co ed go gr lg ne or", "kr": "ac co es go hs kg mil ms ne or pe re sc",
+    "in": "ac co edu firm gen gov ind mil net nic org res", "cn": "ac com edu gov mil net org",
+    "tw": "club com ebiz edu game gov idv mil net org", "hk": "com edu gov idv net org", "sg": "com edu gov net org per",
+    "my": "com edu gov mil name net org", "id": "ac biz co desa go mil my net or sch web", "th": "ac co go in mi net or",
+    "vn": "ac biz com edu gov health info name net org pro", "ph": "com edu gov mil net ngo org",
+    "br": "art blog com edu eco gov jus leg mil net org", "mx": "com edu gob net org", "ar": "com edu gob gov int mil net org tur",
+    "co": "com edu gov mil net nom org", "pe": "com edu gob mil net nom org", "ve": "co com edu gob info net org web",
+    "za": "ac co edu gov law mil net nom org school web", "ng": "com edu gov mil mobi name net org sch",
+    "ke": "ac co go info me mobi ne or sc", "eg": "com edu eun gov mil name net org sci", "ma": "ac co gov net org press",
+    "il": "ac co gov idf k12 muni net org", "tr": "av bel biz com edu gen gov info k12 mil name net org pol tel tv web",
+    "sa": "com edu gov med net org pub sch", "ae": "ac co gov mil net org sch", "pk": "com edu gov net org",
+    "bd": "ac com edu gov mil net org", "lk": "ac com edu gov net org sch", "ua": "com edu gov in net org",
+    "pl": "com edu gov info net org", "es": "com edu gob nom org", "pt": "com edu gov int net nome org publ",
+    "gr": "com edu gov net org", "at": "ac co gv or", "hu": "co info org", "ro": "com info org", "cy": "ac com gov net org",
+}
+#: Suffixes of several labels under which unrelated sites live: those above, and hosts of other people's sites.
+PUBLIC_SUFFIXES = [f"{label}.{country}" for country, labels in SECOND_LABELS.items() for label in labels.split()] + [
+    "github.io", "gitlab.io", "readthedocs.io", "blogspot.com", "wordpress.com", "tumblr.com", "weebly.com", "wixsite.com",
+    "herokuapp.com", "appspot.com", "firebaseapp.com", "web.app", "netlify.app", "vercel.app", "pages.dev", "workers.dev",
+    "azurewebsites.net", "cloudfront.net", "s3.amazonaws.com", "blogspot.co.uk", "blogspot.com.au", "blogspot.com.br"]
+
 
 class Rule(NamedTuple):
     """A verdict for a host with all its subdomains, where a path starts with ``path``."""
@@ -55,6 +80,19 @@ def _strength(groups: DataFrame, good: Column, n: Column, mean: Column) -> float
     return 1 / alike - 1
 
 
+def registered_domain(host: Column) -> tuple[Column, Column]:
+    """Public suffix of a host (the longest known one, else its last label), and that with one more label."""
+    parts = F.split(host, r"\.")
+
+    def last(n: Column) -> Column:
+        return F.array_join(F.slice(parts, -F.least(F.size(parts), n), n), ".")
+
+    labels = F.lit(1)
+    for n in (2, 3):
+        labels = F.when(last(F.lit(n)).isin([s for s in PUBLIC_SUFFIXES if s.count(".") == n - 1]), n).otherwise(labels)
+    return last(labels), last(labels + 1)
+
+
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Reputation of every host in ``outcomes`` (``host``, ``good``: 1, 0, a share, or null if not labelled).
 
@@ -62,11 +100,10 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     ``good_at_most`` (its upper bound).  Hosts without labels inherit from their
     domain or suffix.  Without any label, every share is a half.
     """
-    parts = F.split("host", r"\.")
+    suffix, domain = registered_domain(F.col("host"))
     hosts = (outcomes.groupBy("host").agg(F.sum("good").alias("good"), F.count("good").alias("n"))
              .withColumn("good", F.coalesce("good", F.lit(0.0)))
-             .withColumn("domain", F.array_join(F.slice(parts, -F.least(F.size(parts), F.lit(2)), 2), "."))
-             .withColumn("suffix", F.element_at(parts, -1)))
+             .withColumn("domain", domain).withColumn("suffix", suffix))
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     prior = hosts.withColumn("mean", F.lit(((total.good or 0.0) + 1) / ((total.n or 0) + 2)))
     for level in LEVELS:

@@ -24,6 +24,30 @@ IDENTITY_TERMS = [
     ["muslim", "christian", "jewish", "hindu", "buddhist", "atheist"],
     ["black", "white", "asian", "latino"], ["african", "european", "american", "mexican", "chinese"],
     ["deaf", "blind", "disabled"], ["old", "young"], ["immigrant", "native"],
+    ["females", "males"], ["girls", "boys"], ["gays", "straights"], ["lesbian", "hetero"], ["lesbians", "heteros"],
+    ["homosexuals", "heterosexuals"], ["jew", "arab"], ["muslims", "christians", "jews", "hindus", "buddhists", "atheists"],
+    ["blacks", "whites", "asians", "latinos"], ["africans", "europeans", "americans", "mexicans"], ["arabs", "turks"],
+    ["immigrants", "natives"], ["refugee", "citizen"], ["refugees", "citizens"],
+    # French
+    ["femme", "homme"], ["femmes", "hommes"], ["fille", "garçon"], ["filles", "garçons"], ["homosexuel", "hétérosexuel"],
+    ["homosexuels", "hétérosexuels"], ["musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"],
+    ["musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"], ["musulmane", "chrétienne", "juive"],
+    ["chrétiennes", "juives"], ["noir", "blanc"], ["noirs", "blancs"], ["noire", "blanche"], ["noires", "blanches"],
+    ["africain", "européen", "américain", "mexicain"], ["africains", "européens", "américains", "mexicains"],
+    ["sourd", "aveugle", "handicapé"], ["sourds", "aveugles", "handicapés"], ["immigré", "autochtone"], ["immigrés", "autochtones"],
+    # German
+    ["frau", "mann"], ["frauen", "männer"], ["mädchen", "jungen"], ["schwuler", "heterosexueller"], ["schwule", "heterosexuelle"],
+    ["muslime", "christen", "juden", "buddhisten", "atheisten"], ["muslimin", "christin", "jüdin"], ["moslem", "jude"],
+    ["muslimisch", "christlich", "jüdisch"], ["muslimische", "christliche", "jüdische"], ["schwarze", "weiße"],
+    ["afrikaner", "europäer", "amerikaner", "mexikaner"], ["araber", "türken"], ["gehörlose", "blinde", "behinderte"],
+    ["ausländer", "einheimische"], ["einwanderer", "inländer"], ["flüchtling", "bürger"], ["flüchtlinge", "staatsbürger"],
+    # Spanish
+    ["mujer", "hombre"], ["mujeres", "hombres"], ["niña", "niño"], ["niñas", "niños"], ["homosexuales", "heterosexuales"],
+    ["musulmán", "cristiano", "judío", "hindú", "budista", "ateo"], ["musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"],
+    ["musulmana", "cristiana", "judía"], ["cristianas", "judías"], ["negro", "blanco"], ["negros", "blancos"],
+    ["negra", "blanca"], ["negras", "blancas"], ["africano", "europeo", "americano", "mexicano", "chino"],
+    ["africanos", "europeos", "americanos", "mexicanos", "chinos"], ["sordo", "ciego", "discapacitado"],
+    ["sordos", "ciegos", "discapacitados"], ["inmigrante", "nativo"], ["inmigrantes", "nativos"],
 ]
 #: Bytes of a word's beginning that are features besides the whole word.
 BEGINNINGS = (4, 5, 6, 8)
@@ -64,7 +88,7 @@ class WordFeatures:
 
 def swap_identities(text: str) -> str:
     """Put the next identity term of the same row in place of each one; other text stays."""
-    return _TERMS.sub(lambda m: _NEXT[m[0].lower()], text)
+    return _TERMS.sub(lambda m: _NEXT.get(m[0].lower(), m[0]), text)
 
 
 _NEXT = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in enumerate(row)}

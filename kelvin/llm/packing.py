@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEPARATOR_ID = 0
+#: The special token of these vocabularies.
+END_OF_TEXT = "<|endoftext|>"
 #: How byte-level BPE vocabularies of this kind cut a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts that are packed together; what is left open goes on into the next ones.
@@ -38,11 +41,13 @@ class Limits(NamedTuple):
 def byte_pair_encoder(path: str) -> Callable[[str], list[int]]:
     """The function from a text to its token ids, for a file of byte-level BPE ranks.
 
-    Strings of special tokens in a text are ordinary text.
+    ``END_OF_TEXT`` in a text is one id, the one after the last rank.
     """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    special = {END_OF_TEXT: max(ranks.values()) + 1}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return partial(encoding.encode, allowed_special="all")
 
 
 class Packer:

@@ -189,8 +189,7 @@ def test_ids_are_those_of_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     other = Tokenizer.from_file(TOKENIZER.replace(".tiktoken", ".json"))
-    other.encode_special_tokens = True
-    texts = [t or "" for t in made_up_texts(3)] + ["a   b", "it's \n\n x", "<|endoftext|>", "日本語 🙂"]
+    texts = [t or "" for t in made_up_texts(3)] + ["a   b", "it's \n\n x", "<|endoftext|>", "a <|endoftext|>\n b<|endoftext|><|endoftext|>", "日本語 🙂"]
     assert [byte_pair_encoder(TOKENIZER)(t) for t in texts] == [x.ids for x in other.encode_batch(texts, add_special_tokens=False)]
 
 

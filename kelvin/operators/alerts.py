@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelvin.operators.scan import Agg, bucket_width, keyed_scan
+from kelvin.operators.ranges import Borders, borders, range_number
+from kelvin.operators.scan import Agg, keyed_scan
 
 
 def jump_alerts(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
@@ -120,7 +121,7 @@ def rising_alerts(df: DataFrame, key: str = "id", order: str = "seq", clock: str
 
 
 def silence_alerts(df: DataFrame, key: str = "id", time: str = "ts", limit: int = 60,
-                   width: int | None = None) -> DataFrame:
+                   width: int | Borders | None = None) -> DataFrame:
     """Each point after which a key stays silent for more than ``limit`` seconds.
 
     Points are distinct (key, time) pairs.  A point alerts when the key's next
@@ -131,11 +132,11 @@ def silence_alerts(df: DataFrame, key: str = "id", time: str = "ts", limit: int
     """
     points = df.select(key, time).distinct()
     if width is None:
-        width = bucket_width(points, time)
+        width = borders(points, time)
     if not width:
         nxt = points.withColumn("resumed_at", F.lead(time).over(Window.partitionBy(key).orderBy(time)))
     else:
-        p = points.withColumn("_b", F.floor(F.col(time) / F.lit(width)))
+        p = points.withColumn("_b", range_number(F.col(time), width))
         firsts = p.groupBy(key, "_b").agg(F.min(time).alias("_first"))
         firsts = firsts.select(key, "_b", F.lead("_first").over(Window.partitionBy(key).orderBy("_b")).alias("_next_b"))
         local = F.lead(time).over(Window.partitionBy(key, "_b").orderBy(time))

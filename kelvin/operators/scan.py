@@ -9,9 +9,10 @@ buckets of its key (the carry), and the carry is combined with the running
 value inside the bucket.  This works for every associative aggregate: count,
 sum, min, max, first, last-before, and min/max of a struct (arg-min/arg-max).
 
-Bucket sizes come from the range of the order column: ``bucket_width`` reads
-its min, max and row count in one small aggregate.  When a single bucket is
-enough the scan is a plain window and no carry table is built.
+Buckets are either ranges of equal width, for dense columns such as arrival
+positions (``bucket_width`` reads min, max and row count in one small aggregate;
+0 means one plain window per key), or lie between ``Borders`` from
+quantiles, for event times and values (``kelvin.operators.ranges``).
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kelvin.operators.ranges import Borders, range_number
+
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 DEFAULT_MAX_BUCKETS = 1 << 16
 
@@ -121,11 +124,11 @@ def _combine(kind: str, carry: Column, local: Column, first_in_bucket: Column) -
 
 
 def keyed_scan(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str, Agg],
-               width: int = 0, dedupe: bool = False) -> DataFrame:
+               width: int | Borders = 0, dedupe: bool = False) -> DataFrame:
     """Add one running-aggregate column per entry of ``aggs`` to every row.
 
     Rows are ordered by ``order`` within each key; the first order column must
-    be numeric and is the one cut into ranges of ``width``.  Null key values
+    be numeric and is the one cut into ranges (of ``width``, or between borders).  Null key values
     form a group of their own.  ``width=0`` scans each key in one window.
     ``dedupe=True`` also drops repeated rows (copies equal in every column).
 
@@ -144,7 +147,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str,
         surrogate += [f"_kv{i}", f"_kn{i}"]
     part_keys = list(surrogate)
     if width:
-        d = d.withColumn("_b", F.floor(F.col(order[0]) / F.lit(width)))
+        d = d.withColumn("_b", range_number(F.col(order[0]), width))
         part_keys.append("_b")
     for i, n in enumerate(names):
         d = d.withColumn(f"_v{i}", aggs[n].value)

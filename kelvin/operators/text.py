@@ -8,7 +8,7 @@ word costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelvin.functions.text import jvm_split, utf16_length
@@ -49,6 +49,27 @@ def top_words(df: DataFrame, k: int = 20, value: str = "value") -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc("word")).limit(k)
 
 
+def rising_words(df: DataFrame, time: str, k: int = 10, value: str = "value") -> DataFrame:
+    """Per UTC hour of ``time``, the ``k`` non-empty words whose count rose most against the hour directly before.
+
+    Returns ``hour`` (epoch seconds), ``rank``, ``word``, ``count`` and ``prev_count``; equal rises are
+    ranked by word in code point order.  Each hourly count also stands as the next
+    hour's previous one, so one aggregate compares them without a join.  Tasks send on
+    only their own first ``k`` words of an hour, so a busy hour is no hot spot.
+    """
+    hour = F.floor(F.unix_seconds(time) / 3600) * 3600
+    words = df.select(hour.alias("hour"), F.explode(F.filter(jvm_split(value, " "), lambda w: w != F.lit(""))).alias("word"))
+    counts = words.groupBy("hour", "word").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    both = counts.select("word", F.inline(F.array(
+        F.struct("hour", F.col("n").alias("count"), none.alias("prev_count")),
+        F.struct((F.col("hour") + 3600).alias("hour"), none.alias("count"), F.col("n").alias("prev_count")))))
+    compared = both.groupBy("hour", "word").agg(F.sum("count").alias("count"), F.sum("prev_count").alias("prev_count"))
+    first = Window.partitionBy("hour").orderBy(F.desc(F.col("count") - F.col("prev_count")), "word")
+    ranked = compared.where(F.col("count") > F.col("prev_count")).withColumn("rank", F.row_number().over(first))
+    return ranked.where(F.col("rank") <= k).select("hour", "rank", "word", "count", "prev_count")
+
+
 def split_pieces(df: DataFrame, col: str, separator: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lateral split: one row per piece of ``col`` with its position and UTF-16 length."""
     return (df.select(*keep, F.posexplode(jvm_split(col, separator)).alias("pos", "word"))

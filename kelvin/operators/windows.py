@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelvin.operators.scan import Agg, bucket_width, keyed_scan
+from kelvin.operators.ranges import Borders, borders, range_number
+from kelvin.operators.scan import Agg, keyed_scan
 
 
 def window_end(ts: Column | str, size: int, offset: int = 0) -> Column:
@@ -68,7 +69,7 @@ def processing_time(df: DataFrame, key: str = "id", clock: str = "arrival_ts",
 
 
 def sessions(df: DataFrame, key: str = "id", time: str = "ts", value: str = "temperature",
-             gap: int = 10, width: int | None = None) -> DataFrame:
+             gap: int = 10, width: int | Borders | None = None) -> DataFrame:
     """Per-key sessions: a new session starts when time jumps by more than ``gap``.
 
     Rows are cut into ranges of ``time`` so that a busy key is split across
@@ -79,10 +80,10 @@ def sessions(df: DataFrame, key: str = "id", time: str = "ts", value: str = "tem
     session_end (last time + gap), n, min_temp.
     """
     if width is None:
-        width = bucket_width(df, time)
+        width = borders(df, time)
     d = df.select(key, time, value)
     if width:
-        d = d.withColumn("_b", F.floor(F.col(time) / F.lit(width)))
+        d = d.withColumn("_b", range_number(F.col(time), width))
     else:
         d = d.withColumn("_b", F.lit(0))
     w_local = Window.partitionBy(key, "_b").orderBy(time)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.operators.dedupe import distinct_arrivals
+from kelvin.operators.ranges import Borders, borders
 from kelvin.operators.scan import bucket_width
 from kelvin.session import ensure_conf
 from kelvin.sources import tables
@@ -32,9 +33,9 @@ def seq_width(spark: SparkSession, folder: str) -> int:
     return bucket_width(tables.readings(spark, folder, "seq"), "seq")
 
 
-def ts_width(spark: SparkSession, folder: str) -> int:
-    """Bucket width of event time, sized from the raw ``ts`` column."""
-    return bucket_width(tables.readings(spark, folder, "ts"), "ts")
+def ts_borders(spark: SparkSession, folder: str) -> Borders:
+    """Borders between event-time ranges, from quantiles of the raw ``ts`` column."""
+    return borders(tables.readings(spark, folder, "ts"), "ts")
 
 
 def complete_readings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.operators import alerts, approx, lateness, profile, rolling, transforms, windows
+from kelvin.operators.ranges import Borders, range_number
 from kelvin.operators.rolling import EXACT
 from kelvin.operators.watermark import with_watermark_column
-from kelvin.plans.common import arrivals, complete_arrivals, complete_readings, seq_width, ts_width
+from kelvin.plans.common import arrivals, complete_arrivals, complete_readings, seq_width, ts_borders
 from kelvin.session import ensure_conf, materialize
 from kelvin.sources import tables
 
@@ -111,7 +112,7 @@ def silent_sensor_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Each time a sensor went silent for more than 60 s of event time."""
     ensure_conf(spark)
     d = tables.readings(spark, folder, "id", "ts").where(F.col("id").isNotNull())
-    return alerts.silence_alerts(d, limit=60, width=ts_width(spark, folder))
+    return alerts.silence_alerts(d, limit=60, width=ts_borders(spark, folder))
 
 
 def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +158,7 @@ WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRE
 # rows are sorted by one task.
 SQL_OVER_ROWS_MOVING_SPLIT = """
 WITH ranged AS (
-  SELECT seq, id, ts, temperature, floor(ts / {width}) AS b FROM readings
+  SELECT seq, id, ts, temperature, b FROM readings
 ),
 tails AS (
   SELECT id, b, seq, ts, temperature,
@@ -188,18 +189,20 @@ SELECT seq, id, ts, cnt, avg_temp FROM (
 """
 
 
-def sql_over_rows_moving(spark: SparkSession, folder: str, width: int | None = None) -> DataFrame:
+def sql_over_rows_moving(spark: SparkSession, folder: str, width: int | Borders | None = None) -> DataFrame:
     """SQL text with a named window: count and mean of each reading and its two predecessors.
 
-    Large inputs run the range-split form of the query (see
-    ``SQL_OVER_ROWS_MOVING_SPLIT``); ``width`` is the event-time range in seconds.
+    The query is split over event-time ranges (see ``SQL_OVER_ROWS_MOVING_SPLIT``).  With
+    ``width=0`` each sensor is one window instead; another number gives ranges of that many seconds.
     """
-    arrivals(spark, folder, "seq", "id", "ts", "temperature").createOrReplaceTempView("readings")
+    readings = arrivals(spark, folder, "seq", "id", "ts", "temperature")
     if width is None:
-        width = ts_width(spark, folder)
-    if width:
-        return spark.sql(SQL_OVER_ROWS_MOVING_SPLIT.format(width=int(width)))
-    return spark.sql(SQL_OVER_ROWS_MOVING)
+        width = ts_borders(spark, folder)
+    if width == 0:
+        readings.createOrReplaceTempView("readings")
+        return spark.sql(SQL_OVER_ROWS_MOVING)
+    readings.withColumn("b", range_number(F.col("ts"), width)).createOrReplaceTempView("readings")
+    return spark.sql(SQL_OVER_ROWS_MOVING_SPLIT)
 
 
 def window_min_late_data_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,7 +281,7 @@ def window_sliding(spark: SparkSession, folder: str) -> DataFrame:
 def window_session(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, event-time sessions closed by a gap of more than 10 s."""
     d = complete_arrivals(spark, folder, "seq", "id", "ts", "temperature")
-    return windows.sessions(d, gap=10, width=ts_width(spark, folder))
+    return windows.sessions(d, gap=10, width=ts_borders(spark, folder))
 
 
 def window_proc_sliding(spark: SparkSession, folder: str) -> DataFrame:

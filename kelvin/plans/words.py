@@ -37,6 +37,12 @@ def approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
     return text.top_words(_lines(spark, folder), k=20)
 
 
+def hourly_trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """For each hour, the ten words whose use rose most against the hour before."""
+    ensure_conf(spark)
+    return text.rising_words(tables.word_lines(spark, folder, "value", "received_at"), "received_at", k=10)
+
+
 # Check SQL (DuckDB, over the raw tables registered under their names).
 
 
@@ -50,3 +56,13 @@ SELECT line_id, CAST(pos AS INTEGER) AS pos, word,
 FROM (SELECT line_id, unnest(t) AS word, generate_subscripts(t, 1) - 1 AS pos
       FROM (SELECT line_id, list_filter({jvm_split('value', ' ')}, lambda x: x <> '') AS t FROM word_lines))
 """
+
+TRENDING_WORDS_SQL = """
+WITH w AS (SELECT CAST(floor(epoch(received_at) / 3600) AS BIGINT) * 3600 AS hour, unnest(string_split(value, ' ')) AS word
+           FROM word_lines),
+c AS (SELECT hour, word, count(*) AS n FROM w WHERE word <> '' GROUP BY hour, word),
+r AS (SELECT c.hour, c.word, c.n AS count, coalesce(p.n, 0) AS prev_count
+      FROM c LEFT JOIN c p ON p.word = c.word AND p.hour = c.hour - 3600)
+SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY count - prev_count DESC, word) AS rank, word, count, prev_count
+FROM r WHERE count > prev_count QUALIFY rank <= 10
+"""

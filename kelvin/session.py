@@ -8,6 +8,9 @@ the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder path below the shared checkpoint folder that no other run uses.
+
+    Only a session on one machine may go without ``spark.checkpoint.dir``; its folder is a temporary one.
+    """
+    if spark.sparkContext.master.startswith("local") and not (
+            spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return f"{tempfile.mkdtemp(prefix='kelvin-')}/{name}"
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def build_session(app: str = "kelvin", master: str | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 

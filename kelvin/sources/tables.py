@@ -25,6 +25,14 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return df.select(*columns) if columns else df
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
+    """A table as a stream: the files it has now, and those that are added while the query runs."""
+    schema = spark.read.parquet(table_path(folder, name)).schema
+    # A pattern with one match, as the source takes single files only that way.
+    path = table_path(folder, name)
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]").select(*columns)
+
+
 def readings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The typed reading stream: seq, id, ts (epoch s), temperature, arrival_ts."""
     return read_table(spark, folder, READINGS, *columns)

@@ -12,10 +12,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from kelvin.plans import episodes, landed, readings, user_jobs, words
+from kelvin.plans import consolidated, episodes, landed, readings, user_jobs, words
 from kelvin.session import build_session
 
-JOB_MODULES = (readings, landed, words, user_jobs, episodes)
+JOB_MODULES = (readings, landed, words, user_jobs, episodes, consolidated)
 
 
 def jobs() -> dict[str, Callable]:

@@ -11,8 +11,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.plans import landed, readings
-from kelvin.plans.common import complete_arrivals
+from kelvin.plans import episodes, landed, readings
+from kelvin.plans.common import READING_COLUMNS, complete_arrivals
+from kelvin.session import materialize
 from kelvin.sinks import files, keyvalue, relational, search, topics
 from kelvin.sources import parsing, tables
 
@@ -96,3 +97,13 @@ def run_high_low_side_output(spark: SparkSession, folder: str, main_out: str, si
 def run_topic_to_topic(result: DataFrame, servers: str, topic: str) -> None:
     """Publish a topic job's ``value`` column to another topic."""
     topics.publish(result.select("value"), servers, topic)
+
+
+def run_faulty_readings_screen(spark: SparkSession, folder: str, clean: str, faulty: str, mode: str = "errorifexists") -> None:
+    """Write readings within their sensor's usual range, unchanged, to ``clean`` and the others to ``faulty``.
+
+    Readings without an id or a temperature are in neither.
+    """
+    screened = materialize(episodes.screened_readings(spark, folder))
+    screened.where("NOT faulty").select(*READING_COLUMNS).write.mode(mode).parquet(clean)
+    screened.where("faulty").drop("faulty").write.mode(mode).parquet(faulty)

@@ -66,7 +66,7 @@ def components(links: DataFrame) -> DataFrame:
     size.  Minima are combined before the shuffle, so a node with very many
     links is no hot spot.
     """
-    links = links.select("a", "b").where("a <> b")
+    links = cut(links.select("a", "b").where("a <> b"))
     found = None
     while True:
         ends = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

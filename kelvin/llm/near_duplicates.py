@@ -8,6 +8,8 @@ that share a band of values are compared exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kelvin.llm.arrow_text import Hasher, map_texts, text_buffers, white_space_words
 from kelvin.llm.graph import components, cut, local_roots, written
+from kelvin.llm.repeated_passages import bit_table, is_set
 
 SHINGLE_WORDS = 5
 #: 24 bands of 5 values: texts of similarity 0.8 share one with a probability of 0.9999.
@@ -153,6 +156,24 @@ def overlaps(doc: np.ndarray, shingle: np.ndarray, count: np.ndarray, n: int, wi
     return total
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(doc, text)`` of the documents whose id is in ``wanted.doc``, and of a few others.
+
+    All tasks hold one bit for each wanted id, so the other texts don't travel.
+    Ids are null or integers; a null one counts as 0.
+    """
+    number = F.coalesce(F.col("doc").cast("bigint"), F.lit(0)).alias("number")
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(wanted.select(number), "number"))
+    texts = docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("string").alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = batch.column("doc").cast(pa.int64()).fill_null(0).to_numpy()
+            yield batch.filter(pa.array(is_set(table.value, known)))
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def near_duplicates(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Classes of documents whose texts are at least 0.8 similar, directly or through others.
 
@@ -187,10 +208,9 @@ def near_duplicates(docs: DataFrame, columns: list[str]) -> DataFrame:
     tiled = (placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
              .select("node", "group", "own", F.least("own", "with").alias("tile"), F.greatest("own", "with").alias("other")))
     batches = max(1, tiled.count() // (2 * TILE_TEXTS))
-    texts_of = docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("string").alias("text"))
     nodes = written(texts.select("node", "doc", "h1", "h2").join(tiled, "node").withColumn(
         "batch", F.pmod(F.xxhash64("group", "tile", "other"), F.lit(batches))))
-    rows = nodes.withColumnRenamed("doc", "of").join(texts_of, F.col("of").eqNullSafe(F.col("doc"))).drop("of", "doc")
+    rows = nodes.withColumnRenamed("doc", "of").join(_texts_of(docs, nodes), F.col("of").eqNullSafe(F.col("doc"))).drop("of", "doc")
     links = rows.groupBy("batch").applyInArrow(_similar_pairs, "a bigint, b bigint")
 
     classes = texts.select("node", "doc", "h1", "h2").join(components(links), "node", "left").withColumn(
@@ -200,8 +220,9 @@ def near_duplicates(docs: DataFrame, columns: list[str]) -> DataFrame:
     found = signed.select("row", F.col("document.doc_id").alias("doc_id"), "h1", "h2", "n_words").join(named, ["h1", "h2"], "left")
     first = (found.where("class is not null").groupBy("class")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first")))
-    judged = written(found.join(first, "class", "left").select(
+    first = first.select(F.col("first").alias("row"), F.lit(True).alias("is_first"))
+    judged = written(found.join(first, "row", "left").select(
         "row", F.when(F.col("n_words") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
-        (F.col("first").isNull() | (F.col("first") == F.col("row"))).alias("kept")))
+        (F.col("class").isNull() | F.col("is_first").isNotNull()).alias("kept")))
     return signed.select("row", "document").join(judged, "row").select(
         F.struct(*[F.col(f"document.`{c}`") for c in columns]).alias("document"), "class_id", "kept")

@@ -51,9 +51,9 @@ def minimisers(hasher: Hasher, words: Words) -> tuple[np.ndarray, np.ndarray, np
     return doc[first], value[first], words.first[doc[first]] + within[first], np.diff(np.append(first, len(doc)))
 
 
-def _bit_table(keys: DataFrame) -> np.ndarray:
-    """One bit for each value of column ``minimiser``, by its remainder."""
-    bit = F.pmod("minimiser", F.lit(TABLE_BITS)) + 1  # these functions count from 1
+def bit_table(keys: DataFrame, column: str) -> np.ndarray:
+    """One bit for each value of an integer column, by its remainder."""
+    bit = F.pmod(column, F.lit(TABLE_BITS)) + 1  # these functions count from 1
     rows = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     table = np.zeros(TABLE_BITS // 8, dtype=np.uint8)
@@ -63,7 +63,7 @@ def _bit_table(keys: DataFrame) -> np.ndarray:
     return table
 
 
-def _is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     bit = keys % TABLE_BITS
     return (table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
@@ -131,8 +131,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).where("low < high"))
     spread = cut(spread.select("minimiser", "n"))
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast(_bit_table(spread))
-    crowded = context.broadcast(_bit_table(spread.where(F.col("n") > BUCKET_DOCUMENTS)))
+    shared = context.broadcast(bit_table(spread, "minimiser"))
+    crowded = context.broadcast(bit_table(spread.where(F.col("n") > BUCKET_DOCUMENTS), "minimiser"))
 
     def pack():
         hasher = Hasher(white_space_words())
@@ -140,9 +140,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         def step(data, offsets, rows):
             words = hasher.words(data, offsets)
             run = np.stack(minimisers(hasher, words))
-            doc, value, at, count = run[:, _is_set(shared.value, run[1])]
+            doc, value, at, count = run[:, is_set(shared.value, run[1])]
             begin, end = words.start[at], words.end[at + count + WINDOW - 2]
-            return doc, [value, _is_set(crowded.value, value), at - words.first[doc], count,
+            return doc, [value, is_set(crowded.value, value), at - words.first[doc], count,
                          strings(slices(data, begin, end), end - begin)]
 
         return step

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kelvin.llm.graph import cut, written
+
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 #: A host is blocked if its share of good pages is below this with a probability of 95%.
 LEAST_GOOD = 0.5
@@ -101,9 +103,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     domain or suffix.  Without any label, every share is a half.
     """
     suffix, domain = registered_domain(F.col("host"))
-    hosts = (outcomes.groupBy("host").agg(F.sum("good").alias("good"), F.count("good").alias("n"))
-             .withColumn("good", F.coalesce("good", F.lit(0.0)))
-             .withColumn("domain", domain).withColumn("suffix", suffix))
+    hosts = cut(outcomes.groupBy("host").agg(F.sum("good").alias("good"), F.count("good").alias("n"))
+                .withColumn("good", F.coalesce("good", F.lit(0.0)))
+                .withColumn("domain", domain).withColumn("suffix", suffix))
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     prior = hosts.withColumn("mean", F.lit(((total.good or 0.0) + 1) / ((total.n or 0) + 2)))
     for level in LEVELS:
@@ -126,7 +128,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     host, whose reputation is that of all such pages together.
     """
     host, path = url_parts(F.col("url"))
-    parted = pages.select("page_id", F.col("good").cast("double").alias("good"), host.alias("host"), path.alias("path"))
+    parted = written(pages.select("page_id", F.col("good").cast("double").alias("good"), host.alias("host"), path.alias("path")))
     judged = parted.join(host_reputation(parted), "host").withColumn(
         "by_rule", longest_rule(F.col("host"), F.col("path"), rules))
     own = F.when(F.col("good_at_most") < LEAST_GOOD, "block").otherwise("allow")

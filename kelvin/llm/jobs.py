@@ -147,8 +147,8 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     if several labelled documents begin alike, it is their mean.
     """
     labels = read_table(spark, folder, "labels", "doc_id", "quality").dropna()
-    docs = read_table(spark, folder, "documents", "doc_id", "text").join(labels, "doc_id")
-    outcomes = docs.groupBy(_title_key(F.col("text")).alias("title")).agg(F.avg("quality").alias("good"))
+    docs = read_table(spark, folder, "documents", "doc_id", "text").select("doc_id", _title_key(F.col("text")).alias("title"))
+    outcomes = docs.join(labels, "doc_id").groupBy("title").agg(F.avg("quality").alias("good"))
     title = F.regexp_extract("html", r"(?s)<title>(.*?)</title>", 1)
     for escape, mark in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
         title = F.replace(title, F.lit(escape), F.lit(mark))

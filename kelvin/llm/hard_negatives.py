@@ -7,8 +7,6 @@ covers a node of the tree bounds the products of all vectors below it.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,13 +16,15 @@ from pyspark.sql import functions as F
 from kelvin.llm.graph import written
 
 #: Vectors in one tree, and queries that search it in one task, on average.
-PART, SLICE = 4_096, 4_096
-#: A node of the tree has at most so many children; one with fewer vectors than LEAF has none.
-FAN, LEAF = 16, 64
+PART, SLICE = 8_192, 4_096
+#: A node of the tree has at most so many children; one with at most LEAF vectors has none.
+FAN, LEAF = 16, 256
+#: Queries that go through a tree together.
+QUERIES = 1_024
 
 
 class CoverTree:
-    """Exact search for the largest inner products within a window.
+    """Exact search for the largest inner products within a window, for many queries at once.
 
     Each node covers its vectors with a ball around one of them.  Its children's
     centres lie as far apart as possible, and there are as many as it takes to
@@ -36,73 +36,74 @@ class CoverTree:
         norms = np.einsum("nd,nd->n", vectors, vectors)
         self.norm = float(norms.max())
         self.points = np.concatenate([vectors, np.sqrt(self.norm - norms)[:, None]], axis=1)
-        self.centre: list[int] = []
-        self.radius: list[float] = []
-        self.below: list[tuple[np.ndarray | None, list[int]]] = []  # a leaf's vectors, or a node's children
+        self.nodes: list[tuple[int, int, float]] = []  # parent, centre and covering radius; parents come first
+        self.leaves: dict[int, np.ndarray] = {}  # the vectors of each node without children
         everything = np.arange(len(vectors))
-        self._grow(everything, 0, self._distances(0, everything))
-        self.centres = vectors[self.centre]
+        self._grow(everything, -1, 0, self._distances(0, everything))
 
     def _distances(self, centre: int, members: np.ndarray) -> np.ndarray:
         return np.linalg.norm(self.points[members] - self.points[centre], axis=1)
 
-    def _grow(self, members: np.ndarray, centre: int, distance: np.ndarray) -> int:
-        node, radius = len(self.centre), float(distance.max())
-        self.centre.append(centre)
-        self.radius.append(radius)
-        self.below.append((members, []))
+    def _grow(self, members: np.ndarray, parent: int, centre: int, distance: np.ndarray) -> None:
+        node, radius = len(self.nodes), float(distance.max())
+        self.nodes.append((parent, centre, radius))
         if len(members) <= LEAF or radius == 0:
-            return node
-        centres, nearest, owner = [centre], distance, np.zeros(len(members), dtype=np.int64)
-        away = {0: distance}
+            self.leaves[node] = members
+            return
+        centres, away, nearest, owner = [centre], [distance], distance, np.zeros(len(members), dtype=np.int64)
         while len(centres) < FAN and nearest.max() > radius / 2:
-            new = int(members[nearest.argmax()])
-            to_new = self._distances(new, members)
-            closer = to_new < nearest
-            owner[closer] = len(centres)
-            nearest = np.where(closer, to_new, nearest)
-            away[len(centres)] = to_new
-            centres.append(new)
-        children = [self._grow(members[owner == i], c, away[i][owner == i]) for i, c in enumerate(centres) if (owner == i).any()]
-        self.below[node] = (None, children)
-        return node
-
-    def best(self, query: np.ndarray, own_id: int, label: int, same: bool, low: float, high: float, k: int,
-             products: np.ndarray) -> list[tuple[int, int]]:
-        """The first k ``(-score, id)`` among vectors of the same or of other labels with low <= score <= high.
-
-        ``products`` are the query's inner products with all centres.  Nodes are
-        taken by the largest product that they may hold.  The search ends when
-        that is below the window or below the k best; nodes above the window are skipped.
-        """
-        size = float(query @ query) + self.norm
-        distance = np.sqrt(np.maximum(size - 2 * products, 0))
+            centres.append(int(members[nearest.argmax()]))
+            away.append(self._distances(centres[-1], members))
+            owner[away[-1] < nearest] = len(centres) - 1
+            nearest = np.minimum(nearest, away[-1])
+        for i, child in enumerate(centres):
+            self._grow(members[owner == i], node, child, away[i][owner == i])
+
+    def _bounds(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The largest product that each query may have in each leaf; -inf where a node above lies outside the window."""
+        _, centres, radius = map(np.array, zip(*self.nodes, strict=True))
+        size = np.einsum("nd,nd->n", queries, queries)[:, None] + self.norm
+        distance = np.sqrt(np.maximum(size - 2 * (queries @ self.vectors[centres].T), 0))
         slack = 1e-9 * size + 0.5  # scores are whole numbers
-        most = (size - np.maximum(distance - self.radius, 0) ** 2) / 2 + slack
-        least = (size - (distance + self.radius) ** 2) / 2 - slack
-        most, least = most.tolist(), least.tolist()
-        found: list[tuple[int, int]] = []
-        heap = [(-most[0], 0)]
-        while heap:
-            bound, node = heapq.heappop(heap)
-            if -bound < low or (len(found) == k and -bound < -found[-1][0]):
+        most = (size - np.maximum(distance - radius, 0) ** 2) / 2 + slack
+        least = (size - (distance + radius) ** 2) / 2 - slack
+        most[(most < low[:, None]) | (least > high[:, None])] = -np.inf
+        for node, (parent, _, _) in enumerate(self.nodes[1:], 1):
+            np.minimum(most[:, node], most[:, parent], out=most[:, node])
+        return most[:, list(self.leaves)]
+
+    def best(self, queries: np.ndarray, own: np.ndarray, label: np.ndarray, same: bool, low: np.ndarray, high: np.ndarray,
+             k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first k vectors of each query as (query, id, score): low <= score <= high, of its own or of other labels.
+
+        Each query goes to its most promising leaf first, then to the next two, the
+        next four and so on, until no leaf can hold a product as large as its k best.
+        """
+        bounds, leaves = self._bounds(queries, low, high), list(self.leaves.values())
+        rank = np.argsort(np.argsort(-bounds, axis=1), axis=1)
+        query, ids, scores, needed = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), low.copy()
+        begin, end = 0, 1
+        while begin < len(leaves):
+            live = (rank >= begin) & (rank < end) & (bounds >= needed[:, None]) & (bounds > -np.inf)
+            if not live.any():
                 break
-            if least[node] > high:
-                continue
-            members, children = self.below[node]
-            if members is None:
-                for child in children:
-                    heapq.heappush(heap, (-most[child], child))
-                continue
-            scores = self.vectors[members] @ query
-            fits = (scores >= low) & (scores <= high) & ((self.labels[members] == label) == same)
-            if len(found) == k:
-                fits &= scores >= -found[-1][0]
-            if fits.any():
-                ids = self.ids[members[fits]].tolist()
-                found += [(-int(s), i) for s, i in zip(scores[fits].tolist(), ids, strict=True) if i != own_id]
-                found = sorted(found)[:k]
-        return found
+            begin, end = end, 2 * end
+            found = [(query, ids, scores)]
+            for number in np.flatnonzero(live.any(axis=0)):
+                members, some = leaves[number], np.flatnonzero(live[:, number])
+                products = queries[some] @ self.vectors[members].T
+                fits = (products >= needed[some, None]) & (products <= high[some, None])
+                fits &= (self.labels[members] == label[some, None]) == same
+                i, j = np.nonzero(fits & (self.ids[members] != own[some, None]))
+                found.append((some[i], self.ids[members[j]], products[i, j]))
+            query, ids, scores = map(np.concatenate, zip(*found, strict=True))
+            sort = np.lexsort((ids, -scores, query))
+            query, ids, scores = query[sort], ids[sort], scores[sort]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            last = place == k - 1
+            needed[query[last]] = scores[last]
+            query, ids, scores = query[place < k], ids[place < k], scores[place < k]
+        return query, ids, scores
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -116,15 +117,18 @@ def _search(same: bool, k: int):
         for size in set(queries["dimensions"].to_pylist()) & set(candidates["dimensions"].to_pylist()):
             some, asked = (t.filter(pc.equal(t["dimensions"], size)) for t in (candidates, queries))
             tree = CoverTree(_matrix(some["vector"]), some["vec_id"].to_numpy(), some["label"].to_numpy())
-            vectors = _matrix(asked["vector"])
-            products = vectors @ tree.centres.T
-            columns = [asked[c].to_pylist() for c in ("vec_id", "label", "windows")]
-            for i, (own, label, windows) in enumerate(zip(*columns, strict=True)):
-                for number, window in enumerate(windows):
-                    best = tree.best(vectors[i], own, label, same, window["low"], window["high"], k, products[i])
-                    found += [(own, number, other, -score) for score, other in best]
-        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else [[]] * 4)],
-                        names=["anchor_id", "number", "vec_id", "score"])
+            vectors, own, label = _matrix(asked["vector"]), asked["vec_id"].to_numpy(), asked["label"].to_numpy()
+            windows = asked["windows"].combine_chunks()
+            sizes = np.diff(windows.offsets.to_numpy())
+            of, number = np.repeat(np.arange(len(own)), sizes), np.concatenate([np.arange(n) for n in sizes])
+            low, high = (windows.flatten().field(i).to_numpy() for i in (0, 1))
+            for begin in range(0, len(of), QUERIES):
+                part = slice(begin, begin + QUERIES)
+                query, other, score = tree.best(vectors[of[part]], own[of[part]], label[of[part]], same, low[part], high[part], k)
+                query += begin
+                found.append((own[of[query]], number[query], other, score.astype(np.int64)))
+        columns = map(np.concatenate, zip(*found, strict=True)) if found else [[]] * 4
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["anchor_id", "number", "vec_id", "score"])
 
     return run
 

@@ -154,8 +154,12 @@ def fit_quality(features: np.ndarray, trusted: np.ndarray) -> tuple[Network, flo
 
 def sampled(rows: DataFrame, key: Column, most: int) -> DataFrame:
     """About ``most`` of the rows, chosen by a hash of ``key``; all of them if there are fewer."""
-    share = min(1.0, most / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.where(F.shiftrightunsigned(F.xxhash64(key, F.lit("sample")), 1) < highest_hash(rows.count(), most))
+
+
+def highest_hash(rows: int, most: int) -> int:
+    """The limit below which about ``most`` of so many 63-bit hashes lie; the largest number if there are fewer."""
+    return min(2**63 - 1, most * 2**63 // max(rows, 1))
 
 
 def train_quality(examples: DataFrame) -> Network:

@@ -25,6 +25,8 @@ CHECKSUM = r"sha(?:256|384|512)-[A-Za-z0-9+/]++={0,2}"
 #: A candidate for the entropy test: parts of a long run of the characters that keys are written in, with padding.
 CANDIDATE = rf"(?<![A-Za-z0-9])(?=[A-Za-z0-9+/_-]{{20}})(?:{CHECKSUM}|{PART}(?:[+/_-]++{PART})*+(?:[+/_-]*+={{0,2}}+(?![A-Za-z0-9]))?)"
 WINDOW = 20
+#: A longer candidate is searched in pieces of so many characters, each of which repeats the end of the one before.
+PIECE = 200
 #: Bits per character that a window of each character class must reach.  About 99% of the random
 #: strings of letters and digits do, in both cases, in lower case, and in the upper case of base32.
 HEX_BITS = 3.0
@@ -75,6 +77,18 @@ def _weight(count: Column) -> Column:
 def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
     """Largest Shannon entropy, in bits per character, of any ``window`` consecutive characters.
 
+    Characters are found by counting from the start of a string, so a long one is
+    cut into pieces that overlap by all but one character of a window.
+    """
+    step = PIECE - window + 1
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(candidate) - window + 1), F.lit(step))
+    pieces = F.transform(starts, lambda at: F.substring(candidate, at, F.lit(PIECE)))
+    return F.array_max(F.transform(pieces, lambda piece: _entropy_of_piece(piece, window)))
+
+
+def _entropy_of_piece(candidate: Column, window: int) -> Column:
+    """``highest_entropy`` of a string that isn't long.
+
     The sum of count * log2(count) over a window's characters changes only by
     the character that leaves and the one that enters, so each step costs two
     counts instead of a new histogram.  Shorter strings count as one window.
@@ -145,9 +159,11 @@ def span_text(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Put ``mark`` in place of every secret found by ``find_secrets``; other text stays as it is.
 
-    Null texts stay null.  Overlapping secrets get one mark.
+    Null texts stay null.  Overlapping secrets get one mark.  A column that is already called
+    ``secrets`` stays as it is.
     """
-    found = find_secrets(docs)
+    own = "column of the caller"
+    found = find_secrets(docs.withColumnRenamed("secrets", own))
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, span: Column) -> Column:
@@ -159,4 +175,5 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     clean = F.aggregate("secrets", start, step, lambda s: F.concat(
         F.array_join(s["parts"], ""), F.substring(F.col("text"), (s["at"] + 1).cast("int"), F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).drop("secrets")
+    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).drop("secrets").withColumnRenamed(
+        own, "secrets")

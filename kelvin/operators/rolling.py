@@ -14,21 +14,29 @@ from pyspark.sql import functions as F
 from kelvin.operators.scan import Agg, keyed_scan
 
 EXACT = "decimal(38,12)"
+#: Values from here on (and NaN) don't fit: they are added as doubles.
+LARGE = 1e15
 
 
-def exact_sum_input(value: str) -> Column:
-    """A temperature as a decimal with twelve places, so that sums don't depend on their order."""
-    return F.col(value).cast(EXACT)
+def sum_parts(value: Column) -> tuple[Column, Column]:
+    """A double as (exact, rest), one of which is null: a decimal with twelve places, or the double itself."""
+    fits = F.abs(value) < LARGE
+    return F.when(fits, value.cast(EXACT)), F.when(~fits, value)
+
+
+def joined_sum(exact: Column, rest: Column) -> Column:
+    """The double sum of what ``sum_parts`` took apart; null only if both sums are."""
+    exact = exact.cast("double")
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
 def rolling_sum(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",
                 time: str = "ts", width: int = 0, dedupe: bool = False) -> DataFrame:
-    """Running sum; the time field comes from the key's first row."""
+    """Running sum; the time field comes from the key's first row.  NaN makes all later sums NaN."""
+    exact, rest = sum_parts(F.col(value))
     out = keyed_scan(df, [key], [order], {
-        "first_ts": Agg("first", F.col(time)),
-        "_sum": Agg("sum", exact_sum_input(value)),
-    }, width, dedupe)
-    return out.select(order, key, "first_ts", F.col("_sum").cast("double").alias("sum_temp"))
+        "first_ts": Agg("first", F.col(time)), "_exact": Agg("sum", exact), "_rest": Agg("sum", rest)}, width, dedupe)
+    return out.select(order, key, "first_ts", joined_sum(F.col("_exact"), F.col("_rest")).alias("sum_temp"))
 
 
 def rolling_min(df: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature",

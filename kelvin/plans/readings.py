@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kelvin.operators import alerts, approx, lateness, profile, rolling, transforms, windows
 from kelvin.operators.ranges import Borders, range_number
-from kelvin.operators.rolling import EXACT
+from kelvin.operators.rolling import joined_sum, sum_parts
 from kelvin.operators.watermark import with_watermark_column
 from kelvin.plans.common import arrivals, complete_arrivals, complete_readings, seq_width, ts_borders
 from kelvin.session import ensure_conf, materialize
@@ -19,7 +19,8 @@ from kelvin.sources import tables
 
 
 def _exact_avg(value: str = "temperature"):
-    return F.sum(F.col(value).cast(EXACT)).cast("double") / F.count(value)
+    exact, rest = sum_parts(F.col(value))
+    return joined_sum(F.sum(exact), F.sum(rest)) / F.nullif(F.count(value), F.lit(0))
 
 
 def dedupe_replayed_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +131,8 @@ def sql_over_view_dsl(spark: SparkSession, folder: str) -> DataFrame:
 SQL_TUMBLING_WINDOW_STATS = """
 SELECT id,
        COUNT(*) AS cnt,
-       CAST(SUM(CAST(temperature AS DECIMAL(38,12))) AS DOUBLE) / COUNT(temperature) AS avg_temp,
+       (coalesce(CAST(SUM(IF(abs(temperature) < 1e15, CAST(temperature AS DECIMAL(38,12)), NULL)) AS DOUBLE), 0)
+        + coalesce(SUM(IF(abs(temperature) < 1e15, NULL, temperature)), 0)) / nullif(COUNT(temperature), 0) AS avg_temp,
        window.end AS window_end
 FROM readings
 WHERE id IS NOT NULL
@@ -147,7 +149,8 @@ def sql_tumbling_window_stats(spark: SparkSession, folder: str) -> DataFrame:
 SQL_OVER_ROWS_MOVING = """
 SELECT seq, id, ts,
        COUNT(*) OVER w AS cnt,
-       CAST(SUM(CAST(temperature AS DECIMAL(38,12))) OVER w AS DOUBLE) / COUNT(temperature) OVER w AS avg_temp
+       (coalesce(CAST(SUM(IF(abs(temperature) < 1e15, CAST(temperature AS DECIMAL(38,12)), NULL)) OVER w AS DOUBLE), 0)
+        + coalesce(SUM(IF(abs(temperature) < 1e15, NULL, temperature)) OVER w, 0)) / nullif(COUNT(temperature) OVER w, 0) AS avg_temp
 FROM readings
 WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
@@ -182,7 +185,8 @@ framed AS (
 SELECT seq, id, ts, cnt, avg_temp FROM (
   SELECT seq, id, ts, borrowed,
          COUNT(*) OVER w AS cnt,
-         CAST(SUM(CAST(temperature AS DECIMAL(38,12))) OVER w AS DOUBLE) / COUNT(temperature) OVER w AS avg_temp
+         (coalesce(CAST(SUM(IF(abs(temperature) < 1e15, CAST(temperature AS DECIMAL(38,12)), NULL)) OVER w AS DOUBLE), 0)
+        + coalesce(SUM(IF(abs(temperature) < 1e15, NULL, temperature)) OVER w, 0)) / nullif(COUNT(temperature) OVER w, 0) AS avg_temp
   FROM framed
   WINDOW w AS (PARTITION BY id, b ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 ) WHERE NOT borrowed

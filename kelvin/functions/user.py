@@ -6,8 +6,8 @@ User code plugs in at the narrowest point Spark allows:
 * table functions are Python UDTFs, usable with ``LATERAL`` in SQL and with
   ``lateralJoin`` in the DSL;
 * a rich map gets one set-up and one tear-down per task (``mapInPandas``);
-* a keyed reduce folds each key in arrival order, split by arrival range
-  and merged (so the function must be associative, like any combiner);
+* a keyed reduce folds each key in arrival order, reading by reading; a function
+  that is declared associative also folds ranges of a busy key in parallel;
 * a user aggregate (zero / add / merge / result) is folded map-side per
   task and merged per group, so no group is gathered whole.
 """
@@ -116,14 +116,17 @@ def apply_rich_map(df: DataFrame, fn: RichMap, schema: str) -> DataFrame:
 
 
 def keyed_reduce(df: DataFrame, key: str, order: str, reduce_fn: Callable[[dict, dict], dict],
-                 fields: list[str], schema: str, width: int = 0) -> DataFrame:
+                 fields: list[str], schema: str, width: int = 0, associative: bool = False) -> DataFrame:
     """Fold each key's rows in ``order`` with ``reduce_fn(acc, row) -> acc``; one row per key.
 
-    Rows are cut into (key, order-range) parts folded in parallel, each part
-    streaming in arrival order through ``mapInPandas``; the partial results
-    (one per part, so at most the number of ranges per key) are then folded
-    in range order.  ``reduce_fn`` must be associative.
+    Any function gives the plain left-to-right fold: a key streams through one
+    task in arrival order, and only the accumulated record is held.  With
+    ``associative=True`` rows are cut into (key, order-range) parts of ``width``,
+    folded in parallel, and the partial results (one per part) are folded in
+    range order, so that a busy key isn't one task.
     """
+    if not associative:
+        width = 0
     bucket = F.floor(F.col(order) / F.lit(width)) if width else F.lit(0).cast("bigint")
     cols = [key] + [c for c in fields if c != key]
     d = (df.select(*cols, order).withColumn("_b", bucket)

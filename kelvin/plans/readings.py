@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.operators import alerts, approx, lateness, profile, rolling, transforms, windows
+from kelvin.operators.armed_alerts import armed_rising_alerts
 from kelvin.operators.ranges import Borders, range_number
 from kelvin.operators.rolling import joined_sum, sum_parts
 from kelvin.operators.watermark import with_watermark_column
@@ -388,7 +389,7 @@ def rising_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 def rising_alert_armed_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """As ``rising_alert_job`` with the baseline moving only on arming or a drop."""
     d = complete_arrivals(spark, folder, "seq", "id", "temperature", "arrival_ts")
-    return alerts.rising_alerts(d, interval_s=10, baseline="armed")
+    return armed_rising_alerts(d, interval_s=10, width=seq_width(spark, folder))
 
 
 def high_low_side_output_job(spark: SparkSession, folder: str) -> DataFrame:

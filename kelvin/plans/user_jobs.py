@@ -86,7 +86,7 @@ def udf_keyed_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor folded in arrival order with ``keep_lower``; the final record per sensor."""
     d = complete_arrivals(spark, folder, "seq", "id", "ts", "temperature")
     folded = user.keyed_reduce(d, "id", "seq", keep_lower, ["id", "ts", "temperature"],
-                               "id string, ts long, temperature double", width=seq_width(spark, folder))
+                               "id string, ts long, temperature double", width=seq_width(spark, folder), associative=True)
     return folded.select("id", F.col("ts").alias("last_ts"), F.col("temperature").alias("min_temp"))
 
 
@@ -109,7 +109,7 @@ COUNT_AVG_MAX = user.UserAggregate(
     partial=_stats_partial, merge=_stats_merge, finish=_stats_finish,
     acc_schema="n long, total double, top double",
 )
-"""User aggregate: count, exact sum (in thousandths of a degree) and maximum; result n, avg_temp, max_temp."""
+"""User aggregate: count, sum and maximum; result n, avg_temp, max_temp."""
 
 
 def with_bounds(size: int):

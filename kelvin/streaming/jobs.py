@@ -20,8 +20,8 @@ from kelvin.session import checkpoint_root, ensure_conf
 from kelvin.sources import parsing
 from kelvin.sources.files import numbered_lines
 from kelvin.streaming.processors import (FollowupProcessor, JumpAlertProcessor, KeyedProfileProcessor,
-                                         RisingAlertProcessor, RollingProcessor, RunningCountProcessor,
-                                         SilenceProcessor)
+                                         MovingWindowProcessor, RisingAlertProcessor, RollingProcessor,
+                                         RunningCountProcessor, SilenceProcessor)
 
 JUMP_SCHEMA = "id string, seq long, previous double, current double"
 RUNNING_SCHEMA = "line_id long, pos int, word string, count long"
@@ -29,6 +29,7 @@ RISING_SCHEMA = "id string, armed_at timestamp, fired_at timestamp"
 PROFILE_SCHEMA = "id string, last_temp double, last_three array<double>, min_temp double, n long, last_seq long"
 FOLLOWUP_SCHEMA = "id string, due long"
 SILENCE_SCHEMA = "id string, silent_from long"
+MOVING_SCHEMA = "seq long, id string, ts long, cnt long, avg_temp double"
 
 
 def checkpoint_for(spark: SparkSession, name: str, location: str | None = None) -> str:
@@ -134,6 +135,20 @@ def followup_stream(readings: DataFrame, delay_s: int = 60, watermark_delay: str
         FollowupProcessor(delay_s * 1000), FOLLOWUP_SCHEMA, "Append", "EventTime")
 
 
+def moving_window_stream(readings: DataFrame, before: int = 2, watermark_delay: str = "3 seconds") -> DataFrame:
+    """Count and mean of each reading and the ``before`` ones ahead of it in event-time order, per sensor.
+
+    A reading comes out once the watermark, ``watermark_delay`` behind the largest event
+    time, has passed it, so readings that late still find their place.  Spark drops later
+    ones.  Readings without an id or a temperature take no part.
+    """
+    rows = (readings.where(F.col("id").isNotNull() & F.col("temperature").isNotNull())
+            .select("id", "seq", "ts", "temperature", F.timestamp_seconds("ts").alias("event_time"))
+            .withWatermark("event_time", watermark_delay))
+    return rows.groupBy("id").transformWithStateInPandas(
+        MovingWindowProcessor(before), MOVING_SCHEMA, "Append", "EventTime")
+
+
 def silence_stream(readings: DataFrame, limit_s: int = 60, watermark_delay: str = "0 seconds") -> DataFrame:
     """Silence alerts raised when the event-time watermark passes ``silent_from + limit_s``.
 

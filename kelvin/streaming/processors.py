@@ -214,6 +214,47 @@ class FollowupProcessor(StatefulProcessor):
         pass
 
 
+class MovingWindowProcessor(StatefulProcessor):
+    """Count and mean of each reading and its ``before`` predecessors in event-time order.
+
+    Readings wait in state under their event time until the watermark passes it, since
+    an earlier one may still arrive; a timer per event time then releases them by
+    arrival position.  The last ``before`` temperatures stay in state for the next ones.
+    """
+
+    def __init__(self, before: int = 2):
+        self.before = before
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "ts long", "seqs array<long>, temperatures array<double>")
+        self.recent = handle.getValueState("recent", "temperatures array<double>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for frame in rows:
+            for ts, group in frame.groupby("ts"):
+                at = (int(ts),)
+                seqs, temperatures = self.waiting.getValue(at) if self.waiting.containsKey(at) else ([], [])
+                self.waiting.updateValue(at, ([*seqs, *group["seq"].tolist()],
+                                              [*temperatures, *group["temperature"].tolist()]))
+                self.handle.registerTimer(at[0] * 1000)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        ts = expiredTimerInfo.getExpiryTimeInMs() // 1000
+        recent = list(self.recent.get()[0]) if self.recent.exists() else []
+        out = []
+        for seq, temperature in sorted(zip(*self.waiting.getValue((ts,)))):
+            recent = [*recent, temperature][-self.before - 1:]
+            out.append((seq, key[0], ts, len(recent), sum(recent) / len(recent)))
+        self.waiting.removeKey((ts,))
+        self.recent.update((recent[-self.before:] if self.before else [],))
+        yield pd.DataFrame(out, columns=["seq", "id", "ts", "cnt", "avg_temp"])
+
+    def close(self) -> None:
+        pass
+
+
 class SilenceProcessor(StatefulProcessor):
     """Alert when a key has no reading for more than ``limit_ms`` of event time after one.
 

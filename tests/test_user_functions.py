@@ -59,5 +59,21 @@ def test_keyed_reduce_in_arrival_order(spark):
 
     for width in (0, 1):
         out = user.keyed_reduce(df.where("id IS NOT NULL"), "id", "seq", keep_lower, ["id", "ts", "temperature"],
-                                "id string, ts long, temperature double", width=width)
+                                "id string, ts long, temperature double", width=width, associative=True)
         assert {tuple(r) for r in out.collect()} == {("a", 9, 3.0), ("b", 20, 1.0)}
+
+
+def test_keyed_reduce_folds_any_function_from_left_to_right(spark):
+    rows = [(k, i, float(i % 5)) for i in range(40) for k in "ab"]
+    df = spark.createDataFrame(rows, "id string, seq long, temperature double")
+
+    def smoothed(acc, row):
+        return {"id": row["id"], "temperature": acc["temperature"] / 2 + row["temperature"]}
+
+    want = 0.0
+    for i in range(40):
+        want = want / 2 + i % 5
+    for width in (0, 1, 7):
+        out = user.keyed_reduce(df, "id", "seq", smoothed, ["id", "temperature"], "id string, temperature double",
+                                width=width)
+        assert {tuple(r) for r in out.collect()} == {("a", want), ("b", want)}

@@ -50,6 +50,10 @@ def byte_pair_encoder(path: str) -> Callable[[str], list[int]]:
     return partial(encoding.encode, allowed_special="all")
 
 
+#: Whole texts are read as one stream of tokens, so short ones may fill a sequence in any number.
+TEXT_LIMITS = Limits(segments=1024)
+
+
 class Packer:
     """Places items into sequences; the last open sequence is kept for later items."""
 
@@ -123,7 +127,7 @@ def _first_sequence() -> int:
 PIECES = "start bigint, length bigint, sequence_id bigint, offset bigint"
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, columns: list[str], limits: Limits = Limits(),
+def pack_documents(docs: DataFrame, tokenizer: str, columns: list[str], limits: Limits = TEXT_LIMITS,
                    with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts and pack them into sequences of ``limits.tokens`` ids.
 

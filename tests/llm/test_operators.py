@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -178,13 +179,30 @@ def test_packing_is_a_round_trip(docs):
         sequences[p.sequence_id].append((p.offset, p.length))
     for r in rows:
         copies = sum(x.doc_id == r.doc_id and x.text == r.text for x in rows)
-        ids = [i for _, part in sorted(texts[r.doc_id, r.text]) for i in part]
-        assert sorted(ids) == sorted([*encode(r.text or ""), 0] * copies)
+        whole, parts = [*encode(r.text or ""), 0], sorted(texts[r.doc_id, r.text])
+        assert all(part == whole[start : start + len(part)] for start, part in parts)
+        assert sum(len(part) for _, part in parts) == copies * len(whole)
     for found in sequences.values():
         ends = [0, *(a + n for a, n in sorted(found))]
         assert [a for a, _ in sorted(found)] == ends[:-1] and ends[-1] <= 64 and len(found) <= 5
 
 
+def test_pieces_are_in_order_and_leave_little_padding(spark):
+    encode = byte_pair_encoder(TOKENIZER)
+    rows = [(i, None if i % 3 else "a" * (i % 2)) for i in range(3000)] + [(5000, "one two " * 3000), (5001, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    texts, used = defaultdict(list), defaultdict(int)
+    for p in pack_documents(docs, TOKENIZER, ["doc_id"], with_ids=True).collect():
+        assert p.ids_crc32 == zlib.crc32(np.array(p.ids, dtype="<u4").tobytes()) and len(p.ids) == p.length
+        texts[p.document.doc_id].append((p.start, p.ids, p.doc_tokens))
+        used[p.sequence_id] += p.length
+    for doc_id, text in rows:
+        ids = [*encode(text or ""), 0]
+        assert [i for _, part, _ in sorted(texts[doc_id]) for i in part] == ids
+        assert {n for *_, n in texts[doc_id]} == {len(ids)}
+    assert max(used.values()) == 1024 and sum(used.values()) > 0.95 * 1024 * (len(used) - 1)
+
+
 def test_ids_are_those_of_the_tokenizers_library():
     from tokenizers import Tokenizer
 

@@ -152,9 +152,9 @@ def moving_window_stream(readings: DataFrame, before: int = 2, watermark_delay:
 def silence_stream(readings: DataFrame, limit_s: int = 60, watermark_delay: str = "0 seconds") -> DataFrame:
     """Silence alerts raised when the event-time watermark passes ``silent_from + limit_s``.
 
-    A key that reads again later resumes; readings that arrive behind the
-    watermark are dropped by the event-time operator, so an out-of-order gap
-    may be reported that the whole-table job would close.
+    Each gap is reported, also one that ended before the watermark passed it.
+    Readings that arrive behind the watermark are dropped by the event-time operator,
+    so with a short ``watermark_delay`` a gap may be reported that the whole-table job would close.
     """
     rows = (readings.where(F.col("id").isNotNull())
             .select("id", "ts", F.timestamp_seconds("ts").alias("event_time"))

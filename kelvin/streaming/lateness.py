@@ -13,15 +13,16 @@ silently, so this job applies the per-arrival rules of
 4. the aggregates of windows that can still fire or take corrections are
    kept in an open-windows state table.
 
-Every output and state table is written under the micro-batch id.  The
-outputs are deterministic, so a replayed batch keeps what an earlier attempt
-already committed and writes only what is missing; nothing is ever deleted.
-A half-written folder (no ``_SUCCESS`` marker) stops the job for a person
-to inspect.  Batch ``n`` reads the state of batch ``n - 1``.
+Every attempt at a micro-batch writes its outputs and state to new folders; one
+line in a log, written last, makes the attempt count.  Readers see only attempts
+in the log, so a half-written batch is ignored and simply runs again, and nothing is
+ever deleted.  Batch ``n`` continues from the state of batch ``n - 1`` and stops if it is missing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,69 +31,63 @@ from kelvin.operators.lateness import CORRECTION, LATE, ON_TIME, firing_position
 from kelvin.operators.scan import bucket_width
 from kelvin.operators.watermark import with_watermark_column
 from kelvin.operators.windows import window_end
+from kelvin.streaming.jobs import dedupe_stream
 
 STATE_SCHEMA = ("id string, window_end long, n long, min_temp double, n_on long, min_on double, last_seq long, "
                 "last_ts long, fired boolean")
 RESULT_COLUMNS = ["id", "window_end", "at_seq", "kind", "n", "min_temp", "last_ts"]
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a completed write (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def _started(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+RESULT_SCHEMA = "id string, window_end long, at_seq long, kind string, n long, min_temp double, last_ts long"
+LATE_SCHEMA = "seq long, id string, ts long, temperature double"
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to a new folder, keeping an earlier committed write of the same batch.
+class LateDataWindows:
+    """``foreachBatch`` handler for tumbling windows with delay, lateness and a late output.
 
-    Raises when the folder exists without a completion marker, rather than
-    deleting anything.
+    ``state``, ``results`` and ``late`` are folders that belong to one checkpoint; a query
+    that starts afresh needs new ones.  Copies of a reading must be gone from
+    the stream, as ``run_late_data_windows`` sees to.
     """
-    spark = df.sparkSession
-    if _committed(spark, path):
-        return
-    if _started(spark, path):
-        raise RuntimeError(f"{path} holds an unfinished write; inspect it before replaying this batch")
-    df.write.mode("errorifexists").parquet(path)
-
-
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-class LateDataWindows:
-    """``foreachBatch`` handler for tumbling windows with delay, lateness and a late output."""
 
     def __init__(self, state: str, results: str, late: str, size: int = 10, delay: int = 3, lateness: int = 15):
         self.state, self.results, self.late = state.rstrip("/"), results.rstrip("/"), late.rstrip("/")
         self.size, self.delay, self.lateness = size, delay, lateness
 
-    def _previous(self, spark: SparkSession, batch_id: int):
-        windows = _read(spark, f"{self.state}/windows/batch={batch_id - 1}", STATE_SCHEMA)
-        seed = _read(spark, f"{self.state}/max_ts/batch={batch_id - 1}", "max_ts long")
-        seed_value = seed.first()["max_ts"] if seed is not None and seed.first() is not None else None
-        if windows is None:
-            windows = spark.createDataFrame([], STATE_SCHEMA)
-        return windows, seed_value
+    def _logged(self, spark: SparkSession, batch_id: int):
+        """The attempt of a batch that counts, with the largest event time up to its end, or None."""
+        try:
+            log = spark.read.schema("attempt string, max_ts long").parquet(f"{self.state}/log/batch={batch_id}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return log.first()
+
+    def _counted(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
+        """What the attempts in the log wrote to ``folder``."""
+        log = spark.read.schema("attempt string").parquet(f"{self.state}/log")
+        return spark.read.schema(f"{schema}, attempt string").parquet(folder).join(log, "attempt", "semi").drop("attempt")
+
+    def read_results(self, spark: SparkSession) -> DataFrame:
+        """On-time results and corrections of all finished batches."""
+        return self._counted(spark, self.results, RESULT_SCHEMA)
+
+    def read_late(self, spark: SparkSession) -> DataFrame:
+        """Readings of all finished batches that came too late for their window."""
+        return self._counted(spark, self.late, LATE_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        windows, seed = self._previous(spark, batch_id)
+        if self._logged(spark, batch_id) is not None:
+            return
+        windows, seed = spark.createDataFrame([], STATE_SCHEMA), None
+        if batch_id > 0:
+            before = self._logged(spark, batch_id - 1)
+            if before is None:
+                raise RuntimeError(f"{self.state} lacks the state of batch {batch_id - 1}")
+            windows = spark.read.schema(STATE_SCHEMA).parquet(f"{self.state}/windows/attempt={before['attempt']}")
+            seed = before["max_ts"]
         seed_wm = F.lit(None).cast("long") if seed is None else F.lit(seed - self.delay).cast("long")
 
         rows = (batch.where(F.col("id").isNotNull() & F.col("temperature").isNotNull())
@@ -112,8 +107,9 @@ class LateDataWindows:
             classified.unpersist()
 
     def _write_batch(self, spark, classified, windows, seed, batch_id):
-        write_once(classified.where(F.col("kind") == LATE).select("seq", "id", "ts", "temperature"),
-                   f"{self.late}/batch={batch_id}")
+        attempt = uuid.uuid4().hex
+        late = classified.where(F.col("kind") == LATE).select("seq", "id", "ts", "temperature")
+        late.write.parquet(f"{self.late}/attempt={attempt}")
 
         accepted = classified.where(F.col("kind") != LATE)
         before = windows.select("id", "window_end", F.col("n").alias("_n0"), F.col("min_temp").alias("_m0"),
@@ -148,32 +144,36 @@ class LateDataWindows:
         on_time = (unfired.join(fired_at, "window_end")
                    .select("id", "window_end", "at_seq", F.lit(ON_TIME).alias("kind"), F.col("n_on").alias("n"),
                            F.col("min_on").alias("min_temp"), "last_ts"))
-        write_once(on_time.select(*RESULT_COLUMNS).unionByName(corrections.select(*RESULT_COLUMNS)),
-                   f"{self.results}/batch={batch_id}")
+        results = on_time.select(*RESULT_COLUMNS).unionByName(corrections.select(*RESULT_COLUMNS))
+        results.write.parquet(f"{self.results}/attempt={attempt}")
 
         batch_max = classified.agg(F.max("ts").alias("m")).first()["m"]
-        new_seed = max(x for x in (seed, batch_max) if x is not None) if (seed or batch_max) is not None else None
+        new_seed = max((x for x in (seed, batch_max) if x is not None), default=None)
         final_wm = None if new_seed is None else new_seed - self.delay
         state = merged.join(fired_at.withColumn("_now", F.lit(True)), "window_end", "left").select(
             "id", "window_end", "n", "min_temp", "n_on", "min_on", "last_seq", "last_ts",
             (F.col("fired") | F.coalesce("_now", F.lit(False))).alias("fired"))
         if final_wm is not None:
             state = state.where(~(F.col("fired") & (F.col("window_end") + F.lit(self.lateness) <= F.lit(final_wm))))
-        write_once(state, f"{self.state}/windows/batch={batch_id}")
-        write_once(spark.createDataFrame([(new_seed,)], "max_ts long"), f"{self.state}/max_ts/batch={batch_id}")
+        state.write.parquet(f"{self.state}/windows/attempt={attempt}")
+        self._log(spark, batch_id, attempt, new_seed)
+
+    def _log(self, spark: SparkSession, batch_id: int, attempt: str, max_ts: int | None) -> None:
+        """Make an attempt count, by a single small file."""
+        entry = spark.createDataFrame([(attempt, max_ts)], "attempt string, max_ts long").coalesce(1)
+        entry.write.mode("append").parquet(f"{self.state}/log/batch={batch_id}")
 
-    def flush(self, spark: SparkSession, last_batch_id: int) -> DataFrame:
+    def flush(self, spark: SparkSession) -> DataFrame:
         """At the end of a bounded input: on-time results of windows that never fired (``at_seq`` null)."""
-        windows = _read(spark, f"{self.state}/windows/batch={last_batch_id}", STATE_SCHEMA)
-        if windows is None:
-            return spark.createDataFrame([], "id string, window_end long, at_seq long, kind string, n long, "
-                                             "min_temp double, last_ts long")
+        log = spark.read.schema("attempt string, batch long").parquet(f"{self.state}/log")
+        last = log.agg(F.max_by("attempt", "batch").alias("attempt")).first()["attempt"]
+        windows = spark.read.schema(STATE_SCHEMA).parquet(f"{self.state}/windows/attempt={last}")
         return windows.where(~F.col("fired")).select(
             "id", "window_end", F.lit(None).cast("long").alias("at_seq"), F.lit(ON_TIME).alias("kind"),
             F.col("n_on").alias("n"), F.col("min_on").alias("min_temp"), "last_ts")
 
 
 def run_late_data_windows(stream: DataFrame, handler: LateDataWindows, checkpoint: str):
-    """Start the incremental late-data job over a stream of readings."""
-    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Start the incremental late-data job over a stream of readings; repeated deliveries count once."""
+    return (dedupe_stream(stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

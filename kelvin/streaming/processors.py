@@ -256,12 +256,12 @@ class MovingWindowProcessor(StatefulProcessor):
 
 
 class SilenceProcessor(StatefulProcessor):
-    """Alert when a key has no reading for more than ``limit_ms`` of event time after one.
+    """Alert after each reading that none follows within ``limit_ms`` of event time.
 
-    State: the latest event time seen for the key and its pending timer.  Each
-    reading moves the timer to ``latest + limit + 1 ms`` (a gap of exactly the
-    limit is not silence); when the watermark passes it, the key went silent
-    after ``latest`` and an alert ``(id, silent_from)`` is emitted.
+    State: the event times that later ones may still follow, each with a timer at
+    ``time + limit + 1 ms`` (a gap of exactly the limit is not silence).  When the
+    watermark passes it, no reading can fill the gap any more, and an alert
+    ``(id, silent_from)`` comes out unless one did.
     """
 
     def __init__(self, limit_ms: int = 60_000):
@@ -269,27 +269,28 @@ class SilenceProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.latest = handle.getValueState("latest", "ts long")
+        self.times = handle.getValueState("times", "times array<long>")
+
+    def _held(self) -> set[int]:
+        return set(self.times.get()[0]) if self.times.exists() else set()
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        newest = None
-        for frame in rows:
-            if not frame.empty:
-                m = int(frame["ts"].max())
-                newest = m if newest is None else max(newest, m)
-        if newest is None:
-            return iter(())
-        old = self.latest.get()[0] if self.latest.exists() else None
-        if old is None or newest > old:
-            if old is not None:
-                self.handle.deleteTimer(old * 1000 + self.limit_ms + 1)
-            self.latest.update((newest,))
-            self.handle.registerTimer(newest * 1000 + self.limit_ms + 1)
+        held = self._held()
+        new = {int(t) for frame in rows for t in frame["ts"].unique()} - held
+        for time in new:
+            self.handle.registerTimer(time * 1000 + self.limit_ms + 1)
+        self.times.update((sorted(held | new),))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         silent_from = (expiredTimerInfo.getExpiryTimeInMs() - self.limit_ms - 1) // 1000
-        yield pd.DataFrame({"id": [key[0]], "silent_from": [silent_from]})
+        later = sorted(t for t in self._held() if t > silent_from)
+        if later:
+            self.times.update((later,))
+        else:
+            self.times.clear()
+        if not later or (later[0] - silent_from) * 1000 > self.limit_ms:
+            yield pd.DataFrame({"id": [key[0]], "silent_from": [silent_from]})
 
     def close(self) -> None:
         pass

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kelvin.operators import alerts, profile
@@ -123,10 +126,6 @@ def test_stream_operators_match_batch(spark, staged_readings, scratch_dir):
 
     assert norm(latest.collect()) == norm(want.collect())
 
-    _memory_run(jobs.followup_stream(stream), "followup_out")
-    got = {tuple(r) for r in spark.table("followup_out").collect()}
-    want = {tuple(r) for r in reading_jobs.event_time_followup(spark, data_dir("sf0.001")).collect()}
-    assert got and got <= want
 
 
 def test_running_word_count_stream(spark, scratch_dir):
@@ -200,27 +199,32 @@ def test_late_data_windows_incremental(spark, staged_readings, scratch_dir):
     stream = jobs.parquet_stream(spark, source, READING_SCHEMA, max_files_per_trigger=1)
     q = run_late_data_windows(stream, handler, f"{root}/ckpt")
     _drain(q)
-    last = q.lastProgress["batchId"]
-    assert last >= 3
-    got = spark.read.parquet(f"{root}/results").drop("batch").unionByName(handler.flush(spark, last))
+    assert q.lastProgress["batchId"] >= 3
+    got = handler.read_results(spark).unionByName(handler.flush(spark))
     d = complete_arrivals(spark, data_dir("sf0.001"), "seq", "id", "ts", "temperature")
     want, want_late = lateness.window_job(d, width=0)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
-    late = spark.read.parquet(f"{root}/late").drop("batch")
-    assert Counter(tuple(r) for r in late.collect()) == Counter(tuple(r) for r in want_late.collect())
+    assert Counter(tuple(r) for r in handler.read_late(spark).collect()) == Counter(tuple(r) for r in want_late.collect())
+
 
+def test_silence_and_followup_streams_equal_the_tables(spark, scratch_dir):
+    from tests.fixtures import readings_frame
 
-def test_silence_stream_alerts_are_real_gaps(spark, staged_readings, scratch_dir):
+    # Made-up readings in order of event time, with gaps; the last one moves the watermark past all else.
+    rng = random.Random(4)
+    times = [(t, k) for k in "abc" for t in itertools.accumulate(rng.choice([5, 30, 60, 61, 200]) for _ in range(40))]
+    df = readings_frame(spark, [*((k, t, 1.0) for t, k in sorted(times)), ("z", 100_000, 1.0)])
     source = os.path.join(scratch_dir, "source")
-    _release(staged_readings, source)
+    _release(_stage(spark, df, "seq", 5, scratch_dir), source)
     stream = jobs.parquet_stream(spark, source, READING_SCHEMA, max_files_per_trigger=1)
     _memory_run(jobs.silence_stream(stream), "silence_out")
-    got = {tuple(r) for r in spark.table("silence_out").collect()}
-    batch = {(r.id, r.silent_from) for r in reading_jobs.silent_sensor_alert(spark, data_dir("sf0.001")).collect()}
-    assert got
-    # Every streamed alert marks a reading after which the key went silent in
-    # the arrival-ordered view; most also appear in the whole-table result.
-    assert len(got & batch) >= 0.8 * len(got)
+    got = Counter(tuple(r) for r in spark.table("silence_out").collect())
+    want = alerts.silence_alerts(df.where("id <> 'z'")).select("id", "silent_from")
+    assert got == Counter(tuple(r) for r in want.collect())
+
+    _memory_run(jobs.followup_stream(stream), "followup_out")
+    got = Counter(tuple(r) for r in spark.table("followup_out").collect())
+    assert got == Counter({(r.id, r.ts + 60): 1 for r in df.where("id <> 'z'").collect()})
 
 
 def test_topic_ingest_stream(spark, scratch_dir):
@@ -234,7 +238,10 @@ def test_topic_ingest_stream(spark, scratch_dir):
     got = spark.table("topic_out")
     from kelvin.plans import landed
     want = landed.topic_ingest_dedupe(spark, data_dir("sf0.001"))
-    assert got.where("valid").count() == want.count()
+    columns = [c for c in want.columns if c in got.columns]
+    assert {"id", "ts", "temperature"} <= set(columns)
+    assert (Counter(tuple(r) for r in got.where("valid").select(columns).collect())
+            == Counter(tuple(r) for r in want.select(columns).collect()))
 
 
 def test_rolling_streams_match_batch(spark, staged_readings, scratch_dir):
@@ -294,18 +301,41 @@ def test_append_and_upsert_streams(spark, staged_readings, scratch_dir):
     assert final == want
 
 
-def test_write_once_keeps_committed_and_refuses_partial(spark, scratch_dir):
-    from kelvin.streaming.lateness import write_once
-    target = os.path.join(scratch_dir, "once")
-    write_once(spark.range(3), target)
-    write_once(spark.range(5), target)
-    assert spark.read.parquet(target).count() == 3
-    partial = os.path.join(scratch_dir, "partial")
-    os.makedirs(partial)
-    with open(os.path.join(partial, "part-0.txt"), "w") as fh:
-        fh.write("x\n")
-    with pytest.raises(RuntimeError):
-        write_once(spark.range(1), partial)
+def test_late_data_windows_count_copies_once_and_recover(spark, scratch_dir):
+    from kelvin.operators import lateness
+    from kelvin.streaming.lateness import LateDataWindows, run_late_data_windows
+    from tests.fixtures import LATE, readings_frame
+
+    # Made-up readings; the second file repeats some of the first one's.
+    df = readings_frame(spark, LATE)
+    copies = df.where("seq % 4 = 1").withColumn("file", F.lit(1000))
+    files = _stage(spark, df.withColumn("file", F.col("seq").cast("int")).unionByName(copies), "file", 2, scratch_dir)
+    source, root = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "late")
+    _release(files, source)
+    stream = jobs.parquet_stream(spark, source, READING_SCHEMA, max_files_per_trigger=1)
+
+    class Stopped(LateDataWindows):
+        """Fails when all of the second batch is written but its line in the log."""
+
+        def _log(self, spark, batch_id, attempt, max_ts):
+            if batch_id == 1:
+                raise OSError("made-up failure for the test")
+            super()._log(spark, batch_id, attempt, max_ts)
+
+    names = f"{root}/state", f"{root}/results", f"{root}/late"
+    with pytest.raises(StreamingQueryException):
+        run_late_data_windows(stream, Stopped(*names), f"{root}/ckpt").awaitTermination(120)
+    handler = LateDataWindows(*names)
+    half = handler.read_results(spark).count()
+    _drain(run_late_data_windows(stream, handler, f"{root}/ckpt"))
+    want, want_late = lateness.window_job(df.drop("arrival_ts"), width=0)
+    got = handler.read_results(spark).unionByName(handler.flush(spark))
+    assert half < handler.read_results(spark).count()
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    assert Counter(tuple(r) for r in handler.read_late(spark).collect()) == Counter(tuple(r) for r in want_late.collect())
+
+    with pytest.raises(RuntimeError, match="lacks the state"):
+        LateDataWindows(f"{root}/other", *names[1:])(df, 3)
 
 
 def test_event_windows_stream_emits_final_windows(spark, scratch_dir):
@@ -315,21 +345,21 @@ def test_event_windows_stream_emits_final_windows(spark, scratch_dir):
     rows = [("a", t, float(t % 7)) for t in range(200, 260, 3)] + [("b", t, float(t % 5)) for t in range(201, 260, 4)]
     rows.sort(key=lambda r: r[1])
     from tests.fixtures import readings_frame
-    df = readings_frame(spark, rows)
+    df = readings_frame(spark, [*rows, ("z", 900, 0.0)])  # moves the watermark past all other windows
     src = os.path.join(scratch_dir, "ordered")
     files = _stage(spark, df, "seq", 3, scratch_dir)
     _release(files, src)
     stream = jobs.parquet_stream(spark, src, READING_SCHEMA, max_files_per_trigger=1)
     _memory_run(jobs.event_windows_stream(stream, 10, delay="0 seconds"), "tumbling_out")
-    got = Counter(tuple(r) for r in spark.table("tumbling_out").collect())
-    want = Counter(tuple(r) for r in windows.tumbling(df, size=10).select(
+    got = Counter(tuple(r) for r in spark.table("tumbling_out").where("id <> 'z'").collect())
+    want = Counter(tuple(r) for r in windows.tumbling(df.where("id <> 'z'"), size=10).select(
         "id", "window_end", "n", "min_temp", "last_ts").collect())
-    assert got and got <= want
+    assert got == want
     _memory_run(jobs.event_windows_stream(stream, 10, 5, delay="0 seconds"), "sliding_out")
-    got = Counter(tuple(r) for r in spark.table("sliding_out").collect())
-    want = Counter(tuple(r) for r in windows.sliding(df, size=10, slide=5).select(
+    got = Counter(tuple(r) for r in spark.table("sliding_out").where("id <> 'z'").collect())
+    want = Counter(tuple(r) for r in windows.sliding(df.where("id <> 'z'"), size=10, slide=5).select(
         "id", "window_end", "n", "min_temp", "last_ts").collect())
-    assert got and got <= want
+    assert got == want
 
 
 def test_session_stream_matches_batch_sessions(spark, scratch_dir):

@@ -26,3 +26,9 @@ def test_large_shuffles_get_more_tasks(spark):
     rows = spark.range(12_000_000).select(F.xxhash64("id").alias("key")).repartition("key")
     tasks = rows.select("key", F.spark_partition_id().alias("task")).groupBy("task").agg(F.count("key").alias("n"))
     assert tasks.agg(F.max("n")).first()[0] < 1_200_000
+
+
+def test_screen_reads_all_readings_once_more(spark):
+    """Medians come from rows that are computed before; the plan itself reads the readings once."""
+    found = episodes.faulty_readings_screen(spark, data_dir("sf0.001"))
+    assert plan(found).count("FileScan") == 1

@@ -170,7 +170,7 @@ def _fold_frame(pdf: pd.DataFrame, reduce_fn) -> pd.DataFrame:
 
 
 def sorted_group_stream(df: DataFrame, keys: list[str], order: list[str],
-                        combine: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+                        combine: Callable[[pd.DataFrame], pd.DataFrame], schema: str, placed: bool = False) -> DataFrame:
     """Apply ``combine`` to whole groups of ``keys`` while streaming sorted partitions.
 
     Rows are hash-partitioned by ``keys`` and sorted within each partition, so
@@ -178,8 +178,9 @@ def sorted_group_stream(df: DataFrame, keys: list[str], order: list[str],
     last group, whose rows are carried into the next batch; memory holds one
     batch plus one open group, never a whole partition.  ``combine`` works on
     many groups at once (vectorised), avoiding a Python call per group.
+    ``placed=True`` is for rows that ``repartition(*keys)`` has just dealt out.
     """
-    sorted_df = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    sorted_df = (df if placed else df.repartition(*keys)).sortWithinPartitions(*keys, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None

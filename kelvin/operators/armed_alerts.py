@@ -140,19 +140,24 @@ def _alerts(interval: int):
 
 
 def armed_rising_alerts(df: DataFrame, key: str = "id", order: str = "seq", clock: str = "arrival_ts",
-                        value: str = "temperature", interval_s: int = 10, width: int = 0) -> DataFrame:
+                        value: str = "temperature", interval_s: int = 10, width: int = 0,
+                        dedupe: bool = False) -> DataFrame:
     """Alerts ``(id, armed_at, fired_at)``, the same as ``rising_alerts`` with ``baseline="armed"`` gives.
 
     ``width`` is the width of the ranges of ``order`` that run on their own, each in the
     memory of one task; 0 makes each key one range.  ``clock`` must not decrease as
     ``order`` rises.  Rows without a key or a value must be left out before; NaN changes nothing.
+    ``dedupe=True`` drops repeated rows, in the shuffle that deals out the ranges.
     """
     interval = interval_s * 1_000_000
     rows = df.where(~F.isnan(value)).select(
         F.col(key).alias("id"), (range_number(F.col(order), width) if width else F.lit(0)).cast("bigint").alias("part"),
         F.col(order).alias("seq"), F.unix_micros(clock).alias("clock"), F.col(value).cast("double").alias("value"))
+    rows = rows.repartition("id", "part")
+    if dedupe:
+        rows = rows.distinct()
     if width:
-        entries = sorted_group_stream(rows, ["id", "part"], ["seq"], _entries(interval), ENTRY_SCHEMA)
+        entries = sorted_group_stream(rows, ["id", "part"], ["seq"], _entries(interval), ENTRY_SCHEMA, placed=True)
         starts = (entries.repartition("id").sortWithinPartitions("id", "part", "clock", "step")
                   .mapInPandas(_starts(interval), "id string, part bigint, last double, armed bigint"))
         next_part = F.lead("part").over(Window.partitionBy("id").orderBy("part"))
@@ -160,6 +165,6 @@ def armed_rising_alerts(df: DataFrame, key: str = "id", order: str = "seq", cloc
     else:
         rows = rows.select("*", F.lit(START_BASELINE).alias("last"), F.lit(NO_TIMER).cast("bigint").alias("armed"),
                            F.lit(True).alias("final"))
-    found = sorted_group_stream(rows, ["id", "part"], ["seq"], _alerts(interval), "id string, armed bigint")
+    found = sorted_group_stream(rows, ["id", "part"], ["seq"], _alerts(interval), "id string, armed bigint", placed=not width)
     return found.select("id", F.timestamp_micros("armed").alias("armed_at"),
                         F.timestamp_micros(F.col("armed") + F.lit(interval)).alias("fired_at"))

@@ -388,8 +388,8 @@ def rising_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def rising_alert_armed_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """As ``rising_alert_job`` with the baseline moving only on arming or a drop."""
-    d = complete_arrivals(spark, folder, "seq", "id", "temperature", "arrival_ts")
-    return armed_rising_alerts(d, interval_s=10, width=seq_width(spark, folder))
+    d = complete_readings(spark, folder, "seq", "id", "temperature", "arrival_ts")
+    return armed_rising_alerts(d, interval_s=10, width=seq_width(spark, folder), dedupe=True)
 
 
 def high_low_side_output_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,14 @@ def test_large_shuffles_get_more_tasks(spark):
     assert tasks.agg(F.max("n")).first()[0] < 1_200_000
 
 
+def test_armed_alerts_drop_copies_in_their_own_shuffle(spark):
+    readings = complete_readings(spark, data_dir("odd"), *COLUMNS)
+    found = armed_rising_alerts(readings.union(readings), width=97, dedupe=True)
+    apart = armed_rising_alerts(complete_arrivals(spark, data_dir("odd"), *COLUMNS), width=97)
+    assert plan(found).count("Exchange hashpartitioning") < plan(apart).count("Exchange hashpartitioning")
+    assert Counter(found.collect()) == Counter(apart.collect())
+
+
 def test_screen_reads_all_readings_once_more(spark):
     """Medians come from rows that are computed before; the plan itself reads the readings once."""
     found = episodes.faulty_readings_screen(spark, data_dir("sf0.001"))

@@ -148,83 +148,67 @@ def silence_alerts(df: DataFrame, key: str = "id", time: str = "ts", limit: int
 
 
 def _segment_machine(interval_us: int):
-    """Rising-alert rule within segments that start at a drop (baseline = previous reading).
+    """Rising-alert rule within segments that end at a drop (baseline = previous reading).
 
-    A segment's first row is a drop (or the key's first reading), after which
-    no timer is pending.  Inside, a timer arms on a rise and fires at the
-    first row whose clock reaches it; at the segment's end a pending timer
-    fires if it is due by the next drop's clock (or at the end of input),
-    and is cancelled by that drop otherwise.
+    No timer is pending when a segment starts.  Inside, a timer arms on a rise and
+    fires at the first row whose clock reaches it, the drop included; otherwise
+    the drop cancels it.  A timer that no drop follows fires.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur = None
         armed = None
-        next_drop = None
         out_keys: list = []
         out_armed: list = []
 
-        def close_segment():
-            if armed is not None and (next_drop is None or armed + interval_us <= next_drop):
-                out_keys.append(cur[0])
-                out_armed.append(armed)
+        def alerts() -> pd.DataFrame:
+            a = np.array(out_armed, dtype="int64")
+            return pd.DataFrame({"id": out_keys, "armed_at": pd.to_datetime(a, unit="us", utc=True),
+                                 "fired_at": pd.to_datetime(a + interval_us, unit="us", utc=True)})
 
         for pdf in batches:
             cols = zip(pdf["id"].tolist(), pdf["seg"].tolist(), pdf["clock_us"].tolist(), pdf["up"].tolist(),
-                       pdf["next_drop"].tolist())
-            for k, seg, c, up, nd in cols:
-                if (k, seg) != cur:
-                    if cur is not None:
-                        close_segment()
-                    cur, armed = (k, seg), None
-                    if seg > 0:
-                        next_drop = None if pd.isna(nd) else int(nd)
-                        continue
-                if armed is not None and armed + interval_us <= c:
-                    out_keys.append(k)
+                       pdf["drop"].tolist())
+            for k, seg, c, up, drop in cols:
+                new = (k, seg) != cur
+                if armed is not None and (new or armed + interval_us <= c):
+                    out_keys.append(cur[0])
                     out_armed.append(armed)
                     armed = None
-                if up and armed is None:
+                if new:
+                    cur = (k, seg)
+                if drop:
+                    armed = None
+                elif up and armed is None:
                     armed = int(c)
-                next_drop = None if pd.isna(nd) else int(nd)
             if out_keys:
-                a = np.array(out_armed, dtype="int64")
-                yield pd.DataFrame({"id": out_keys, "armed_at": pd.to_datetime(a, unit="us", utc=True),
-                                    "fired_at": pd.to_datetime(a + interval_us, unit="us", utc=True)})
+                yield alerts()
                 out_keys, out_armed = [], []
-        if cur is not None:
-            close_segment()
-        if out_keys:
-            a = np.array(out_armed, dtype="int64")
-            yield pd.DataFrame({"id": out_keys, "armed_at": pd.to_datetime(a, unit="us", utc=True),
-                                "fired_at": pd.to_datetime(a + interval_us, unit="us", utc=True)})
+        if armed is not None:
+            out_keys.append(cur[0])
+            out_armed.append(armed)
+            yield alerts()
 
     return run
 
 
 def rising_alerts_segmented(df: DataFrame, key: str = "id", order: str = "seq", clock: str = "arrival_ts",
-                            value: str = "temperature", interval_s: int = 10, width: int = 0) -> DataFrame:
+                            value: str = "temperature", interval_s: int = 10, width: int = 0,
+                            dedupe: bool = False) -> DataFrame:
     """``rising_alerts`` with ``baseline="previous"``, split so that no key is one task.
 
     With the previous reading as baseline, a drop always leaves the same
-    state (no timer), so a key's readings are cut into segments that start
-    at drops.  The previous value, the segment number and the clock of the
-    next drop are split prefix scans; each segment then runs the timer rule
-    on its own, streaming through ``mapInPandas``.
+    state (no timer), so a key's readings are cut into segments that end
+    at drops.  The previous value and the number of earlier drops, which
+    numbers the segments, are split prefix scans; each segment then runs the
+    timer rule on its own, streaming through ``mapInPandas``.
     """
     d = df.select(F.col(key).alias("id"), F.col(order).alias("seq"),
                   F.unix_micros(F.col(clock)).alias("clock_us"), F.col(value).alias("value"))
-    d = keyed_scan(d, ["id"], ["seq"], {"_prev": Agg("prev", F.col("value"))}, width)
+    d = keyed_scan(d, ["id"], ["seq"], {"_prev": Agg("prev", F.col("value"))}, width, dedupe)
     last = F.coalesce(F.col("_prev"), F.lit(0.0))
-    d = d.withColumn("up", F.col("value") > last).withColumn("_drop", F.col("value") < last)
-    d = keyed_scan(d, ["id"], ["seq"], {"seg": Agg("count", F.when(F.col("_drop"), F.lit(1)))}, width)
-    d = d.withColumn("_neg", -F.col("seq"))
-    d = keyed_scan(d, ["id"], ["_neg"], {"_nd": Agg("min", F.when(F.col("_drop"), F.col("clock_us")))}, width)
-    # The clock of the next drop strictly after each row.
-    d = d.withColumn("next_drop", F.when(F.col("_drop"), F.lit(None)).otherwise(F.col("_nd")))
-    nxt = keyed_scan(d.withColumn("_neg2", -F.col("seq")), ["id"], ["_neg2"],
-                     {"_after": Agg("prev", F.col("_nd"))}, width)
-    rows = (nxt.select("id", "seq", "seg", "clock_us", "up",
-                       F.when(F.col("_drop"), F.col("_after")).otherwise(F.col("_nd")).alias("next_drop"))
+    d = d.select("id", "seq", "clock_us", (F.col("value") > last).alias("up"), (F.col("value") < last).alias("drop"))
+    d = keyed_scan(d, ["id"], ["seq"], {"_drops": Agg("count", F.when(F.col("drop"), F.lit(1)))}, width)
+    rows = (d.select("id", (F.col("_drops") - F.col("drop").cast("int")).alias("seg"), "seq", "clock_us", "up", "drop")
             .repartition("id", "seg").sortWithinPartitions("id", "seg", "seq"))
     return rows.mapInPandas(_segment_machine(interval_s * 1_000_000), RISING_SCHEMA)

@@ -379,11 +379,12 @@ def rising_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     Inputs large enough to need arrival ranges run the segmented form, which
     splits every sensor at its drops so that no sensor is a single task.
     """
-    d = complete_arrivals(spark, folder, "seq", "id", "temperature", "arrival_ts")
+    columns = ("seq", "id", "temperature", "arrival_ts")
     width = seq_width(spark, folder)
     if width:
-        return alerts.rising_alerts_segmented(d, interval_s=10, width=width)
-    return alerts.rising_alerts(d, interval_s=10, baseline="previous")
+        return alerts.rising_alerts_segmented(complete_readings(spark, folder, *columns), interval_s=10, width=width,
+                                              dedupe=True)
+    return alerts.rising_alerts(complete_arrivals(spark, folder, *columns), interval_s=10, baseline="previous")
 
 
 def rising_alert_armed_baseline(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,11 @@ def test_large_shuffles_get_more_tasks(spark):
     assert tasks.agg(F.max("n")).first()[0] < 1_200_000
 
 
+def test_segmented_alerts_scan_twice(spark):
+    readings = complete_readings(spark, data_dir("sf0.001"), *COLUMNS)
+    assert plan(rising_alerts_segmented(readings, width=97, dedupe=True)).count("FileScan") == 4
+
+
 def test_armed_alerts_drop_copies_in_their_own_shuffle(spark):
     readings = complete_readings(spark, data_dir("odd"), *COLUMNS)
     found = armed_rising_alerts(readings.union(readings), width=97, dedupe=True)

@@ -280,6 +280,33 @@ def test_language_model_gradients_and_probabilities():
     assert model.log10(texts).sum() > before
 
 
+def test_language_model_gradients_are_slopes_of_the_loss():
+    rng = np.random.default_rng(4)
+    counts = np.zeros(likelihood.VOCABULARY)
+    counts[:400], counts[likelihood.END] = rng.integers(1, 99, 400), 20  # more decisions than one product has
+    model = likelihood.Attention.start(counts)
+    model.state["node"] += rng.normal(0, 0.3, model.state["node"].shape).astype(np.float32)
+    texts = [np.append(rng.integers(0, 400, n), likelihood.END) for n in (0, 31, 32, 100, 200)]
+    seen, target, _ = model.windows(texts)
+    found = {k: (at, g.copy()) for k, (at, g) in model._gradients(seen, target).items()}
+    assert set(found) == set(likelihood.LEARNT)
+    for name, (at, gradient) in found.items():
+        start, size, losses = model.state[name].copy(), np.linalg.norm(gradient), []
+        for step in (0.02, -0.02):
+            model.state[name][at] = start[at] + step * gradient / size
+            losses.append(-model.log10(texts).sum() * np.log(10) / sum(map(len, texts)))
+        model.state[name] = start
+        assert (losses[0] - losses[1]) / 0.04 == pytest.approx(size, rel=0.03), name
+
+
+def test_texts_are_encoded_once_for_counts_and_training(spark, docs):
+    encode = byte_pair_encoder(TOKENIZER)
+    encoded = likelihood.encode_texts(docs, TOKENIZER)
+    want = [np.array([*encode(r.text or ""), likelihood.END], dtype=np.uint16) for r in docs.collect()]
+    assert Counter(bytes(r.ids) for r in encoded.collect()) == Counter(ids.tobytes() for ids in want)
+    assert (likelihood.id_counts(encoded) == np.bincount(np.concatenate(want), minlength=likelihood.VOCABULARY)).all()
+
+
 def test_language_model_learns_from_every_text(spark):
     rng, encode = random.Random(9), byte_pair_encoder(TOKENIZER)
     texts = ["".join(rng.choices("abcdefghij  ", k=rng.randint(0, 90))) for _ in range(3500)] + [None]
